@@ -30,3 +30,16 @@ def drill_across(
         *keys,
         *[F.coalesce(F.col(c), F.lit(zero_fill[c]).cast(dtypes[c])).alias(c) for c in measures],
     )
+
+
+def side_by_side(one_row_frames: Sequence[DataFrame]) -> DataFrame:
+    """Combine one-row aggregates with disjoint columns into one row.
+
+    The frames are stacked (missing columns as NULL) and reduced with one
+    global aggregate, so no cross join is planned.
+    """
+    stacked = one_row_frames[0]
+    for f in one_row_frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    cols = [c for f in one_row_frames for c in f.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])

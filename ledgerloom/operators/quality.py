@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_of_literal
+from ledgerloom.operators.drill import side_by_side
 
 # Email shape local@domain.tld; Java's \s without the Unicode flag is ASCII
 # whitespace, so any surrounding space makes the value invalid.
@@ -121,7 +122,7 @@ def check_snapshot_history(df: DataFrame, table: str, key: str, ts: str = "loade
     batches and some key with >= 2 rows)."""
     batches = df.agg(F.count_distinct(ts).alias("batch_count"))
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("max_rows_per_key"))
-    return batches.crossJoin(per_key).select(
+    return side_by_side([batches, per_key]).select(
         F.lit(table).alias("table_name"),
         "batch_count",
         F.coalesce("max_rows_per_key", F.lit(0).cast("bigint")).alias("max_rows_per_key"),

@@ -18,6 +18,18 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` for tables whose rows equal in ``key`` are exact
+    copies of each other (redelivered rows).
+
+    Same result as :func:`distinct_rows` on such tables, but planned as an
+    aggregate on the key only, so columns no later step reads are pruned
+    from the Parquet scan instead of being read just to compare copies.
+    Copies are collapsed map-side before the shuffle.
+    """
+    return df.dropDuplicates(list(key))
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_col: str, tiebreak: Sequence[str] = ()
 ) -> DataFrame:

@@ -41,18 +41,21 @@ def scd2_from_snapshots(
     snapshot, so no task receives an unbounded group.
     """
     w = Window.partitionBy(key).orderBy(ts)
+    cols = [c for c in snapshots.columns if c != ts]
+    hashed = snapshots.select("*", tracked_hash(tracked).alias("_hash"))
     starts = (
-        snapshots.withColumn("_hash", tracked_hash(tracked))
-        .withColumn("_prev_hash", F.lag("_hash").over(w))
+        hashed.select("*", F.lag("_hash").over(w).alias("_prev_hash"))
         .where(F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("_hash")))
-        .drop("_hash", "_prev_hash")
+        .select(*cols, ts)
     )
-    versions = (
-        starts.withColumn("version_number", F.row_number().over(w).cast("bigint"))
-        .withColumn("valid_to_ts", F.lead(ts).over(w))
-        .withColumnRenamed(ts, "valid_from_ts")
-        .withColumn("is_current", F.col("valid_to_ts").isNull())
+    versions = starts.select(
+        *cols,
+        F.col(ts).alias("valid_from_ts"),
+        F.lead(ts).over(w).alias("valid_to_ts"),
+        F.row_number().over(w).cast("bigint").alias("version_number"),
     )
-    return versions.withColumn(
-        surrogate_name, surrogate_key(F.col(key), timestamp_text("valid_from_ts"))
+    return versions.select(
+        "*",
+        F.col("valid_to_ts").isNull().alias("is_current"),
+        surrogate_key(F.col(key), timestamp_text("valid_from_ts")).alias(surrogate_name),
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +33,30 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
-def reuse(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a small input that several steps of one run read.
+
+    Lazy: the first job that needs it fills the cache, so no extra job is
+    spent.  Identical plans share one cache entry; a lost block is
+    recomputed from its (short) lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def reuse(df: DataFrame, label: str = "table") -> DataFrame:
     """Materialise a result that several later stages read.
 
     With a reliable checkpoint folder (``spark.checkpoint.dir``, normally on
-    shared storage) the result is checkpointed there, cutting the lineage so
-    that a lost executor does not replay the whole upstream plan.  Without
-    one the plan stays lazy and Spark recomputes it per use.
+    shared storage) the result is written there once as Parquet and read
+    back: the lineage is cut, so a lost executor re-reads the stored table
+    instead of replaying the whole upstream plan, and every later use scans
+    columnar files with pruning and filter pushdown.  Without one the result
+    is persisted (memory, spilling to disk) so it is computed once per run.
     """
-    if configured_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    folder = configured_checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/ledgerloom-{label}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -111,20 +111,26 @@ def master_customer_id() -> F.Column:
     return F.md5(text)
 
 
-def resolve_customers(lending: DataFrame, holders: DataFrame) -> DataFrame:
+def resolve_customers(
+    lending: DataFrame,
+    holders: DataFrame,
+    nid_pairs: DataFrame | None = None,
+    phone_pairs: DataFrame | None = None,
+) -> DataFrame:
     """Customer 360 rows: the crosswalk plus branch, names and emails.
 
     ``lending`` and ``holders`` are the staged snapshot tables (one row per
-    id per snapshot).  The result has one row per crosswalk row; the
-    crosswalk is its projection on :data:`CROSSWALK_COLUMNS`.
-
-    Plan: both rule outputs are small pair lists; each side is annotated with
-    its pair by a left join on ``(id, loaded_at)`` (well-distributed keys),
-    matched holder attributes travel to the lending row of their pair, and
-    unmatched holders are appended.  No m x n candidate join anywhere.
+    id per snapshot); the rule outputs may be passed in when already stored.
+    The result has one row per crosswalk row; the crosswalk is its projection
+    on :data:`CROSSWALK_COLUMNS`.
+
+    Plan: the pair list is joined to both sides on ``(id, loaded_at)``; the
+    unpaired rows of each side are found with anti joins.  Every join key is
+    non-NULL, so no join partition collects all unmatched rows, and there is
+    no m x n candidate join anywhere.
     """
-    nid = match_national_id(lending, holders)
-    phone = match_phone_name(lending, holders, nid)
+    nid = nid_pairs if nid_pairs is not None else match_national_id(lending, holders)
+    phone = phone_pairs if phone_pairs is not None else match_phone_name(lending, holders, nid)
     pairs = nid.select(_L, "insurance_policy_holder_id", "loaded_at", "match_method").unionByName(
         phone.select(_L, "insurance_policy_holder_id", "loaded_at", "match_method")
     )
@@ -148,31 +154,27 @@ def resolve_customers(lending: DataFrame, holders: DataFrame) -> DataFrame:
         F.col("full_name").alias("insurance_full_name"),
         F.col("email").alias("insurance_email"),
     )
+    l_keys = [_L, "loaded_at"]
     h_keys = ["insurance_policy_holder_id", "loaded_at"]
-    matched_h = h_side.join(pairs.select(*h_keys), h_keys, "left_semi")
-    unmatched_h = h_side.join(pairs.select(*h_keys), h_keys, "left_anti")
 
-    lending_rows = (
-        l_side.join(pairs, [_L, "loaded_at"], "left")
-        .join(matched_h, h_keys, "left")
-        .withColumn("match_method", F.coalesce("match_method", F.lit(UNMATCHED_LENDING)))
+    paired = pairs.join(l_side, l_keys, "inner").join(h_side, h_keys, "inner")
+    lending_only = l_side.join(pairs.select(*l_keys), l_keys, "left_anti").select(
+        *l_side.columns, F.lit(UNMATCHED_LENDING).alias("match_method")
     )
-    holder_rows = unmatched_h.select(
-        F.lit(None).cast("bigint").alias(_L),
-        *[F.col(c) for c in h_side.columns],
-        F.lit(UNMATCHED_INSURANCE).alias("match_method"),
+    holder_only = h_side.join(pairs.select(*h_keys), h_keys, "left_anti").select(
+        *h_side.columns, F.lit(UNMATCHED_INSURANCE).alias("match_method")
     )
-    rows = lending_rows.unionByName(holder_rows, allowMissingColumns=True)
-    enriched = (
-        rows.withColumn("national_id", F.coalesce("l_national_id", "h_national_id"))
-        .withColumn("phone_number", F.coalesce("l_phone_number", "h_phone_number"))
-        .withColumn(
-            "normalized_full_name", F.coalesce("l_normalized_full_name", "h_normalized_full_name")
-        )
-        .withColumn("master_customer_id", master_customer_id())
-        .withColumn("record_source", F.lit("int_customer_identity_resolution"))
+    rows = paired.unionByName(lending_only, allowMissingColumns=True).unionByName(
+        holder_only, allowMissingColumns=True
+    )
+    enriched = rows.select(
+        "*",
+        F.coalesce("l_national_id", "h_national_id").alias("national_id"),
+        F.coalesce("l_phone_number", "h_phone_number").alias("phone_number"),
+        F.coalesce("l_normalized_full_name", "h_normalized_full_name").alias("normalized_full_name"),
+        F.lit("int_customer_identity_resolution").alias("record_source"),
     )
-    return enriched.select(*CUSTOMER_360_COLUMNS)
+    return enriched.select(master_customer_id().alias("master_customer_id"), *CUSTOMER_360_COLUMNS[1:])
 
 
 def crosswalk_of(customer_360: DataFrame) -> DataFrame:

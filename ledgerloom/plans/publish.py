@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.drill import side_by_side
 from ledgerloom.plans.semantic import MART_DERIVED_METRICS, MART_SIMPLE_METRICS
 
 SEMANTIC_NAMESPACE = "semantic"
@@ -133,7 +134,7 @@ def reconcile_semantic_totals(
         F.coalesce(F.sum("total_repayment_amount").cast(money), zero).alias("view_repaid"),
         F.coalesce(F.sum("total_claim_amount").cast(money), zero).alias("view_claimed"),
     )
-    out = mart_side.crossJoin(view_side).select(
+    out = side_by_side([mart_side, view_side]).select(
         "mart_disbursed",
         "view_disbursed",
         "mart_repaid",

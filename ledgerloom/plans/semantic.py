@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.functions.ratios import safe_ratio
+from ledgerloom.operators.drill import side_by_side
 
 # simple mart metrics: metric name -> mart measure it sums
 MART_SIMPLE_METRICS = {
@@ -66,27 +67,25 @@ def mart_derived_metrics(
 
 def dimension_row_metrics(dim_date: DataFrame, dim_branch: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Row counts of the three dimensions (versions, not entities)."""
-    c = dim_date.agg(F.count(F.lit(1)).alias("calendar_rows"))
-    b = dim_branch.agg(F.count(F.lit(1)).alias("branch_dimension_rows"))
-    u = dim_customer.agg(F.count(F.lit(1)).alias("customer_dimension_rows"))
-    return c.crossJoin(b).crossJoin(u)
+    return side_by_side(
+        [
+            dim_date.agg(F.count(F.lit(1)).alias("calendar_rows")),
+            dim_branch.agg(F.count(F.lit(1)).alias("branch_dimension_rows")),
+            dim_customer.agg(F.count(F.lit(1)).alias("customer_dimension_rows")),
+        ]
+    )
 
 
 def fact_metrics(
     fct_loans: DataFrame, fct_repayments: DataFrame, fct_policies: DataFrame, fct_claims: DataFrame
 ) -> DataFrame:
-    """One row of fact-grain totals; no status filter anywhere.  Each pair
-    of one-row aggregates is combined with a cross join of two single rows."""
-    parts = [
+    """One row of fact-grain totals; no status filter anywhere."""
+    return side_by_side([
         fct_loans.agg(F.sum("loan_disbursement_amount").alias("fct_total_loan_disbursement_amount")),
         fct_repayments.agg(F.sum("repayment_amount").alias("fct_total_repayment_amount")),
         fct_policies.agg(F.sum("premium_amount").alias("fct_total_premium_amount")),
         fct_claims.agg(F.sum("claim_amount").alias("fct_total_claim_amount")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    ])
 
 
 def cross_fact_ratio(fct_repayments: DataFrame, fct_loans: DataFrame, by: Sequence[str] = ("branch_id",)) -> DataFrame:

@@ -4,6 +4,12 @@ Every staged table keeps one row per distinct landing row (exact repeats
 count once, every other row is kept), renames a few columns, and adds the
 audit columns ``record_source`` and ``source_system``.  ``loaded_at`` falls
 back to the run's clock when a landing row lacks it.
+
+Landing rows that agree on their table's copy key (the business key, plus
+``loaded_at`` for snapshot tables and the loan change log) are redelivered
+copies, so removing repeats by that key equals removing exact repeats while
+letting Catalyst prune unused columns from the scan.  The declared source
+tests report any key that breaks this.
 """
 
 from __future__ import annotations
@@ -15,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_of_literal
 from ledgerloom.functions.names import normalize_name
-from ledgerloom.operators.rows import distinct_rows, latest_per_key
+from ledgerloom.operators.rows import drop_copies, latest_per_key
+from ledgerloom.sources.schemas import LANDING_TABLES
 
 LENDING = "lending_core"
 INSURANCE = "insurance_core"
@@ -29,16 +36,20 @@ def _audit(table: str, system: str, as_of: dt.datetime):
     ]
 
 
+def _once(landing: DataFrame, table: str) -> DataFrame:
+    return drop_copies(landing, LANDING_TABLES[table].copy_key)
+
+
 def stg_lending_branches(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Branch snapshots with audit columns; NULL and empty city stay distinct."""
-    return distinct_rows(landing).select(
+    return _once(landing, "lending_branches").select(
         "branch_id", "branch_name", "city", "opened_at", *_audit("lending_branches", LENDING, as_of)
     )
 
 
 def stg_lending_customers(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Customer snapshots keyed ``lending_customer_id`` plus a matching name."""
-    return distinct_rows(landing).select(
+    return _once(landing, "lending_customers").select(
         F.col("customer_id").alias("lending_customer_id"),
         "national_id",
         "phone_number",
@@ -53,7 +64,7 @@ def stg_lending_customers(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def stg_insurance_policy_holders(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Policy-holder snapshots plus a matching name."""
-    return distinct_rows(landing).select(
+    return _once(landing, "insurance_policy_holders").select(
         "policy_holder_id",
         "national_id",
         "phone_number",
@@ -67,7 +78,7 @@ def stg_insurance_policy_holders(landing: DataFrame, as_of: dt.datetime) -> Data
 
 def stg_lending_loan_applications(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Applications with renamed customer and status columns."""
-    return distinct_rows(landing).select(
+    return _once(landing, "lending_loan_applications").select(
         "application_id",
         F.col("customer_id").alias("lending_customer_id"),
         "branch_id",
@@ -80,7 +91,7 @@ def stg_lending_loan_applications(landing: DataFrame, as_of: dt.datetime) -> Dat
 
 def stage_loan_rows(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Loan change-log rows in staged shape (not yet reduced per loan)."""
-    return distinct_rows(landing).select(
+    return _once(landing, "lending_loans").select(
         "loan_id",
         "application_id",
         F.col("customer_id").alias("lending_customer_id"),
@@ -106,7 +117,7 @@ def stg_lending_loans(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def stg_lending_repayments(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Repayment attempts; negatives, orphans and late loads kept."""
-    return distinct_rows(landing).select(
+    return _once(landing, "lending_repayments").select(
         "repayment_id",
         "loan_id",
         "amount",
@@ -118,7 +129,7 @@ def stg_lending_repayments(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def stg_insurance_policies(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Policies with a renamed status column."""
-    return distinct_rows(landing).select(
+    return _once(landing, "insurance_policies").select(
         "policy_id",
         "policy_holder_id",
         "policy_number",
@@ -133,7 +144,7 @@ def stg_insurance_policies(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def stg_insurance_claims(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Claims with a renamed status column."""
-    return distinct_rows(landing).select(
+    return _once(landing, "insurance_claims").select(
         "claim_id",
         "policy_id",
         "claim_amount",

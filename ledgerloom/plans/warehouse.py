@@ -2,10 +2,13 @@
 
 A :class:`Warehouse` reads the eight landing tables lazily and exposes each
 model as a memoised DataFrame, so models that share inputs share one logical
-plan.  The customer 360 table feeds the customer dimension and four mart
-measures; it and the customer dimension are materialised once per run with
-:func:`ledgerloom.operators.sizing.reuse` (a checkpoint on shared storage
-when the session names one).
+plan.  Small inputs read by several steps (staged people, the rule pairs,
+current loans and policies, the branch dimension) are cached lazily with
+:func:`ledgerloom.operators.sizing.keep`.  The customer 360 table feeds the
+customer dimension and four mart measures; it and the customer dimension
+are cached too, or, with ``store_shared=True``, stored once per run with
+:func:`ledgerloom.operators.sizing.reuse` (a table in the session's shared
+checkpoint folder), which also cuts the lineage of everything downstream.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.dates import DEFAULT_AS_OF, parse_as_of
-from ledgerloom.operators.sizing import reuse
+from ledgerloom.operators.sizing import keep, reuse
 from ledgerloom.plans import dimensions as dims
 from ledgerloom.plans import facts
 from ledgerloom.plans import identity
@@ -32,7 +35,11 @@ class Warehouse:
     ``as_of`` is the run clock: it stamps ``loaded_at`` on dimensions, facts
     and the mart and centres the calendar (``calendar_days`` either side).
     ``attribution`` selects how the mart credits insurance measures to
-    branches (see :mod:`ledgerloom.plans.mart`).
+    branches (see :mod:`ledgerloom.plans.mart`).  ``calendar`` overrides the
+    calendar range; ``stg_loans`` substitutes a stored incremental loans
+    table for the one-pass rebuild.  ``store_shared`` stores customer 360 and
+    the customer dimension as tables in the shared checkpoint folder instead
+    of caching them (use it for long runs on large clusters).
     """
 
     def __init__(
@@ -43,14 +50,21 @@ class Warehouse:
         calendar_days: int = 800,
         attribution: str = mart.ALL_SNAPSHOTS,
         stg_loans: DataFrame | None = None,
+        calendar: dims.Calendar | None = None,
+        store_shared: bool = False,
     ) -> None:
         require_utc(spark)
         self.spark = spark
         self.landing_root = landing_root
         self.as_of = parse_as_of(as_of)
-        self.calendar = dims.Calendar.around(self.as_of, calendar_days)
+        self.calendar = calendar or dims.Calendar.around(self.as_of, calendar_days)
         self.attribution = attribution
         self._stg_loans = stg_loans
+        self.store_shared = store_shared
+
+    def _share(self, df: DataFrame, label: str) -> DataFrame:
+        """A result several models read: stored (lineage cut) or cached."""
+        return reuse(df, label) if self.store_shared else keep(df)
 
     def landing(self, table: str) -> DataFrame:
         return read_landing(self.spark, self.landing_root, table)
@@ -62,11 +76,15 @@ class Warehouse:
 
     @cached_property
     def stg_lending_customers(self) -> DataFrame:
-        return staging.stg_lending_customers(self.landing("lending_customers"), self.as_of)
+        """Cached: identity rules and enrichment read it several times."""
+        return keep(staging.stg_lending_customers(self.landing("lending_customers"), self.as_of))
 
     @cached_property
     def stg_insurance_policy_holders(self) -> DataFrame:
-        return staging.stg_insurance_policy_holders(self.landing("insurance_policy_holders"), self.as_of)
+        """Cached: identity rules and enrichment read it several times."""
+        return keep(
+            staging.stg_insurance_policy_holders(self.landing("insurance_policy_holders"), self.as_of)
+        )
 
     @cached_property
     def stg_lending_loan_applications(self) -> DataFrame:
@@ -77,7 +95,7 @@ class Warehouse:
         """Current loans; a stored incremental table when one was given."""
         if self._stg_loans is not None:
             return self._stg_loans
-        return staging.stg_lending_loans(self.landing("lending_loans"), self.as_of)
+        return keep(staging.stg_lending_loans(self.landing("lending_loans"), self.as_of))
 
     @cached_property
     def stg_lending_repayments(self) -> DataFrame:
@@ -85,7 +103,7 @@ class Warehouse:
 
     @cached_property
     def stg_insurance_policies(self) -> DataFrame:
-        return staging.stg_insurance_policies(self.landing("insurance_policies"), self.as_of)
+        return keep(staging.stg_insurance_policies(self.landing("insurance_policies"), self.as_of))
 
     @cached_property
     def stg_insurance_claims(self) -> DataFrame:
@@ -94,18 +112,28 @@ class Warehouse:
     # identity ----------------------------------------------------------------
     @cached_property
     def match_national_id(self) -> DataFrame:
-        return identity.match_national_id(self.stg_lending_customers, self.stg_insurance_policy_holders)
+        return keep(
+            identity.match_national_id(self.stg_lending_customers, self.stg_insurance_policy_holders)
+        )
 
     @cached_property
     def match_phone_name(self) -> DataFrame:
-        return identity.match_phone_name(
-            self.stg_lending_customers, self.stg_insurance_policy_holders, self.match_national_id
+        return keep(
+            identity.match_phone_name(
+                self.stg_lending_customers, self.stg_insurance_policy_holders, self.match_national_id
+            )
         )
 
     @cached_property
     def customer_360(self) -> DataFrame:
-        return reuse(
-            identity.resolve_customers(self.stg_lending_customers, self.stg_insurance_policy_holders)
+        return self._share(
+            identity.resolve_customers(
+                self.stg_lending_customers,
+                self.stg_insurance_policy_holders,
+                self.match_national_id,
+                self.match_phone_name,
+            ),
+            "customer-360",
         )
 
     @cached_property
@@ -119,11 +147,11 @@ class Warehouse:
 
     @cached_property
     def dim_branch(self) -> DataFrame:
-        return dims.dim_branch(self.stg_lending_branches, self.as_of)
+        return keep(dims.dim_branch(self.stg_lending_branches, self.as_of))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return reuse(dims.dim_customer(self.customer_360, self.as_of))
+        return self._share(dims.dim_customer(self.customer_360, self.as_of), "dim-customer")
 
     # facts -------------------------------------------------------------------
     @cached_property

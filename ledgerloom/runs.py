@@ -20,13 +20,14 @@ from ledgerloom.plans.mart import LATEST
 from ledgerloom.plans.publish import publish_semantic_views, reconcile_semantic_totals
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.schemas import LANDING_TABLES
-from ledgerloom.sources.store import scratch_root
+from ledgerloom.session import use_utc
+from ledgerloom.sources.store import scratch_root, store_tables
 
 DEFAULT_REPORT_MONTH = dt.date(2024, 6, 1)
 
 
 def _wh(spark: SparkSession, landing_dir: str, **kw) -> Warehouse:
-    return Warehouse(spark, landing_dir, **kw)
+    return Warehouse(use_utc(spark), landing_dir, **kw)
 
 
 # staging ----------------------------------------------------------------------
@@ -327,6 +328,8 @@ def run_source_tests(spark, landing_dir):
 
 
 def run_mart_tests(spark, landing_dir):
+    """Build and store dimensions, facts and the mart, then test the stored
+    tables (tests read tables, not plans)."""
     w = _wh(spark, landing_dir)
     tables = {
         "dim_date": w.dim_date,
@@ -338,7 +341,8 @@ def run_mart_tests(spark, landing_dir):
         "fct_claim": w.fct_claim,
         "mart_branch_monthly_performance": w.mart_branch_monthly_performance,
     }
-    return checks.run_tests(checks.MART_TESTS, tables)
+    stored = store_tables(spark, tables, scratch_root(spark, "marts"))
+    return checks.run_tests(checks.MART_TESTS, stored)
 
 
 def run_table_level_checks(spark, landing_dir, now: dt.datetime = DEFAULT_AS_OF):

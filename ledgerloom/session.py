@@ -67,6 +67,12 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Run the session in UTC, the zone all warehouse dates and keys use."""
+    spark.conf.set("spark.sql.session.timeZone", UTC)
+    return spark
+
+
 def require_utc(spark: SparkSession) -> None:
     """Fail early when the session would render or bucket times outside UTC."""
     zone = spark.conf.get("spark.sql.session.timeZone")

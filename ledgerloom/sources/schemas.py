@@ -119,6 +119,13 @@ class LandingTable:
     snapshot: bool
     system: str
 
+    @property
+    def copy_key(self) -> tuple[str, ...]:
+        """Columns whose equality makes two rows redelivered copies."""
+        if self.snapshot or self.name == "lending_loans":
+            return (*self.key, "loaded_at")
+        return self.key
+
 
 LANDING_TABLES: dict[str, LandingTable] = {
     t.name: t

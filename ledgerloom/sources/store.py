@@ -86,3 +86,14 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     """
     base = configured_checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/ledgerloom-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each DataFrame as a Parquet table under ``root`` and return the
+    stored tables, so later readers scan files instead of re-running plans."""
+    stored = {}
+    for name, df in tables.items():
+        path = f"{root.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        stored[name] = spark.read.parquet(path)
+    return stored
