@@ -5,10 +5,10 @@ Calendar lookups: the calendar is a contiguous day range and its
 arithmetic key instead of a join; facts dated outside the calendar are
 dropped exactly as an inner join to the calendar would drop them.
 
-Dimension lookups use :func:`ledgerloom.operators.asof.asof_join`.  The
-branch dimension is broadcast after a bounded row count; the customer
-dimension and the loans table are broadcast only when proven small,
-otherwise they are shuffled and adaptive execution splits hot keys.
+Dimension lookups use :func:`ledgerloom.operators.asof.asof_join`.  Every
+lookup side (branch and customer versions, loans, policies) is broadcast
+only after a bounded row count; otherwise hot keys are split off and joined
+against a broadcast of their own few lookup rows, and the rest is shuffled.
 """
 
 from __future__ import annotations
@@ -20,21 +20,19 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_of_literal, date_key, utc_date
 from ledgerloom.operators.asof import asof_join
-from ledgerloom.operators.sizing import broadcast_if_bounded
+from ledgerloom.operators.sizing import broadcast_if_bounded, skew_aware_join
 from ledgerloom.plans.dimensions import Calendar
 
 MONEY_TOTAL = "decimal(24,2)"
 
 
 def _branch_lookup(dim_branch: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(dim_branch.select("branch_id", "valid_from_ts", "branch_key"))
+    return dim_branch.select("branch_id", "valid_from_ts", "branch_key")
 
 
 def _customer_lookup(dim_customer: DataFrame, source_id: str) -> DataFrame:
-    return broadcast_if_bounded(
-        dim_customer.select(source_id, "valid_from_ts", "customer_key").where(
-            F.col(source_id).isNotNull()
-        )
+    return dim_customer.select(source_id, "valid_from_ts", "customer_key").where(
+        F.col(source_id).isNotNull()
     )
 
 
@@ -76,9 +74,18 @@ def fct_loan_disbursement(
 
 
 def repayments_with_loan(stg_repayments: DataFrame, stg_loans: DataFrame) -> DataFrame:
-    """Repayments of known loans with the loan's branch and customer."""
-    loans = broadcast_if_bounded(stg_loans.select("loan_id", "branch_id", "lending_customer_id"))
-    return stg_repayments.join(loans, "loan_id", "inner")
+    """Repayments of known loans with the loan's branch and customer.
+
+    One loan can carry a large share of all repayments, so the join splits
+    hot loans off when the loans table is too large to broadcast.
+    """
+    loans = stg_loans.select(
+        F.col("loan_id").alias("_loan"), "branch_id", "lending_customer_id"
+    )
+    joined = skew_aware_join(
+        stg_repayments, loans, "loan_id", "_loan", F.col("loan_id") == F.col("_loan"), "inner"
+    )
+    return joined.drop("_loan")
 
 
 def fct_repayment(
@@ -150,9 +157,13 @@ def fct_policy(
 
 
 def claims_with_policy(stg_claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
-    """Claims on known policies with the policy's holder."""
-    pols = broadcast_if_bounded(stg_policies.select("policy_id", "policy_holder_id"))
-    return stg_claims.join(pols, "policy_id", "inner")
+    """Claims on known policies with the policy's holder (a few policies
+    carry many claims, so hot policies are split off when needed)."""
+    pols = stg_policies.select(F.col("policy_id").alias("_policy"), "policy_holder_id")
+    joined = skew_aware_join(
+        stg_claims, pols, "policy_id", "_policy", F.col("policy_id") == F.col("_policy"), "inner"
+    )
+    return joined.drop("_policy")
 
 
 def fct_claim(

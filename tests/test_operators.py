@@ -165,12 +165,12 @@ def test_latest_per_key(spark):
 
 def test_normalize_name(spark):
     # made-up names, including a tab, a newline and a no-break space
-    names = ["  mai\tvo ", "Mai  Vo", "an\nle", "an le", "ĐỖ  văn"]
+    names = ["  mai\tvo ", "Mai  Vo", "an\nle", "an le", "\u0111\u1ed7  v\u0103n", "an\u00a0le"]
     df = spark.createDataFrame([(n,) for n in names], "full_name string")
     once = df.select(normalize_name("full_name").alias("n"))
     twice = once.select(normalize_name("n").alias("n"))
     got = [r["n"] for r in once.collect()]
-    assert got == ["MAI VO", "MAI VO", "AN LE", "AN LE", "ĐỖ VĂN"]
+    assert got == ["MAI VO", "MAI VO", "AN LE", "AN LE", "\u0110\u1ed6 V\u0102N", "AN\u00a0LE"]
     assert [r["n"] for r in twice.collect()] == got
 
 
@@ -182,3 +182,26 @@ def test_parse_as_of():
     assert parse_as_of("", now=now) == now
     with pytest.raises(ValueError):
         parse_as_of("yesterday")
+
+
+# skew handling -------------------------------------------------------------------
+
+
+@pytest.mark.parametrize("hot_rows", [2, 10_000])
+def test_asof_without_broadcast_matches_brute_force(spark, hot_rows):
+    rng = random.Random(9)
+    dim = list({(k, t(d)): (k, t(d), f"d{k}-{d}") for k, d in ((rng.randint(1, 4), rng.randint(1, 20)) for _ in range(30))}.values())
+    # key 1 is hot: most facts use it; key None never matches
+    facts = [(i, 1 if i % 3 else rng.choice([2, 3, 4, None]), t(rng.randint(1, 28), rng.randint(0, 23))) for i in range(400)]
+    expected = {}
+    for fid, k, ts in facts:
+        cands = [(s, v) for kk, s, v in dim if kk == k and s <= ts]
+        expected[fid] = max(cands)[1] if cands else None
+    got = asof_join(
+        spark.createDataFrame(facts, "id long, k long, ts timestamp"),
+        spark.createDataFrame(dim, "k long, start timestamp, val string"),
+        "k", "k", F.col("ts"), "start", ["val"], how="left",
+        max_broadcast_rows=0, hot_key_rows=hot_rows,
+    ).collect()
+    assert len(got) == len(facts)
+    assert {r["id"]: r["val"] for r in got} == expected
