@@ -29,7 +29,7 @@ from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.operators.drill import drill_across
 from ledgerloom.operators.intervals import expand_to_months
 from ledgerloom.operators.rows import newest_rows_per_key
-from ledgerloom.operators.sizing import broadcast_if_bounded
+from ledgerloom.operators.sizing import broadcast_if_bounded, skew_aware_join
 from ledgerloom.plans.dimensions import Calendar
 
 ALL_SNAPSHOTS = "all_snapshots"
@@ -136,13 +136,16 @@ def monthly_active_policies(
 ) -> DataFrame:
     """Distinct active policies covering any day of the month, per branch
     found on the holder's customer 360 rows."""
-    branches = holder_branch_weights(customer_360, attribution).select("policy_holder_id", "branch_id")
+    branches = holder_branch_weights(customer_360, attribution).select(
+        F.col("policy_holder_id").alias("_holder"), "branch_id"
+    )
     months = active_policy_months(stg_policies, calendar)
-    return (
-        months.join(branches, "policy_holder_id", "inner")
-        .groupBy(*KEYS)
-        .agg(F.count_distinct("policy_id").alias("active_policy_count"))
+    # one holder may hold a large share of all policies: split hot holders off
+    credited = skew_aware_join(
+        months, branches, "policy_holder_id", "_holder",
+        F.col("policy_holder_id") == F.col("_holder"), "inner",
     )
+    return credited.groupBy(*KEYS).agg(F.count_distinct("policy_id").alias("active_policy_count"))
 
 
 def monthly_claims(

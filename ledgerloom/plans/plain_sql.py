@@ -652,6 +652,7 @@ ORACLE_SQL: dict[str, str] = {
     "stg_insurance_policy_holders": STG_INSURANCE_POLICY_HOLDERS,
     "stg_insurance_policies": STG_INSURANCE_POLICIES,
     "stg_insurance_claims": STG_INSURANCE_CLAIMS,
+    "stg_lending_loans": CURRENT_LOANS,
     "stg_lending_loans_incremental": CURRENT_LOANS,
     "stream_loans_merge": CURRENT_LOANS,
     "match_national_id": MATCH_NATIONAL_ID,

@@ -116,16 +116,24 @@ def cross_fact_ratio(fct_repayments: DataFrame, fct_loans: DataFrame, by: Sequen
 
 def metrics_by_entity(fct_claims: DataFrame, fct_policies: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Claim totals sliced by policy product and customer match method,
-    reached through many-to-one lookups; NULLs form their own groups."""
+    reached through many-to-one lookups; NULLs form their own groups.
+
+    Claims are first reduced per ``(policy_id, customer_key)`` (map-side
+    partial aggregation), so a policy or customer with many claims becomes
+    one row before the lookups, then regrouped by the looked-up attributes.
+    """
+    per_pair = fct_claims.groupBy("policy_id", "customer_key").agg(
+        F.sum("claim_amount").alias("amount"), F.count(F.lit(1)).alias("claims")
+    )
     pol = fct_policies.select("policy_id", "product_type")
     cust = dim_customer.select("customer_key", "match_method")
     return (
-        fct_claims.join(pol, "policy_id", "left")
+        per_pair.join(pol, "policy_id", "left")
         .join(cust, "customer_key", "left")
         .groupBy("product_type", "match_method")
         .agg(
-            F.sum("claim_amount").alias("fct_total_claim_amount"),
-            F.count(F.lit(1)).alias("claim_count"),
+            F.sum("amount").cast("decimal(24,2)").alias("fct_total_claim_amount"),
+            F.sum("claims").alias("claim_count"),
         )
     )
 

@@ -97,3 +97,29 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
         df.write.mode("overwrite").parquet(path)
         stored[name] = spark.read.parquet(path)
     return stored
+
+
+LAYERS = ("staging", "intermediate", "marts")
+
+
+def materialize(df: DataFrame, layer: str, name: str, kind: str = "table", path: str | None = None) -> DataFrame:
+    """Publish a model in a layer namespace (``staging``, ``intermediate``
+    or ``marts``) as a ``view`` (a temporary view named ``<layer>__<name>``,
+    recomputed per use) or a ``table`` (stored as Parquet, at ``path`` when
+    given, in the catalog database named after the layer, created if
+    missing).  Returns the published relation."""
+    if layer not in LAYERS:
+        raise ValueError(f"layer must be one of {LAYERS}")
+    spark = df.sparkSession
+    if kind == "view":
+        view = f"{layer}__{name}"
+        df.createOrReplaceTempView(view)
+        return spark.table(view)
+    if kind != "table":
+        raise ValueError("kind must be 'view' or 'table'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    writer = df.write.mode("overwrite").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(f"{layer}.{name}")
+    return spark.table(f"{layer}.{name}")

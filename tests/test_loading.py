@@ -152,3 +152,35 @@ def test_view_definitions_are_validated(spark, tmp_dir):
     with pytest.raises(ValueError):
         publish_semantic_views(spark, mart, f"{tmp_dir}/never", definitions=[])
     assert not VersionedTable(spark, f"{tmp_dir}/never").latest_version()
+
+
+def test_jdbc_round_trip_with_embedded_database(spark, tmp_dir):
+    # an in-process, in-memory database: no server and no port
+    url = "jdbc:derby:memory:ledgerloom_landing;create=true"
+    from ledgerloom.sources.landing import append_to_jdbc
+    from ledgerloom.sources.reader import extract_table
+
+    rows = customers(spark, [(i, f"0{i:09d}") for i in range(1, 41)], 1).select(
+        "customer_id", "phone_number", "full_name"
+    )
+    append_to_jdbc(rows, url, "CUSTOMERS", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    append_to_jdbc(rows.where("customer_id <= 5"), url, "CUSTOMERS", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    got = extract_table(
+        spark, url, "CUSTOMERS", ["CUSTOMER_ID", "PHONE_NUMBER"], partition_column="CUSTOMER_ID",
+        lower_bound=1, upper_bound=40, num_partitions=4,
+        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+    )
+    assert got.rdd.getNumPartitions() == 4
+    assert got.count() == 45
+    assert got.select("CUSTOMER_ID").distinct().count() == 40
+
+
+def test_materialize_view_and_table(spark, tmp_dir):
+    from ledgerloom.sources.store import materialize
+
+    df = customers(spark, [(1, "a"), (2, "b")], 1)
+    assert materialize(df, "staging", "people", "view").count() == 2
+    stored = materialize(df, "marts", "people", "table", path=f"{tmp_dir}/people")
+    assert stored.count() == 2 and spark.catalog.tableExists("marts.people")
+    with pytest.raises(ValueError):
+        materialize(df, "nowhere", "people")
