@@ -10,8 +10,10 @@ Three suites guard the warehouse:
 
 Each suite evaluates to one report row per declared test.  Row-predicate
 tests of one table are folded into a single aggregation pass over that
-table (then unpivoted), keyed tests each run one grouped aggregation, and
-all results are stacked into one report DataFrame.
+table.  Keyed tests (unique, compound unique, relationships) read each
+table once: every row is exploded into one ``(test, key)`` entry per test,
+so all uniqueness tests share one shuffle and all relationship tests one
+anti join, however many tests are declared.
 """
 
 from __future__ import annotations
@@ -24,13 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_of_literal
-from ledgerloom.operators.quality import (
-    EMAIL_PATTERN,
-    check_relationship,
-    check_scd2_overlap,
-    check_unique,
-    check_unique_combination,
-)
+from ledgerloom.operators.quality import EMAIL_PATTERN, check_scd2_overlap, check_unique
 
 REPORT_COLUMNS = ("test_name", "table_name", "column_name", "test_type", "failures", "passed")
 
@@ -161,56 +157,111 @@ def _row_predicate(test: Test) -> Column | None:
     return None
 
 
-def _report_row(test: Test, failures: Column) -> list[Column]:
-    return [
-        F.lit(test.name).alias("test_name"),
-        F.lit(test.table).alias("table_name"),
-        F.lit(",".join(test.columns)).alias("column_name"),
-        F.lit(test.kind).alias("test_type"),
-        failures.cast("bigint").alias("failures"),
-    ]
+def _key_text(cols: Sequence[str]) -> Column:
+    """One comparable text per key value; a tuple keeps its NULLs apart."""
+    if len(cols) == 1:
+        return F.col(cols[0]).cast("string")
+    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+
+def _stacked_keys(parts: dict[str, list], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(test, key)`` rows for several tests, one scan per table: each row
+    of a table is exploded into one entry per test that reads it.  Entries
+    with a NULL key are dropped where the test ignores NULLs."""
+    stacked = None
+    for table, specs in parts.items():
+        entries = []
+        for idx, cols, skip_null in specs:
+            entry = F.struct(F.lit(idx).alias("test"), _key_text(cols).alias("key"))
+            if skip_null:
+                entry = F.when(F.col(cols[0]).isNotNull(), entry)
+            entries.append(entry)
+        rows = (
+            tables[table]
+            .select(F.explode(F.array(*entries)).alias("e"))
+            .where(F.col("e").isNotNull())
+            .select("e.test", "e.key")
+        )
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked
 
 
-def _keyed_failures(test: Test, tables: Mapping[str, DataFrame]) -> DataFrame:
-    df = tables[test.table]
-    if test.kind == "unique":
-        bad = check_unique(df, test.columns[0])
-    elif test.kind == "unique_combination":
-        bad = check_unique_combination(df, test.columns)
-    elif test.kind == "relationships":
-        parent, field_ = test.parent
-        bad = check_relationship(df, test.columns[0], tables[parent], field_)
-        # failures count child rows, as the test's own query returns them
-        return bad.agg(*_report_row(test, F.coalesce(F.sum("row_count"), F.lit(0))))
-    elif test.kind == "scd2_overlap":
-        bad = check_scd2_overlap(df, test.columns[0], test.extra["start"], test.extra["end"])
-    else:
-        raise ValueError(f"unknown test kind {test.kind}")
-    return bad.agg(*_report_row(test, F.count(F.lit(1))))
+def _keyed_failures(tests: Sequence[Test], tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Failures of all uniqueness and relationship tests, as ``(test, n)``.
+
+    Uniqueness: all tests share one aggregation over ``(test, key)``.
+    Relationships: child keys are counted per ``(test, key)`` (failures count
+    child rows) and one anti join against the stacked parent keys finds the
+    orphans of every test.
+    """
+    uniq: dict[str, list] = {}
+    child: dict[str, list] = {}
+    parent: dict[str, list] = {}
+    for i, t in enumerate(tests):
+        if t.kind == "unique":
+            uniq.setdefault(t.table, []).append((i, t.columns, True))
+        elif t.kind == "unique_combination":
+            uniq.setdefault(t.table, []).append((i, t.columns, False))
+        elif t.kind == "relationships":
+            child.setdefault(t.table, []).append((i, t.columns, True))
+            parent.setdefault(t.parent[0], []).append((i, (t.parent[1],), True))
+    parts = []
+    if uniq:
+        parts.append(
+            _stacked_keys(uniq, tables)
+            .groupBy("test", "key")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > 1)
+            .groupBy("test")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+    if child:
+        keys = _stacked_keys(child, tables).groupBy("test", "key").agg(F.count(F.lit(1)).alias("rows"))
+        known = _stacked_keys(parent, tables).distinct()
+        parts.append(
+            keys.join(known, ["test", "key"], "left_anti").groupBy("test").agg(F.sum("rows").alias("n"))
+        )
+    return parts
+
+
+def _overlap_failures(test: Test, tables: Mapping[str, DataFrame], idx: int) -> DataFrame:
+    bad = check_scd2_overlap(tables[test.table], test.columns[0], test.extra["start"], test.extra["end"])
+    return bad.agg(F.count(F.lit(1)).alias("n")).select(F.lit(idx).alias("test"), "n")
 
 
 def run_tests(tests: Sequence[Test], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate declared tests into one report row each.
 
-    Row-predicate tests of a table share one aggregation over it.
+    Row-predicate tests of a table share one aggregation over it; keyed
+    tests share one scan per table and one shuffle per kind.
     """
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[Test]] = {}
-    for t in tests:
+    spark = next(iter(tables.values())).sparkSession
+    counts: list[DataFrame] = []
+    by_table: dict[str, list[int]] = {}
+    for i, t in enumerate(tests):
         if _row_predicate(t) is not None:
-            by_table.setdefault(t.table, []).append(t)
-        else:
-            parts.append(_keyed_failures(t, tables))
-    for table, row_tests in by_table.items():
-        counts = tables[table].agg(
-            *[F.count_if(_row_predicate(t)).alias(f"c{i}") for i, t in enumerate(row_tests)]
+            by_table.setdefault(t.table, []).append(i)
+        elif t.kind == "scd2_overlap":
+            counts.append(_overlap_failures(t, tables, i))
+    for table, idxs in by_table.items():
+        agg = tables[table].agg(*[F.count_if(_row_predicate(tests[i])).alias(f"c{i}") for i in idxs])
+        stack = F.explode(
+            F.array(*[F.struct(F.lit(i).alias("test"), F.col(f"c{i}").alias("n")) for i in idxs])
         )
-        for i, t in enumerate(row_tests):
-            parts.append(counts.select(*_report_row(t, F.col(f"c{i}"))))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
+        counts.append(agg.select(stack.alias("e")).select("e.test", "e.n"))
+    counts.extend(_keyed_failures(tests, tables))
+    found = counts[0]
+    for c in counts[1:]:
+        found = found.unionByName(c)
+    meta = spark.createDataFrame(
+        [(i, t.name, t.table, ",".join(t.columns), t.kind) for i, t in enumerate(tests)],
+        "test int, test_name string, table_name string, column_name string, test_type string",
+    )
+    report = meta.join(found.groupBy("test").agg(F.sum("n").alias("n")), "test", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return report.orderBy("test").select(
+        "test_name", "table_name", "column_name", "test_type", n.alias("failures"), (n == 0).alias("passed")
+    )
 
 
 # table-level checks -------------------------------------------------------
@@ -328,32 +379,46 @@ def run_table_checks(
     now_col = as_of_literal(now)
     parts: list[DataFrame] = []
     by_table: dict[str, list[TableCheck]] = {}
+    dup_specs: dict[str, list] = {}
+    dup_checks: list[TableCheck] = []
     for chk in checks:
         if chk.kind == "duplicate":
-            dup = check_unique(tables[chk.table], chk.column)
-            parts.append(
-                dup.agg(F.count(F.lit(1)).cast("double").alias("observed")).select(
-                    F.lit(chk.table).alias("table_name"),
-                    F.lit(chk.name).alias("check"),
-                    "observed",
-                    (F.col("observed") == 0).alias("passed"),
-                )
-            )
+            dup_specs.setdefault(chk.table, []).append((len(dup_checks), (chk.column,), True))
+            dup_checks.append(chk)
         else:
             by_table.setdefault(chk.table, []).append(chk)
+    if dup_checks:
+        # all duplicate checks share one scan per table and one shuffle
+        dup_counts = (
+            _stacked_keys(dup_specs, tables)
+            .groupBy("test", "key")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > 1)
+            .groupBy("test")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        meta = tables[dup_checks[0].table].sparkSession.createDataFrame(
+            [(i, c.table, c.name) for i, c in enumerate(dup_checks)], "test int, table_name string, check string"
+        )
+        observed = F.coalesce(F.col("n"), F.lit(0)).cast("double")
+        parts.append(
+            meta.join(dup_counts, "test", "left").select(
+                "table_name", "check", observed.alias("observed"), (observed == 0).alias("passed")
+            )
+        )
     for table, row_checks in by_table.items():
         aggs = [_table_check_aggs(chk, now_col) for chk in row_checks]
         values = tables[table].agg(*[a.alias(f"v{i}") for i, (a, _) in enumerate(aggs)])
-        for i, (chk, (_, rule)) in enumerate(zip(row_checks, aggs)):
-            v = F.col(f"v{i}")
-            parts.append(
-                values.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(chk.name).alias("check"),
-                    v.alias("observed"),
-                    rule(v).alias("passed"),
-                )
+        rows = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(chk.name).alias("check"),
+                F.col(f"v{i}").alias("observed"),
+                rule(F.col(f"v{i}")).alias("passed"),
             )
+            for i, (chk, (_, rule)) in enumerate(zip(row_checks, aggs))
+        ]
+        parts.append(values.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -29,6 +29,7 @@ from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.landing import land_full_refresh, land_snapshot
 from ledgerloom.sources.reader import landing_path, read_landing
 from ledgerloom.sources.schemas import LANDING_TABLES, SNAPSHOT_TABLES, TRANSACTIONAL_TABLES
+from ledgerloom.sources.store import run_concurrently, store_tables
 
 STORED_MODELS = (
     "dim_date",
@@ -66,10 +67,14 @@ def refresh_warehouse(
                 report.append((step, "skipped", "an earlier step failed"))
         return spark.createDataFrame(report, "step string, status string, detail string")
 
-    for table in SNAPSHOT_TABLES:
-        land_snapshot(sources[table], landing_path(landing_root, table), instant)
-    for table in TRANSACTIONAL_TABLES:
-        land_full_refresh(sources[table], landing_path(landing_root, table), instant)
+    loads = [
+        (lambda t=t: land_snapshot(sources[t], landing_path(landing_root, t), instant))
+        for t in SNAPSHOT_TABLES
+    ] + [
+        (lambda t=t: land_full_refresh(sources[t], landing_path(landing_root, t), instant))
+        for t in TRANSACTIONAL_TABLES
+    ]
+    run_concurrently(loads)
     report.append(("land", "passed", f"{len(LANDING_TABLES)} tables landed at {instant.isoformat()}"))
 
     history = check_snapshot_history(
@@ -86,9 +91,11 @@ def refresh_warehouse(
 
     wh = Warehouse(spark, landing_root, as_of=instant)
     marts_root = f"{root}/marts"
-    for name in STORED_MODELS:
-        getattr(wh, name).write.mode("overwrite").parquet(f"{marts_root}/{name}")
-    stored = {name: spark.read.parquet(f"{marts_root}/{name}") for name in STORED_MODELS}
+    # dimensions first (facts and the mart read them), then the rest together
+    dims_first = [n for n in STORED_MODELS if n.startswith("dim_")]
+    stored = store_tables(spark, {n: getattr(wh, n) for n in dims_first}, marts_root)
+    rest = [n for n in STORED_MODELS if n not in dims_first]
+    stored.update(store_tables(spark, {n: getattr(wh, n) for n in rest}, marts_root))
     report.append(("build_models", "passed", f"{len(STORED_MODELS)} models stored"))
 
     mart_path = f"{marts_root}/mart_branch_monthly_performance_served"

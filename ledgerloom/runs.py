@@ -341,7 +341,10 @@ def run_mart_tests(spark, landing_dir):
         "fct_claim": w.fct_claim,
         "mart_branch_monthly_performance": w.mart_branch_monthly_performance,
     }
-    stored = store_tables(spark, tables, scratch_root(spark, "marts"))
+    root = scratch_root(spark, "marts")
+    dims_first = {n: df for n, df in tables.items() if n.startswith("dim_")}
+    stored = store_tables(spark, dims_first, root)
+    stored.update(store_tables(spark, {n: df for n, df in tables.items() if n not in dims_first}, root))
     return checks.run_tests(checks.MART_TESTS, stored)
 
 

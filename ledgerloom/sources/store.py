@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,15 +90,28 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/ledgerloom-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def store_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+def run_concurrently(actions: list[Callable[[], object]], parallelism: int = 4) -> list[object]:
+    """Run independent Spark actions as concurrent jobs of one application
+    (each from its own thread), returning their results in order."""
+    if parallelism <= 1 or len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(actions))) as pool:
+        return list(pool.map(lambda a: a(), actions))
+
+
+def store_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, parallelism: int = 4
+) -> dict[str, DataFrame]:
     """Write each DataFrame as a Parquet table under ``root`` and return the
-    stored tables, so later readers scan files instead of re-running plans."""
-    stored = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.parquet(path)
-    return stored
+    stored tables, so later readers scan files instead of re-running plans.
+    Independent writes run as concurrent jobs."""
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+
+    def writer(name: str) -> Callable[[], None]:
+        return lambda: tables[name].write.mode("overwrite").parquet(paths[name])
+
+    run_concurrently([writer(n) for n in tables], parallelism)
+    return {name: spark.read.parquet(paths[name]) for name in tables}
 
 
 LAYERS = ("staging", "intermediate", "marts")

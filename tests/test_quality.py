@@ -94,3 +94,30 @@ def test_contract_reports_drift(spark):
     assert rep[("lending_branches", "", "table_present")] is True
     missing = [k for k, v in rep.items() if k[2] == "table_present" and not v]
     assert len(missing) == 7
+
+
+def test_stacked_suite_equals_one_test_at_a_time(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerloom import runs
+
+    landing = f"{data_dir}/odd"
+    tables = {t: runs._landing(spark, landing, t) for t in {x.table for x in checks.SOURCE_TESTS}}
+    expected = {}
+    for t in checks.SOURCE_TESTS:
+        df, col = tables[t.table], t.columns[0]
+        if t.kind == "not_null":
+            n = quality.check_not_null(df, col).count()
+        elif t.kind == "accepted_values":
+            n = df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(t.values))).count()
+        elif t.kind == "unique":
+            n = quality.check_unique(df, col).count()
+        elif t.kind == "unique_combination":
+            n = quality.check_unique_combination(df, list(t.columns)).count()
+        else:
+            bad = quality.check_relationship(df, col, tables[t.parent[0]], t.parent[1])
+            n = bad.agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0]
+        expected[t.name] = n
+    got = {r["test_name"]: r["failures"] for r in checks.run_tests(checks.SOURCE_TESTS, tables).collect()}
+    assert got == expected
+    assert any(v > 0 for v in expected.values())
