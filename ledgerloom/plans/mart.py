@@ -14,7 +14,9 @@ primary branch and are left out.  Two attributions are offered:
 Every sub-aggregate reduces its input before any join on a skewed key:
 repayments per (loan, month), claims per (holder, month), customer 360 rows
 per (holder, branch) with a multiplicity, so no task ever receives all rows
-of a hot loan, customer or branch.
+of a hot loan, customer or branch.  Policy months cannot be reduced before
+the holder join (policies are counted distinctly), so hot holders are split
+off there instead (:func:`ledgerloom.operators.sizing.skew_aware_join`).
 """
 
 from __future__ import annotations

@@ -456,6 +456,20 @@ CURRENT_LOANS = _with(
     "disbursement_date, created_at, record_source, source_system, loaded_at FROM stg_lending_loans"
 )
 
+APPLICATION_FUNNEL_MONTHLY = _with(
+    "SELECT a.branch_id, CAST(date_trunc('month', " + _utc_date("a.applied_at") + ") AS DATE) AS month_start_date, "
+    "count(*) AS application_count, "
+    "count(*) FILTER (WHERE a.application_status = 'approved') AS approved_count, "
+    "count(*) FILTER (WHERE a.application_status = 'rejected') AS rejected_count, "
+    "count(*) FILTER (WHERE a.application_status = 'pending') AS pending_count, "
+    "count(*) FILTER (WHERE a.application_status IS NULL OR a.application_status NOT IN ('approved', 'rejected', 'pending')) AS other_status_count, "
+    "CAST(sum(a.amount_requested) AS DECIMAL(24,2)) AS amount_requested, "
+    "count(*) FILTER (WHERE EXISTS (SELECT 1 FROM stg_lending_loans l WHERE l.application_id = a.application_id)) AS converted_count, "
+    "count(*) FILTER (WHERE a.application_status = 'approved') / count(*) AS approval_rate, "
+    "count(*) FILTER (WHERE EXISTS (SELECT 1 FROM stg_lending_loans l WHERE l.application_id = a.application_id)) / count(*) AS conversion_rate "
+    "FROM stg_lending_loan_applications a GROUP BY 1, 2"
+)
+
 # Identity resolution.
 MATCH_NATIONAL_ID = _with("SELECT * FROM match_national_id")
 MATCH_PHONE_NAME = _with("SELECT * FROM match_phone_name")
@@ -653,6 +667,7 @@ ORACLE_SQL: dict[str, str] = {
     "stg_insurance_policies": STG_INSURANCE_POLICIES,
     "stg_insurance_claims": STG_INSURANCE_CLAIMS,
     "stg_lending_loans": CURRENT_LOANS,
+    "application_funnel_monthly": APPLICATION_FUNNEL_MONTHLY,
     "stg_lending_loans_incremental": CURRENT_LOANS,
     "stream_loans_merge": CURRENT_LOANS,
     "match_national_id": MATCH_NATIONAL_ID,

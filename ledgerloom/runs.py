@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import DEFAULT_AS_OF
 from ledgerloom.operators import quality
-from ledgerloom.plans import checks, identity, semantic
+from ledgerloom.plans import applications, checks, identity, semantic
 from ledgerloom.plans.mart import LATEST
 from ledgerloom.plans.publish import publish_semantic_views, reconcile_semantic_totals
 from ledgerloom.plans.warehouse import Warehouse
@@ -63,6 +63,11 @@ def stg_insurance_claims(spark, landing_dir):
     return _wh(spark, landing_dir).stg_insurance_claims
 
 
+def application_funnel_monthly(spark, landing_dir):
+    w = _wh(spark, landing_dir)
+    return applications.application_funnel_monthly(w.stg_lending_loan_applications, w.stg_lending_loans)
+
+
 # identity ---------------------------------------------------------------------
 def match_national_id(spark, landing_dir):
     return _wh(spark, landing_dir).match_national_id

@@ -18,6 +18,7 @@ CASES = {
     "stg_insurance_policies": (runs.stg_insurance_policies, plain_sql.STG_INSURANCE_POLICIES),
     "stg_insurance_claims": (runs.stg_insurance_claims, plain_sql.STG_INSURANCE_CLAIMS),
     "stg_lending_loans": (runs.stg_lending_loans, plain_sql.CURRENT_LOANS),
+    "application_funnel_monthly": (runs.application_funnel_monthly, plain_sql.APPLICATION_FUNNEL_MONTHLY),
     "match_national_id": (runs.match_national_id, plain_sql.MATCH_NATIONAL_ID),
     "match_phone_name": (runs.match_phone_name, plain_sql.MATCH_PHONE_NAME),
     "customer_identity_crosswalk": (runs.customer_identity_crosswalk, plain_sql.CUSTOMER_IDENTITY_CROSSWALK),
