@@ -82,6 +82,19 @@ class Calendar:
         """True when the date column is a calendar day."""
         return day_col.between(F.lit(self.start), F.lit(self.end))
 
+    def contains_instant(self, ts_col) -> F.Column:
+        """True when a timestamp falls on a calendar day (UTC).
+
+        Written as a half-open range on the raw column rather than on its
+        date: no per-row conversion, and wherever the predicate reaches a
+        Parquet scan it can skip row groups by min/max statistics.
+        """
+        lo = dt.datetime.combine(self.start, dt.time())
+        hi = dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time())
+        return (ts_col >= F.lit(lo.isoformat(sep=" ")).cast("timestamp")) & (
+            ts_col < F.lit(hi.isoformat(sep=" ")).cast("timestamp")
+        )
+
 
 def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per calendar day, generated in parallel from ``spark.range``."""

@@ -99,7 +99,7 @@ def fct_repayment(
     """One row per repayment of a known loan, any status, with branch and
     customer versions valid at ``paid_at``."""
     reps = repayments_with_loan(stg_repayments, stg_loans)
-    reps = reps.where(calendar.contains(utc_date("paid_at")))
+    reps = reps.where(calendar.contains_instant(F.col("paid_at")))
     with_branch = asof_join(
         reps, _branch_lookup(dim_branch), "branch_id", "branch_id", F.col("paid_at"),
         "valid_from_ts", ["branch_key"], "inner",
@@ -176,7 +176,7 @@ def fct_claim(
     """One row per claim on a known policy filed on a calendar day, with
     the holder's customer version at filing time (NULL when none)."""
     claims = claims_with_policy(stg_claims, stg_policies).where(
-        calendar.contains(utc_date("filed_at"))
+        calendar.contains_instant(F.col("filed_at"))
     )
     lookup = _customer_lookup(dim_customer, "insurance_policy_holder_id")
     with_customer = asof_join(
