@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_of_literal
-from ledgerloom.operators.quality import EMAIL_PATTERN, check_scd2_overlap, check_unique
+from ledgerloom.operators.quality import EMAIL_PATTERN, check_scd2_overlap
 
 REPORT_COLUMNS = ("test_name", "table_name", "column_name", "test_type", "failures", "passed")
 
@@ -540,12 +540,14 @@ def enforce_contract(
     """Compare tables with their contracts.
 
     Structural findings (missing or orphan tables, missing or extra columns,
-    type mismatches) come from the schemas alone; then ``nullable``,
-    ``unique`` and ``enum`` are checked on the rows with one aggregation per
-    table plus one grouped aggregation per unique column.
+    type mismatches) come from the schemas alone; then ``nullable`` and
+    ``enum`` are checked on the rows with one aggregation per table, and all
+    ``unique`` columns with one scan per table and one shared shuffle.
     """
     static: list[tuple[str, str, str, float, bool]] = []
     parts: list[DataFrame] = []
+    uniq_specs: dict[str, list] = {}
+    uniq_meta: list[tuple[int, str, str]] = []
     for table in sorted(set(contracts) | set(tables)):
         if table not in tables:
             static.append((table, "", "table_present", 0.0, False))
@@ -572,28 +574,38 @@ def enforce_contract(
             if spec.enum:
                 aggs.append((col, "enum", F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(list(spec.enum)))))
             if spec.unique:
-                dup = check_unique(df, col)
-                parts.append(
-                    dup.agg(F.count(F.lit(1)).cast("double").alias("observed")).select(
-                        F.lit(table).alias("table_name"),
-                        F.lit(col).alias("column_name"),
-                        F.lit("unique").alias("check"),
-                        "observed",
-                        (F.col("observed") == 0).alias("passed"),
-                    )
-                )
+                uniq_specs.setdefault(table, []).append((len(uniq_meta), (col,), True))
+                uniq_meta.append((len(uniq_meta), table, col))
         if aggs:
             values = df.agg(*[a.alias(f"v{i}") for i, (_, _, a) in enumerate(aggs)])
-            for i, (col, name, _) in enumerate(aggs):
-                parts.append(
-                    values.select(
-                        F.lit(table).alias("table_name"),
-                        F.lit(col).alias("column_name"),
-                        F.lit(name).alias("check"),
-                        F.col(f"v{i}").cast("double").alias("observed"),
-                        (F.col(f"v{i}") == 0).alias("passed"),
-                    )
+            rows = [
+                F.struct(
+                    F.lit(table).alias("table_name"),
+                    F.lit(col).alias("column_name"),
+                    F.lit(name).alias("check"),
+                    F.col(f"v{i}").cast("double").alias("observed"),
+                    (F.col(f"v{i}") == 0).alias("passed"),
                 )
+                for i, (col, name, _) in enumerate(aggs)
+            ]
+            parts.append(values.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
+    if uniq_meta:
+        dup = (
+            _stacked_keys(uniq_specs, tables)
+            .groupBy("test", "key")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > 1)
+            .groupBy("test")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        meta = spark.createDataFrame(uniq_meta, "test int, table_name string, column_name string")
+        observed = F.coalesce(F.col("n"), F.lit(0)).cast("double")
+        parts.append(
+            meta.join(dup, "test", "left").select(
+                "table_name", "column_name", F.lit("unique").alias("check"),
+                observed.alias("observed"), (observed == 0).alias("passed"),
+            )
+        )
     schema = "table_name string, column_name string, check string, observed double, passed boolean"
     report = spark.createDataFrame(static, schema)
     for p in parts:

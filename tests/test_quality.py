@@ -121,3 +121,14 @@ def test_stacked_suite_equals_one_test_at_a_time(spark, data_dir):
     got = {r["test_name"]: r["failures"] for r in checks.run_tests(checks.SOURCE_TESTS, tables).collect()}
     assert got == expected
     assert any(v > 0 for v in expected.values())
+
+
+def test_contract_unique_counts_match_single_checks(spark, data_dir):
+    from ledgerloom import runs
+
+    landing = f"{data_dir}/odd"
+    rows = runs.enforce_contract(spark, landing).where("check = 'unique'").collect()
+    assert len(rows) == 6
+    for r in rows:
+        df = runs._landing(spark, landing, r["table_name"])
+        assert r["observed"] == quality.check_unique(df, r["column_name"]).count()
