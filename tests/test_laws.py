@@ -75,3 +75,13 @@ def test_cross_system_customers_are_matched(spark, data_dir):
 
     methods = {r[0] for r in runs.cross_system_customers(spark, f"{data_dir}/sf0.001").select("match_method").distinct().collect()}
     assert methods <= {"national_id", "phone_and_name"}
+
+
+def test_stored_shared_models_give_the_same_results(spark, data_dir):
+    landing = f"{data_dir}/sf0.001"
+    cached = Warehouse(use_utc(spark), landing)
+    stored = Warehouse(use_utc(spark), landing, store_shared=True)
+    for name in ("dim_customer", "mart_branch_monthly_performance"):
+        a = sorted(map(tuple, getattr(cached, name).collect()))
+        b = sorted(map(tuple, getattr(stored, name).collect()))
+        assert a == b
