@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.sizing import (
     DEFAULT_BROADCAST_ROWS,
     DEFAULT_HOT_KEY_ROWS,
+    DEFAULT_MAX_HOT_KEYS,
     skew_aware_join,
 )
 
@@ -54,6 +55,7 @@ def asof_join(
     prefix: str = "_d_",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Attach ``take`` columns of the version valid at ``event_time``.
 
@@ -85,6 +87,7 @@ def asof_join(
         how,
         max_broadcast_rows,
         hot_key_rows,
+        max_hot_keys,
     )
     return joined.select(*facts.columns, *[F.col(f"{prefix}{c}").alias(c) for c in take])
 
