@@ -17,10 +17,13 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even
-    when the answer is no.
+    A plain distributed count: each task counts its own rows and only one
+    number per task reaches the final step.  (A ``limit`` before the count
+    would instead send up to ``max_rows`` rows per task into a single task.)
+    The sides checked here are lookup tables, so the scan is cheap next to
+    the join it decides.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
