@@ -104,9 +104,11 @@ def unpack(content: bytes) -> tuple[np.ndarray, Boundaries, np.ndarray]:
 class Encoder:
     """Encodes whole texts, looking up each distinct piece only once.
 
-    The tokenizer never merges across a space that a visible character follows,
-    so a text can be cut there; the pieces give the ids of the whole text.
-    Texts name no special tokens: their strings are ordinary text.
+    The tokenizer never merges across a space or line feed that something
+    visible follows, nor a letter with a full stop or comma, so a text can be
+    cut there; the pieces give the ids of the whole text.  Only texts with three
+    or more white-space characters in a row are encoded at once.  Texts name no
+    special tokens: their strings are ordinary text.
     """
 
     LIMIT = 1_000_000  # pieces remembered; the memory is then emptied
@@ -124,18 +126,32 @@ class Encoder:
             self.known.clear()
         cut = [self.pieces(text) for text in texts]
         new = list(set().union(*cut) - self.known.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, self.kind).tobytes()
+        stems = [x[:-1] if x[-1:] in (".", ",") and x[-2:-1].isalpha() else x for x in new]
+        missing = list({*stems, ".\r", ",\r"} - self.known.keys())
+        found = self.tokenizer.encode_batch_fast([self.whole(x) for x in missing], add_special_tokens=False)
+        self.known.update((x, np.array(y.ids, self.kind).tobytes()) for x, y in zip(missing, found, strict=True))
+        self.known.update((x, self.known[y] + self.known[f"{x[-1]}\r"]) for x, y in zip(new, stems, strict=True) if x != y)
         end = np.array([end_id], self.kind).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, x)) + end, self.kind) for x in cut]
 
     @staticmethod
     def pieces(text: str) -> list[str]:
-        """Words with the space before them; runs of white space stay whole."""
-        found = re.split(r" (?=\S)", text) if re.search(r" (?!\S)", text) else text.split(" ")
-        return found[:1] + [f" {x}" for x in found[1:]]
+        """Words without the space before them, a line feed before them kept.
+        What no space precedes is marked by a carriage return at its end."""
+        if _LONG_SPACE.search(text):
+            return [f"{text}\r"]
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return [f"{first}\r", *rest]
+
+    @staticmethod
+    def whole(piece: str) -> str:
+        """The text that a piece stands for."""
+        if piece.endswith("\r"):
+            return piece[:-1]
+        return piece if piece.startswith("\n") else f" {piece}"
 
 
+_LONG_SPACE = re.compile(r"\s\s\s|\r|\s\s\Z")
 _encoders: dict[str, Encoder] = {}
 
 
