@@ -9,15 +9,16 @@ part of either set, which gives the filters:
    settles most documents before anything is compared.
 2. For the others, prefix filtering: in any global order of shingles, linked
    documents share one of the first ``n - ceil(PERCENT * n / 100) + 1``.
-   Candidates must share one under each of several orders: by frequency, rare
-   ones first, and by two random ones.
+   Candidates must share one under each of several orders: by rarity among
+   different texts, and by two random ones.
+   What follows the first shared shingle must also suffice for the similarity.
 3. The pairs that pass all orders are verified on the whole sets.
 
 Groups of copies aren't expanded into pairs.  Equal sets are one node.  Each
-prefix shingle first pairs its documents with the smallest one only.  Then only
-pairs across the components found so far are left to compare, and all of these
+prefix shingle first pairs its documents with a few of them only: the one with
+the smallest id and ``PIVOTS`` random ones.  Then only pairs across the components found so far are left to compare, and all of these
 are.  So no link between components is lost, and a group of ``m`` near copies
-costs about ``m`` comparisons.
+costs about ``m`` comparisons per such document.
 
 Shingles travel as packed arrays of hashes, sorted and cut into buckets; a
 shingle that many documents hold is sent once per chunk of documents.  Chunks
@@ -45,30 +46,34 @@ from ledgerloom.llm.text import WORDS, mix, windows
 
 WORDS_PER_SHINGLE = 5
 PERCENT = 75
+#: Random documents with which the others of a prefix shingle are compared first.
+PIVOTS = 2
 #: Bytes of text in a chunk of documents.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 #: Stands for a null document id, and for "several documents of the chunk".
 NO_ID, SEVERAL = (1 << 63) - 1, (1 << 32) - 1
 
-PACKED = "key long, chunk long, hashes binary, docs binary, counts binary, ids binary, sizes binary"
-_PACKED = pa.schema([("key", pa.int64()), ("chunk", pa.int64()), *((x, pa.binary()) for x in ("hashes", "docs", "counts", "ids", "sizes"))])
-SETS = "id long, n long, shingles array<long>, rare array<long>, second array<long>, third array<long>"
-_SETS = pa.schema([("id", pa.int64()), ("n", pa.int64()), *((x, pa.list_(pa.int64())) for x in ("shingles", "rare", "second", "third"))])
+PACKED = "key long, chunk long, hashes binary, docs binary, counts binary, marks binary, ids binary, sizes binary"
+_PACKED = pa.schema([("key", pa.int64()), ("chunk", pa.int64()), *((x, pa.binary()) for x in ("hashes", "docs", "counts", "marks", "ids", "sizes"))])
+SETS = "id long, n long, shingles array<long>, rare array<long>, second array<int>, third array<int>"
+_SETS = pa.schema([("id", pa.int64()), ("n", pa.int64()), *((x, pa.list_(pa.int64())) for x in ("shingles", "rare")), *((x, pa.list_(pa.int32())) for x in ("second", "third"))])
 
 
 def shingles(text: bytes) -> np.ndarray:
-    """Distinct shingle hashes, ascending."""
+    """Distinct 48-bit shingle hashes, ascending."""
     words = WORDS.of(text.lower().split())
-    return np.unique(windows(words, min(WORDS_PER_SHINGLE, len(words)))) if len(words) else words
+    return np.unique(windows(words, min(WORDS_PER_SHINGLE, len(words))) >> np.uint64(16)) if len(words) else words
 
 
 def _planes(hashes: np.ndarray) -> bytes:
     """Sorted hashes byte plane by byte plane, which compresses better."""
-    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
 
 
 def _hashes(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    found = np.zeros((len(planes) // 6, 8), np.uint8)
+    found[:, :6] = np.frombuffer(planes, np.uint8).reshape(6, -1).T
+    return found.view(np.uint64).ravel()
 
 
 def _pack(rows: list[tuple]) -> pa.RecordBatch:
@@ -90,6 +95,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
         yield ids, sets
 
 
+def _mark(found: np.ndarray) -> int:
+    """A short mark that equal sets share."""
+    return int(found.sum(dtype=np.uint64)) * 0x9E3779B97F4A7C15 >> 48 & 0xFFFF
+
+
 def _send(buckets: int):
     """Tasks send each distinct shingle of a chunk to its bucket, and what they
     know themselves to the chunk's own key."""
@@ -105,32 +115,39 @@ def _send(buckets: int):
             distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             several = np.repeat(counts > 1, counts)
             own = np.array([NO_ID if x is None else x for x in ids], np.int64)
-            yield _pack([(-1 - chunk, chunk, _planes(hashes[several]), docs[several].tobytes(), None, own.tobytes(), sizes.tobytes())])
-            holder = np.where(counts > 1, np.uint32(SEVERAL), docs[first] if len(docs) else docs)
-            edges = np.searchsorted(distinct >> np.uint64(32), (np.arange(1, buckets, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets))
-            parts = [np.split(x, edges) for x in (distinct, holder.astype(np.uint32), counts.astype(np.uint32))]
-            yield _pack([(k, chunk, _planes(h), d.tobytes(), c.tobytes(), None, None) for k, (h, d, c) in enumerate(zip(*parts, strict=True)) if len(h)] or [(0, chunk, b"", b"", b"", None, None)])
+            yield _pack([(-1 - chunk, chunk, _planes(hashes[several]), docs[several].tobytes(), None, None, own.tobytes(), sizes.tobytes())])
+            holder = np.where(counts > 1, SEVERAL, docs[first]).astype(np.uint32)
+            marks = np.array([_mark(x) for x in sets], np.uint16)[docs[first]]
+            edges = np.searchsorted(distinct >> np.uint64(16), (np.arange(1, buckets, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets))
+            parts = [np.split(x, edges) for x in (distinct, holder, counts.astype(np.uint32), marks)]
+            sent = [(k, chunk, _planes(h), d.tobytes(), c.tobytes(), m.tobytes(), None, None) for k, (h, d, c, m) in enumerate(zip(*parts, strict=True)) if len(h)]
+            if sent:
+                yield _pack(sent)
 
     return send
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """A bucket tells each chunk which of its shingles are shared, and by how
-    many documents.  What chunks know themselves passes through."""
+    """A bucket tells each chunk which of its shingles are shared, and how common
+    they are: the number of different sets, as far as marks tell, so that many
+    copies of one text don't make its shingles common.  What chunks know
+    themselves passes through."""
     if table.column("key")[0].as_py() < 0:
         return table
-    rows = table.select(["chunk", "hashes", "docs", "counts"]).to_pylist()
+    rows = table.select(["chunk", "hashes", "docs", "counts", "marks"]).to_pylist()
     hashes = np.concatenate([_hashes(r["hashes"]) for r in rows])
     counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows])
+    marks = np.concatenate([np.frombuffer(r["marks"], np.uint16) for r in rows])
     _, place = np.unique(hashes, return_inverse=True)
-    total = np.bincount(place, weights=counts).astype(np.uint32)[place] if len(place) else counts
+    total = np.bincount(place, weights=counts)[place]
+    common = np.bincount(np.unique(place << 16 | marks) >> 16).astype(np.uint32)[place]
     out, at = [], 0
     for r in rows:
         docs = np.frombuffer(r["docs"], np.uint32)
         own = slice(at, at := at + len(docs))
         shared = total[own] > 1
         if shared.any():
-            out.append((0, r["chunk"], _planes(hashes[own][shared]), docs[shared].tobytes(), total[own][shared].tobytes(), None, None))
+            out.append((0, r["chunk"], _planes(hashes[own][shared]), docs[shared].tobytes(), common[own][shared].tobytes(), None, None, None))
     return pa.Table.from_batches([_pack(out)] if out else [], schema=_PACKED)
 
 
@@ -157,8 +174,9 @@ def _sets(table: pa.Table) -> pa.Table:
         row = [None] * 4
         if n and 100 * len(own) >= PERCENT * n:
             prefix = n - -(-PERCENT * n // 100) + 1 - (n - len(own))
-            orders = (np.lexsort((own, rarity)), np.argsort(mix(own, 1)), np.argsort(mix(own, 2)))
-            row = [own.view(np.int64).tolist(), *(own[x[:prefix]].view(np.int64).tolist() for x in orders)]
+            rare = own[np.lexsort((own, rarity))[:prefix]]
+            others = (np.sort(mix(own, seed))[:prefix].astype(np.uint32).view(np.int32) for seed in (1, 2))
+            row = [own.view(np.int64).tolist(), rare.view(np.int64).tolist(), *(x.tolist() for x in others)]
         for column, value in zip(out, (name, n, *row), strict=True):
             column.append(value)
     return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(out, _SETS, strict=True)], schema=_SETS)
@@ -187,6 +205,12 @@ def _fits(n: str, m: str) -> Column:
     return (100 * F.col(n) >= PERCENT * F.col(m)) & (100 * F.col(m) >= PERCENT * F.col(n))
 
 
+def _reach() -> Column:
+    """Whether sets of ``n`` and ``m`` shingles can be similar enough if the
+    first one that they share leaves ``room`` and ``space``."""
+    return (100 + PERCENT) * F.least("room", "space") >= PERCENT * (F.col("n") + F.col("m"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, n_shingles, component_id`` for every document; the component is the
     smallest id that can be reached by links."""
@@ -198,21 +222,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     members = stored(alike.join(firsts, "content").select("id", "first").distinct(), "equal-sets")
     nodes = stored(sets.where("shingles IS NOT NULL").join(members.where("id = first").select("id"), "id", "left_semi"), "distinct-sets")
 
-    held = nodes.select("id", "n", F.explode("rare").alias("shingle"))
-    smallest = held.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("low"), F.count("*").alias("holders")).where("holders > 1")
-    stars = held.join(smallest, "shingle").where("id > low.id").select(F.col("id").alias("a"), F.col("low.id").alias("b"), "n", F.col("low.n").alias("m"))
-    links = stored(linked(stars.where(_fits("n", "m")).select("a", "b").distinct(), nodes), "star-links")
+    room = (F.size("shingles") - F.col("at")).alias("room")  # shared shingles from this one on
+    held = nodes.select("id", "n", "shingles", F.posexplode("rare").alias("at", "shingle")).select("id", "n", "shingle", room)
+    pivots = [F.min(F.struct(F.xxhash64("id", F.lit(k)) if k else F.lit(0), "id", "n")) for k in range(PIVOTS + 1)]
+    chosen = held.groupBy("shingle").agg(F.array_distinct(F.transform(F.array(*pivots), lambda p: F.struct(p["id"].alias("b"), p["n"].alias("m")))).alias("pivots"), F.count("*").alias("holders"))
+    stars = held.join(chosen.where("holders > 1"), "shingle").select("id", "n", F.inline("pivots")).where((F.col("id") != F.col("b")) & _fits("n", "m"))
+    stars = stars.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+    links = stored(linked(stars, nodes), "star-links")
     found = components(links.union(members.where("id > first").select("id", "first")))
 
     label = F.coalesce("component", "id").alias("component")
-    placed = stored(held.join(found, "id", "left").select("shingle", "id", "n", label), "held-shingles")
+    placed = stored(held.join(found, "id", "left").select("shingle", "id", "n", "room", label), "held-shingles")
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     mixed = placed.join(split, "shingle", "left_semi")
-    groups = mixed.select("shingle", "component").distinct()
-    across = groups.join(groups.withColumnRenamed("component", "other"), "shingle").where("component < other")
-    left = mixed.join(across, ["shingle", "component"]).select("shingle", "other", F.col("id").alias("a"), F.col("n").alias("m"))
-    right = mixed.select("shingle", F.col("component").alias("other"), F.col("id").alias("b"), "n")
-    rest = left.join(right, ["shingle", "other"]).where(_fits("n", "m")).select("a", "b").distinct()
+    groups = mixed.groupBy("shingle", "component").agg(F.min("n").alias("n"), F.max("room").alias("room"))
+    others = groups.select("shingle", F.col("component").alias("other"), F.col("n").alias("m"), F.col("room").alias("space"))
+    both = ["shingle", "component", "other"]
+    across = groups.join(others, "shingle").where((F.col("component") < F.col("other")) & _reach()).select(*both, "m", "space")
+    left = across.join(mixed, ["shingle", "component"]).where(_reach()).select(*both, F.col("id").alias("a"), "n", "room")
+    right = mixed.select("shingle", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("m"), F.col("room").alias("space"))
+    rest = left.join(right, ["shingle", "other"]).where(_fits("n", "m") & _reach()).select("a", "b").distinct()
     more = stored(linked(rest, nodes), "cross-links")
     if not more.isEmpty():
         found = components(more.union(found.select("id", "component").where("id > component")))

@@ -16,7 +16,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """The hash of each word, computed once while it stays in memory."""
 
-    LIMIT = 1_000_000  # words remembered; the memory is then emptied
+    LIMIT = 300_000  # words remembered; the memory is then emptied
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
