@@ -3,9 +3,9 @@
 Landing files are read as a file stream with a declared schema.  Each
 micro-batch is merged into a :class:`~ledgerloom.sources.store.VersionedTable`
 with a per-key comparison of ``loaded_at`` (a load split across micro-batches
-is therefore not skipped).  The micro-batch id is the version number it
-commits, so a batch replayed after a failure rewrites its own version with the
-same content; the stream checkpoint records which files were consumed, so a
+is therefore not skipped).  The merge keeps stored rows on ties, so a batch
+replayed after a failure changes nothing, whichever versions the table already
+has and whoever wrote them; the stream checkpoint records which files were consumed, so a
 restart neither loses nor doubles rows.  ``trigger(availableNow=True)``
 drains the files present and stops.
 """
@@ -31,14 +31,7 @@ def merge_batch_into(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = stage(batch) if stage is not None else batch
-        done = table.latest_version()
-        if done is not None and done >= batch_id + 1:
-            return
-        base_version = None
-        if done is not None:
-            base_version = min(done, batch_id)
-        base = table.read(base_version) if base_version is not None else None
-        table.commit(merge_newer_than_stored(base, rows, keys, ts), version=batch_id + 1)
+        table.commit(merge_newer_than_stored(table.read(), rows, keys, ts))
 
     return merge
 

@@ -99,6 +99,22 @@ def test_stream_merge_restarts_and_file_order(spark, tmp_dir):
     assert state(first) == state(again) == expected
 
 
+def test_stream_into_a_table_with_earlier_versions(spark, tmp_dir):
+    """No row of a stream is lost when the table has versions of its own."""
+    table = VersionedTable(spark, f"{tmp_dir}/table")
+
+    def stage(batch):
+        return staging.stage_loan_rows(batch, dt.datetime(2024, 2, 1, tzinfo=UTC))
+
+    for day in (1, 3):
+        incremental_merge(table, stage(spark.createDataFrame(loan_rows([r for r in LOG if r[2] <= day]), schemas.LENDING_LOANS)), ["loan_id"])
+    spark.createDataFrame(loan_rows([r for r in LOG if r[2] == 5]), schemas.LENDING_LOANS).write.parquet(f"{tmp_dir}/in/f")
+    for checkpoint in ("first", "second"):
+        args = (f"{tmp_dir}/in/*/*.parquet", schemas.LENDING_LOANS, f"{tmp_dir}/table", f"{tmp_dir}/{checkpoint}", ["loan_id"])
+        found = state(stream_merge(spark, *args, stage=stage))
+        assert found == [(1, "closed", load(3)), (2, "defaulted", load(5)), (3, "active", load(3))]
+
+
 def customers(spark, spec, day):
     rows = [(cid, None, phone, "X", None, 1, dt.datetime(2023, 1, 1), load(day)) for cid, phone in spec]
     return spark.createDataFrame(rows, schemas.LENDING_CUSTOMERS)
