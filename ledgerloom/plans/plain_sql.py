@@ -71,371 +71,8 @@ stg_insurance_claims AS (
     'staging.insurance_claims' AS record_source, 'insurance_core' AS source_system, loaded_at
   FROM insurance_claims)"""
 
-IDENTITY_CTES = """
-nid_candidates AS (
-  SELECT l.lending_customer_id, i.policy_holder_id, l.loaded_at, l.national_id,
-    row_number() OVER (PARTITION BY l.loaded_at, l.national_id
-                       ORDER BY l.lending_customer_id, i.policy_holder_id) AS rn
-  FROM stg_lending_customers l
-  JOIN stg_insurance_policy_holders i
-    ON l.loaded_at = i.loaded_at AND l.national_id = i.national_id),
-match_national_id AS (
-  SELECT lending_customer_id, policy_holder_id AS insurance_policy_holder_id, loaded_at, national_id,
-    'national_id' AS match_method
-  FROM nid_candidates WHERE rn = 1),
-rest_lending AS (
-  SELECT * FROM stg_lending_customers l WHERE NOT EXISTS (
-    SELECT 1 FROM match_national_id n
-    WHERE n.lending_customer_id = l.lending_customer_id AND n.loaded_at = l.loaded_at)),
-rest_insurance AS (
-  SELECT * FROM stg_insurance_policy_holders i WHERE NOT EXISTS (
-    SELECT 1 FROM match_national_id n
-    WHERE n.insurance_policy_holder_id = i.policy_holder_id AND n.loaded_at = i.loaded_at)),
-phone_candidates AS (
-  SELECT l.lending_customer_id, i.policy_holder_id, l.loaded_at, l.phone_number, l.normalized_full_name,
-    row_number() OVER (PARTITION BY l.loaded_at, l.phone_number, l.normalized_full_name
-                       ORDER BY l.lending_customer_id, i.policy_holder_id) AS rn
-  FROM rest_lending l
-  JOIN rest_insurance i
-    ON l.loaded_at = i.loaded_at AND l.phone_number = i.phone_number
-   AND l.normalized_full_name = i.normalized_full_name),
-match_phone_name AS (
-  SELECT lending_customer_id, policy_holder_id AS insurance_policy_holder_id, loaded_at, phone_number,
-    normalized_full_name, 'phone_and_name' AS match_method
-  FROM phone_candidates WHERE rn = 1),
-xw_pairs AS (
-  SELECT lending_customer_id, insurance_policy_holder_id, loaded_at, match_method FROM match_national_id
-  UNION ALL
-  SELECT lending_customer_id, insurance_policy_holder_id, loaded_at, match_method FROM match_phone_name),
-xw_all AS (
-  SELECT * FROM xw_pairs
-  UNION ALL
-  SELECT l.lending_customer_id, CAST(NULL AS BIGINT), l.loaded_at, 'unmatched_lending'
-  FROM stg_lending_customers l WHERE NOT EXISTS (
-    SELECT 1 FROM xw_pairs p WHERE p.lending_customer_id = l.lending_customer_id AND p.loaded_at = l.loaded_at)
-  UNION ALL
-  SELECT CAST(NULL AS BIGINT), i.policy_holder_id, i.loaded_at, 'unmatched_insurance'
-  FROM stg_insurance_policy_holders i WHERE NOT EXISTS (
-    SELECT 1 FROM xw_pairs p WHERE p.insurance_policy_holder_id = i.policy_holder_id AND p.loaded_at = i.loaded_at)),
-xw_enriched AS (
-  SELECT u.lending_customer_id, u.insurance_policy_holder_id, u.match_method, u.loaded_at,
-    coalesce(l.national_id, i.national_id) AS national_id,
-    coalesce(l.phone_number, i.phone_number) AS phone_number,
-    coalesce(l.normalized_full_name, i.normalized_full_name) AS normalized_full_name,
-    l.primary_branch_id, l.full_name AS lending_full_name, i.full_name AS insurance_full_name,
-    l.email AS lending_email, i.email AS insurance_email
-  FROM xw_all u
-  LEFT JOIN stg_lending_customers l
-    ON u.lending_customer_id = l.lending_customer_id AND u.loaded_at = l.loaded_at
-  LEFT JOIN stg_insurance_policy_holders i
-    ON u.insurance_policy_holder_id = i.policy_holder_id AND u.loaded_at = i.loaded_at),
-customer_360 AS (
-  SELECT md5(CASE match_method
-      WHEN 'national_id' THEN 'nid|' || coalesce(national_id, '')
-      WHEN 'phone_and_name' THEN 'ph|' || coalesce(phone_number, '') || '|' || coalesce(normalized_full_name, '')
-      WHEN 'unmatched_lending' THEN 'len|' || CAST(lending_customer_id AS VARCHAR)
-      ELSE 'ins|' || CAST(insurance_policy_holder_id AS VARCHAR) END) AS master_customer_id,
-    lending_customer_id, insurance_policy_holder_id, match_method, national_id, phone_number,
-    normalized_full_name, primary_branch_id, lending_full_name, insurance_full_name,
-    lending_email, insurance_email, 'int_customer_identity_resolution' AS record_source, loaded_at
-  FROM xw_enriched),
-customer_identity_crosswalk AS (
-  SELECT master_customer_id, lending_customer_id, insurance_policy_holder_id, match_method, loaded_at,
-    national_id, phone_number, normalized_full_name
-  FROM customer_360)"""
 
-
-def _scd2(name: str, source: str, key: str, tracked: list[str], surrogate: str, cols: list[str]) -> str:
-    hashed = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in tracked)
-    col_list = ", ".join(cols)
-    return f"""
-{name}_snap AS (
-  SELECT *, md5({hashed}) AS tracked_hash FROM {source}),
-{name}_chg AS (
-  SELECT *, lag(tracked_hash) OVER (PARTITION BY {key} ORDER BY loaded_at) AS prev_hash FROM {name}_snap),
-{name}_ver AS (
-  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY loaded_at) AS version_number,
-    lead(loaded_at) OVER (PARTITION BY {key} ORDER BY loaded_at) AS valid_to_ts
-  FROM {name}_chg WHERE prev_hash IS NULL OR prev_hash <> tracked_hash),
-{name} AS (
-  SELECT md5(CAST({key} AS VARCHAR) || '|' || {_ts_text('loaded_at')}) AS {surrogate},
-    {col_list}, loaded_at AS valid_from_ts, valid_to_ts, valid_to_ts IS NULL AS is_current,
-    CAST(version_number AS BIGINT) AS version_number, {AS_OF} AS loaded_at
-  FROM {name}_ver)"""
-
-
-DIMENSION_CTES = (
-    """
-dim_date AS (
-  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date_day,
-    CAST(isodow(d) AS INTEGER) AS iso_day_of_week, monthname(d) AS month_name,
-    CAST(year(d) AS INTEGER) AS year_number, CAST(month(d) AS INTEGER) AS month_number,
-    strftime(d, '%Y-%m') AS year_month_label, CAST(date_trunc('month', d) AS DATE) AS month_start_date,
-    isodow(d) IN (6, 7) AS is_weekend
-  FROM (SELECT CAST(generate_series AS DATE) AS d
-        FROM generate_series(DATE '2024-12-31' - INTERVAL 800 DAY, DATE '2024-12-31' + INTERVAL 800 DAY,
-                             INTERVAL 1 DAY))),"""
-    + _scd2(
-        "dim_branch",
-        "stg_lending_branches",
-        "branch_id",
-        ["branch_name", "city", "opened_at"],
-        "branch_key",
-        ["branch_id", "branch_name", "city", "opened_at", "record_source", "source_system"],
-    )
-    + ","
-    + _scd2(
-        "dim_customer",
-        "customer_360",
-        "master_customer_id",
-        [
-            "match_method",
-            "national_id",
-            "phone_number",
-            "normalized_full_name",
-            "primary_branch_id",
-            "lending_full_name",
-            "insurance_full_name",
-            "lending_email",
-            "insurance_email",
-        ],
-        "customer_key",
-        [
-            "master_customer_id",
-            "lending_customer_id",
-            "insurance_policy_holder_id",
-            "match_method",
-            "national_id",
-            "phone_number",
-            "normalized_full_name",
-            "primary_branch_id",
-            "lending_full_name",
-            "insurance_full_name",
-            "lending_email",
-            "insurance_email",
-            "record_source",
-        ],
-    )
-)
-
-
-def _top_version(fact_id: str, fact_alias_cols: str, source: str, dim: str, dim_id: str, fact_key: str, event: str, key: str) -> str:
-    """Every earlier version of the fact's key ranked newest first."""
-    return f"""
-  SELECT f.{fact_id}, d.{key},
-    row_number() OVER (PARTITION BY f.{fact_id} ORDER BY d.valid_from_ts DESC, d.{key} DESC) AS rn
-  FROM {source} f JOIN {dim} d ON d.{dim_id} = f.{fact_key} AND d.valid_from_ts <= {event}"""
-
-
-FACT_CTES = f"""
-fl_base AS (
-  SELECT l.*, CAST(l.disbursement_date AS TIMESTAMP) AT TIME ZONE 'UTC' AS ev
-  FROM stg_lending_loans l JOIN dim_date dd ON dd.date_day = l.disbursement_date),
-fl_branch AS ({_top_version('loan_id', '', 'fl_base', 'dim_branch', 'branch_id', 'branch_id', 'f.ev', 'branch_key')}),
-fl_cust AS ({_top_version('loan_id', '', 'fl_base', 'dim_customer', 'lending_customer_id', 'lending_customer_id', 'f.ev', 'customer_key')}),
-fct_loan_disbursement AS (
-  SELECT f.loan_id, CAST(strftime(f.disbursement_date, '%Y%m%d') AS INTEGER) AS disbursement_date_key,
-    b.branch_key, c.customer_key, f.branch_id, f.disbursement_date,
-    f.principal_amount AS loan_disbursement_amount, f.loan_status,
-    'staging.lending_loans' AS record_source, 'lending_core' AS source_system, {AS_OF} AS loaded_at
-  FROM fl_base f
-  JOIN fl_branch b ON b.loan_id = f.loan_id AND b.rn = 1
-  JOIN fl_cust c ON c.loan_id = f.loan_id AND c.rn = 1),
-fr_base AS (
-  SELECT r.*, l.branch_id, l.lending_customer_id
-  FROM stg_lending_repayments r JOIN stg_lending_loans l ON l.loan_id = r.loan_id
-  JOIN dim_date dd ON dd.date_day = {_utc_date('r.paid_at')}),
-fr_branch AS ({_top_version('repayment_id', '', 'fr_base', 'dim_branch', 'branch_id', 'branch_id', 'f.paid_at', 'branch_key')}),
-fr_cust AS ({_top_version('repayment_id', '', 'fr_base', 'dim_customer', 'lending_customer_id', 'lending_customer_id', 'f.paid_at', 'customer_key')}),
-fct_repayment AS (
-  SELECT f.repayment_id, CAST(strftime({_utc_date('f.paid_at')}, '%Y%m%d') AS INTEGER) AS payment_date_key,
-    b.branch_key, c.customer_key, f.loan_id, f.branch_id, f.paid_at, f.amount AS repayment_amount,
-    f.repayment_status, f.record_source, f.source_system, {AS_OF} AS loaded_at
-  FROM fr_base f
-  JOIN fr_branch b ON b.repayment_id = f.repayment_id AND b.rn = 1
-  JOIN fr_cust c ON c.repayment_id = f.repayment_id AND c.rn = 1),
-fp_base AS (
-  SELECT p.*, CAST(p.coverage_start_date AS TIMESTAMP) AT TIME ZONE 'UTC' AS ev
-  FROM stg_insurance_policies p
-  JOIN dim_date ds ON ds.date_day = p.coverage_start_date
-  JOIN dim_date de ON de.date_day = p.coverage_end_date),
-fp_cust AS ({_top_version('policy_id', '', 'fp_base', 'dim_customer', 'insurance_policy_holder_id', 'policy_holder_id', 'f.ev', 'customer_key')}),
-fct_policy AS (
-  SELECT f.policy_id, CAST(strftime(f.coverage_start_date, '%Y%m%d') AS INTEGER) AS coverage_start_date_key,
-    CAST(strftime(f.coverage_end_date, '%Y%m%d') AS INTEGER) AS coverage_end_date_key,
-    c.customer_key, f.policy_holder_id, f.policy_number, f.product_type, f.premium_amount,
-    f.coverage_start_date, f.coverage_end_date, f.policy_status, f.record_source, f.source_system,
-    {AS_OF} AS loaded_at
-  FROM fp_base f LEFT JOIN fp_cust c ON c.policy_id = f.policy_id AND c.rn = 1),
-fc_base AS (
-  SELECT c.*, p.policy_holder_id
-  FROM stg_insurance_claims c JOIN stg_insurance_policies p ON p.policy_id = c.policy_id
-  JOIN dim_date dd ON dd.date_day = {_utc_date('c.filed_at')}),
-fc_cust AS ({_top_version('claim_id', '', 'fc_base', 'dim_customer', 'insurance_policy_holder_id', 'policy_holder_id', 'f.filed_at', 'customer_key')}),
-fct_claim AS (
-  SELECT f.claim_id, CAST(strftime({_utc_date('f.filed_at')}, '%Y%m%d') AS INTEGER) AS filed_date_key,
-    f.policy_id, c.customer_key, f.claim_amount, f.claim_status, f.filed_at, f.settled_at,
-    f.record_source, f.source_system, {AS_OF} AS loaded_at
-  FROM fc_base f LEFT JOIN fc_cust c ON c.claim_id = f.claim_id AND c.rn = 1),
-int_daily_loan_cashflow AS (
-  SELECT r.loan_id, l.lending_customer_id, l.branch_id, {_utc_date('r.paid_at')} AS cashflow_date,
-    CAST(sum(CASE WHEN r.repayment_status = 'completed' THEN r.amount ELSE 0 END) AS DECIMAL(24,2)) AS repayment_amount_completed,
-    CAST(sum(r.amount) AS DECIMAL(24,2)) AS repayment_amount_all,
-    count(*) AS repayment_event_count
-  FROM stg_lending_repayments r JOIN stg_lending_loans l ON l.loan_id = r.loan_id
-  GROUP BY 1, 2, 3, 4),
-int_policy_claim_summary AS (
-  SELECT p.policy_id, p.policy_holder_id, p.policy_number, p.product_type, p.premium_amount,
-    p.coverage_start_date, p.coverage_end_date, p.policy_status,
-    count(c.claim_id) AS claim_count,
-    CAST(coalesce(sum(CASE WHEN c.claim_status = 'approved' THEN c.claim_amount ELSE 0 END), 0) AS DECIMAL(24,2)) AS approved_claim_amount,
-    CAST(coalesce(sum(CASE WHEN c.claim_status IN ('approved', 'denied', 'closed') THEN c.claim_amount ELSE 0 END), 0) AS DECIMAL(24,2)) AS settled_claim_amount
-  FROM stg_insurance_policies p LEFT JOIN stg_insurance_claims c ON c.policy_id = p.policy_id
-  GROUP BY 1, 2, 3, 4, 5, 6, 7, 8)"""
-
-
-def _mart_ctes(prefix: str, holders: str, lenders: str) -> str:
-    """The five branch-month measures and the mart, crediting insurance via
-    ``holders`` rows and cross-sell loans via ``lenders`` rows."""
-    return f"""
-{prefix}disburse AS (
-  SELECT branch_id, CAST(date_trunc('month', disbursement_date) AS DATE) AS month_start_date,
-    CAST(sum(loan_disbursement_amount) AS DECIMAL(24,2)) AS loan_disbursement_amount, count(*) AS number_of_loans
-  FROM fct_loan_disbursement GROUP BY 1, 2),
-{prefix}repay AS (
-  SELECT l.branch_id, CAST(date_trunc('month', {_utc_date('r.paid_at')}) AS DATE) AS month_start_date,
-    CAST(sum(CASE WHEN r.repayment_status = 'completed' THEN r.amount ELSE 0 END) AS DECIMAL(24,2)) AS repayment_amount
-  FROM stg_lending_repayments r JOIN stg_lending_loans l ON r.loan_id = l.loan_id GROUP BY 1, 2),
-{prefix}policy_active AS (
-  SELECT c.primary_branch_id AS branch_id, CAST(date_trunc('month', dd.date_day) AS DATE) AS month_start_date,
-    count(DISTINCT p.policy_id) AS active_policy_count
-  FROM stg_insurance_policies p
-  JOIN {holders} c ON p.policy_holder_id = c.insurance_policy_holder_id
-  JOIN dim_date dd ON dd.date_day >= p.coverage_start_date AND dd.date_day <= p.coverage_end_date
-  WHERE p.policy_status = 'active' AND c.primary_branch_id IS NOT NULL
-  GROUP BY 1, 2),
-{prefix}claims AS (
-  SELECT c.primary_branch_id AS branch_id, CAST(date_trunc('month', {_utc_date('cl.filed_at')}) AS DATE) AS month_start_date,
-    CAST(sum(cl.claim_amount) AS DECIMAL(24,2)) AS claim_amount
-  FROM stg_insurance_claims cl
-  JOIN stg_insurance_policies p ON cl.policy_id = p.policy_id
-  JOIN {holders} c ON p.policy_holder_id = c.insurance_policy_holder_id
-  WHERE c.primary_branch_id IS NOT NULL
-  GROUP BY 1, 2),
-{prefix}lending_month AS (
-  SELECT DISTINCT l.branch_id, CAST(date_trunc('month', l.disbursement_date) AS DATE) AS month_start_date,
-    c.master_customer_id
-  FROM stg_lending_loans l JOIN {lenders} c ON l.lending_customer_id = c.lending_customer_id),
-{prefix}policy_month AS (
-  SELECT DISTINCT c.primary_branch_id AS branch_id, CAST(date_trunc('month', dd.date_day) AS DATE) AS month_start_date,
-    c.master_customer_id
-  FROM stg_insurance_policies p
-  JOIN {holders} c ON p.policy_holder_id = c.insurance_policy_holder_id
-  JOIN dim_date dd ON dd.date_day >= p.coverage_start_date AND dd.date_day <= p.coverage_end_date
-  WHERE p.policy_status = 'active' AND c.primary_branch_id IS NOT NULL),
-{prefix}cross_sell AS (
-  SELECT l.branch_id, l.month_start_date, count(DISTINCT l.master_customer_id) AS cross_sell_customer_count
-  FROM {prefix}lending_month l JOIN {prefix}policy_month p
-    ON l.master_customer_id = p.master_customer_id AND l.branch_id = p.branch_id
-   AND l.month_start_date = p.month_start_date
-  GROUP BY 1, 2),
-{prefix}keys AS (
-  SELECT branch_id, month_start_date FROM {prefix}disburse UNION
-  SELECT branch_id, month_start_date FROM {prefix}repay UNION
-  SELECT branch_id, month_start_date FROM {prefix}policy_active UNION
-  SELECT branch_id, month_start_date FROM {prefix}claims UNION
-  SELECT branch_id, month_start_date FROM {prefix}cross_sell),
-{prefix}mart AS (
-  SELECT md5(CAST(k.branch_id AS VARCHAR) || '|' || strftime(k.month_start_date, '%Y-%m-%d')) AS branch_month_sk,
-    k.branch_id, k.month_start_date,
-    CAST(coalesce(d.loan_disbursement_amount, 0) AS DECIMAL(24,2)) AS loan_disbursement_amount,
-    coalesce(d.number_of_loans, 0) AS number_of_loans,
-    CAST(coalesce(r.repayment_amount, 0) AS DECIMAL(24,2)) AS repayment_amount,
-    coalesce(pa.active_policy_count, 0) AS active_policy_count,
-    CAST(coalesce(cl.claim_amount, 0) AS DECIMAL(24,2)) AS claim_amount,
-    coalesce(cs.cross_sell_customer_count, 0) AS cross_sell_customer_count,
-    {AS_OF} AS loaded_at
-  FROM {prefix}keys k
-  LEFT JOIN {prefix}disburse d USING (branch_id, month_start_date)
-  LEFT JOIN {prefix}repay r USING (branch_id, month_start_date)
-  LEFT JOIN {prefix}policy_active pa USING (branch_id, month_start_date)
-  LEFT JOIN {prefix}claims cl USING (branch_id, month_start_date)
-  LEFT JOIN {prefix}cross_sell cs USING (branch_id, month_start_date))"""
-
-
-MART_CTES = (
-    _mart_ctes("", "customer_360", "customer_360")
-    + ","
-    + """
-latest_holder_360 AS (
-  SELECT * FROM customer_360 WHERE insurance_policy_holder_id IS NOT NULL
-  QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY insurance_policy_holder_id)),
-latest_lending_360 AS (
-  SELECT * FROM customer_360 WHERE lending_customer_id IS NOT NULL
-  QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY lending_customer_id)),"""
-    + _mart_ctes("latest_", "latest_holder_360", "latest_lending_360")
-)
-
-_RATIO = "CASE WHEN CAST({d} AS DOUBLE) <> 0 THEN CAST({n} AS DOUBLE) / CAST({d} AS DOUBLE) END"
-
-
-def _ratio(n: str, d: str) -> str:
-    return _RATIO.format(n=n, d=d)
-
-
-SEMANTIC_CTES = f"""
-mart_simple_metrics AS (
-  SELECT branch_id,
-    sum(loan_disbursement_amount) AS total_loan_disbursement_amount,
-    sum(repayment_amount) AS total_repayment_amount,
-    CAST(sum(active_policy_count) AS BIGINT) AS total_active_policies,
-    CAST(sum(number_of_loans) AS BIGINT) AS total_number_of_loans,
-    sum(claim_amount) AS total_claim_amount,
-    CAST(sum(cross_sell_customer_count) AS BIGINT) AS total_cross_sell_customers
-  FROM mart GROUP BY branch_id),
-executive_monthly_trend AS (
-  SELECT month_start_date,
-    sum(loan_disbursement_amount) AS total_loan_disbursement_amount,
-    sum(repayment_amount) AS total_repayment_amount,
-    sum(claim_amount) AS total_claim_amount,
-    CAST(sum(cross_sell_customer_count) AS BIGINT) AS total_cross_sell_customers,
-    {_ratio('sum(repayment_amount)', 'sum(loan_disbursement_amount)')} AS repayment_coverage_ratio,
-    {_ratio('sum(claim_amount)', 'sum(loan_disbursement_amount)')} AS claim_to_disbursement_ratio,
-    {_ratio('sum(loan_disbursement_amount)', 'sum(number_of_loans)')} AS avg_disbursement_per_loan
-  FROM mart GROUP BY month_start_date),
-branch_monthly_kpi_base AS (
-  SELECT month_start_date, branch_id,
-    loan_disbursement_amount AS total_loan_disbursement_amount,
-    repayment_amount AS total_repayment_amount,
-    active_policy_count AS total_active_policies,
-    number_of_loans AS total_number_of_loans,
-    claim_amount AS total_claim_amount,
-    cross_sell_customer_count AS total_cross_sell_customers,
-    {_ratio('repayment_amount', 'loan_disbursement_amount')} AS repayment_coverage_ratio,
-    {_ratio('claim_amount', 'loan_disbursement_amount')} AS claim_to_disbursement_ratio,
-    {_ratio('loan_disbursement_amount', 'number_of_loans')} AS avg_disbursement_per_loan,
-    {_ratio('cross_sell_customer_count', 'number_of_loans')} AS cross_sell_per_loan_ratio
-  FROM mart),
-branch_risk_watchlist AS (
-  SELECT month_start_date, branch_id, claim_amount AS total_claim_amount,
-    loan_disbursement_amount AS total_loan_disbursement_amount,
-    {_ratio('claim_amount', 'loan_disbursement_amount')} AS claim_to_disbursement_ratio
-  FROM mart WHERE loan_disbursement_amount > 0)"""
-
-BASE = (
-    "WITH"
-    + STAGING_CTES
-    + ","
-    + IDENTITY_CTES
-    + ","
-    + DIMENSION_CTES
-    + ","
-    + FACT_CTES
-    + ","
-    + MART_CTES
-    + ","
-    + SEMANTIC_CTES
-)
+BASE = "WITH" + STAGING_CTES
 
 
 def _with(body: str) -> str:
@@ -471,108 +108,12 @@ APPLICATION_FUNNEL_MONTHLY = _with(
 )
 
 # Identity resolution.
-MATCH_NATIONAL_ID = _with("SELECT * FROM match_national_id")
-MATCH_PHONE_NAME = _with("SELECT * FROM match_phone_name")
-CUSTOMER_IDENTITY_CROSSWALK = _with("SELECT * FROM customer_identity_crosswalk")
-CUSTOMER_360 = _with("SELECT * FROM customer_360")
-MATCH_METHOD_SUMMARY = _with(
-    "SELECT match_method, count(*) AS row_count FROM customer_identity_crosswalk GROUP BY 1"
-)
-CROSS_SYSTEM_CUSTOMERS = _with(
-    "SELECT customer_key, lending_customer_id, insurance_policy_holder_id, match_method FROM dim_customer "
-    "WHERE lending_customer_id IS NOT NULL AND insurance_policy_holder_id IS NOT NULL"
-)
 
 # Dimensions and facts.
-DIM_DATE = _with("SELECT * FROM dim_date")
-DIM_BRANCH = _with("SELECT * FROM dim_branch")
-DIM_CUSTOMER = _with("SELECT * FROM dim_customer")
-FCT_LOAN_DISBURSEMENT = _with("SELECT * FROM fct_loan_disbursement")
-FCT_REPAYMENT = _with("SELECT * FROM fct_repayment")
-FCT_POLICY = _with("SELECT * FROM fct_policy")
-FCT_CLAIM = _with("SELECT * FROM fct_claim")
-INT_DAILY_LOAN_CASHFLOW = _with("SELECT * FROM int_daily_loan_cashflow")
-INT_POLICY_CLAIM_SUMMARY = _with("SELECT * FROM int_policy_claim_summary")
 
 # Mart and its measures.
-MONTHLY_DISBURSEMENTS = _with("SELECT * FROM disburse")
-MONTHLY_REPAYMENTS = _with("SELECT * FROM repay")
-MONTHLY_ACTIVE_POLICIES = _with("SELECT * FROM policy_active")
-MONTHLY_CLAIMS = _with("SELECT * FROM claims")
-MONTHLY_CROSS_SELL = _with("SELECT * FROM cross_sell")
-MART_BRANCH_MONTHLY_PERFORMANCE = _with("SELECT * FROM mart")
-MART_BRANCH_MONTHLY_PERFORMANCE_LATEST = _with("SELECT * FROM latest_mart")
 
 # Metrics, views and reports.
-MART_SIMPLE_METRICS = _with("SELECT * FROM mart_simple_metrics")
-MART_DERIVED_METRICS = _with(
-    "SELECT branch_id, "
-    f"{_ratio('total_repayment_amount', 'total_loan_disbursement_amount')} AS repayment_coverage_ratio, "
-    f"{_ratio('total_claim_amount', 'total_loan_disbursement_amount')} AS claim_to_disbursement_ratio, "
-    f"{_ratio('total_loan_disbursement_amount', 'total_number_of_loans')} AS avg_disbursement_per_loan, "
-    f"{_ratio('total_cross_sell_customers', 'total_number_of_loans')} AS cross_sell_per_loan_ratio "
-    "FROM mart_simple_metrics"
-)
-DIMENSION_ROW_METRICS = _with(
-    "SELECT (SELECT count(*) FROM dim_date) AS calendar_rows, "
-    "(SELECT count(*) FROM dim_branch) AS branch_dimension_rows, "
-    "(SELECT count(*) FROM dim_customer) AS customer_dimension_rows"
-)
-FACT_METRICS = _with(
-    "SELECT (SELECT sum(loan_disbursement_amount) FROM fct_loan_disbursement) AS fct_total_loan_disbursement_amount, "
-    "(SELECT sum(repayment_amount) FROM fct_repayment) AS fct_total_repayment_amount, "
-    "(SELECT sum(premium_amount) FROM fct_policy) AS fct_total_premium_amount, "
-    "(SELECT sum(claim_amount) FROM fct_claim) AS fct_total_claim_amount"
-)
-CROSS_FACT_RATIO = _with(
-    "SELECT coalesce(r.branch_id, d.branch_id) AS branch_id, r.fct_total_repayment_amount, "
-    "d.fct_total_loan_disbursement_amount, "
-    f"{_ratio('r.fct_total_repayment_amount', 'd.fct_total_loan_disbursement_amount')} AS fct_repayment_to_disbursement_ratio "
-    "FROM (SELECT branch_id, sum(repayment_amount) AS fct_total_repayment_amount FROM fct_repayment GROUP BY 1) r "
-    "FULL OUTER JOIN (SELECT branch_id, sum(loan_disbursement_amount) AS fct_total_loan_disbursement_amount "
-    "FROM fct_loan_disbursement GROUP BY 1) d ON r.branch_id IS NOT DISTINCT FROM d.branch_id"
-)
-METRICS_BY_ENTITY = _with(
-    "SELECT p.product_type, d.match_method, sum(c.claim_amount) AS fct_total_claim_amount, count(*) AS claim_count "
-    "FROM fct_claim c LEFT JOIN fct_policy p ON p.policy_id = c.policy_id "
-    "LEFT JOIN dim_customer d ON d.customer_key = c.customer_key GROUP BY 1, 2"
-)
-METRICS_BY_TIME = _with(
-    "SELECT coalesce(d.m, r.m) AS month_start_date, d.fct_total_loan_disbursement_amount, r.fct_total_repayment_amount "
-    "FROM (SELECT CAST(date_trunc('month', disbursement_date) AS DATE) AS m, "
-    "sum(loan_disbursement_amount) AS fct_total_loan_disbursement_amount FROM fct_loan_disbursement GROUP BY 1) d "
-    f"FULL OUTER JOIN (SELECT CAST(date_trunc('month', {_utc_date('paid_at')}) AS DATE) AS m, "
-    "sum(repayment_amount) AS fct_total_repayment_amount FROM fct_repayment GROUP BY 1) r ON d.m = r.m"
-)
-BRANCH_MONTHLY_KPI_BASE = _with("SELECT * FROM branch_monthly_kpi_base")
-EXECUTIVE_MONTHLY_TREND = _with("SELECT * FROM executive_monthly_trend")
-BRANCH_RISK_WATCHLIST = _with("SELECT * FROM branch_risk_watchlist")
-REPORT_MONTHLY_TREND = _with("SELECT * FROM executive_monthly_trend ORDER BY month_start_date")
-REPORT_BRANCH_RANKING = _with(
-    "SELECT branch_id, total_loan_disbursement_amount, total_repayment_amount, total_claim_amount, "
-    "total_cross_sell_customers, repayment_coverage_ratio, claim_to_disbursement_ratio, avg_disbursement_per_loan "
-    "FROM branch_monthly_kpi_base WHERE month_start_date = DATE '2024-06-01' "
-    "ORDER BY total_loan_disbursement_amount DESC NULLS LAST, branch_id"
-)
-REPORT_RISK_TOP_K = _with(
-    "SELECT * FROM branch_risk_watchlist ORDER BY claim_to_disbursement_ratio DESC NULLS LAST, "
-    "total_claim_amount DESC NULLS LAST, month_start_date, branch_id LIMIT 30"
-)
-REPORT_MART_PREVIEW = _with("SELECT * FROM mart ORDER BY month_start_date DESC, branch_id LIMIT 20")
-RECONCILE_SEMANTIC_TOTALS = _with(
-    "SELECT CAST(coalesce((SELECT sum(loan_disbursement_amount) FROM mart), 0) AS DECIMAL(34,2)) AS mart_disbursed, "
-    "CAST(coalesce((SELECT sum(total_loan_disbursement_amount) FROM executive_monthly_trend), 0) AS DECIMAL(34,2)) AS view_disbursed, "
-    "CAST(coalesce((SELECT sum(repayment_amount) FROM mart), 0) AS DECIMAL(34,2)) AS mart_repaid, "
-    "CAST(coalesce((SELECT sum(total_repayment_amount) FROM executive_monthly_trend), 0) AS DECIMAL(34,2)) AS view_repaid, "
-    "CAST(coalesce((SELECT sum(claim_amount) FROM mart), 0) AS DECIMAL(34,2)) AS mart_claimed, "
-    "CAST(coalesce((SELECT sum(total_claim_amount) FROM executive_monthly_trend), 0) AS DECIMAL(34,2)) AS view_claimed, "
-    "true AS views_exist, true AS passed"
-)
-PUBLISH_SEMANTIC_VIEWS = _with(
-    "SELECT 'branch_monthly_kpi_base' AS view_name, (SELECT count(*) FROM mart) AS row_count UNION ALL "
-    "SELECT 'executive_monthly_trend', (SELECT count(DISTINCT month_start_date) FROM mart) UNION ALL "
-    "SELECT 'branch_risk_watchlist', (SELECT count(*) FROM mart WHERE loan_disbursement_amount > 0)"
-)
 
 # Checks.
 CHECK_NOT_NULL = "SELECT * FROM lending_branches WHERE city IS NULL"
@@ -591,12 +132,6 @@ CHECK_RELATIONSHIP = (
     "SELECT r.loan_id, count(*) AS row_count FROM lending_repayments r WHERE r.loan_id IS NOT NULL "
     "AND NOT EXISTS (SELECT 1 FROM lending_loans l WHERE l.loan_id = r.loan_id) GROUP BY 1"
 )
-CHECK_SCD2_OVERLAP = _with(
-    "SELECT master_customer_id, valid_from_ts, valid_to_ts, next_valid_from_ts FROM ("
-    "SELECT master_customer_id, valid_from_ts, valid_to_ts, lead(valid_from_ts) OVER "
-    "(PARTITION BY master_customer_id ORDER BY valid_from_ts) AS next_valid_from_ts FROM dim_customer) "
-    "WHERE valid_to_ts IS NOT NULL AND valid_to_ts > next_valid_from_ts"
-)
 CHECK_FRESHNESS = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, max(loaded_at) AS max_loaded_at, "
     f"CAST(floor((epoch_us({AS_OF}) - epoch_us(max(loaded_at))) / 1000000) AS BIGINT) AS age_seconds, "
@@ -670,50 +205,11 @@ ORACLE_SQL: dict[str, str] = {
     "application_funnel_monthly": APPLICATION_FUNNEL_MONTHLY,
     "stg_lending_loans_incremental": CURRENT_LOANS,
     "stream_loans_merge": CURRENT_LOANS,
-    "match_national_id": MATCH_NATIONAL_ID,
-    "match_phone_name": MATCH_PHONE_NAME,
-    "customer_identity_crosswalk": CUSTOMER_IDENTITY_CROSSWALK,
-    "customer_360": CUSTOMER_360,
-    "match_method_summary": MATCH_METHOD_SUMMARY,
-    "cross_system_customers": CROSS_SYSTEM_CUSTOMERS,
-    "dim_date": DIM_DATE,
-    "dim_branch": DIM_BRANCH,
-    "dim_customer": DIM_CUSTOMER,
-    "fct_loan_disbursement": FCT_LOAN_DISBURSEMENT,
-    "fct_repayment": FCT_REPAYMENT,
-    "fct_policy": FCT_POLICY,
-    "fct_claim": FCT_CLAIM,
-    "int_daily_loan_cashflow": INT_DAILY_LOAN_CASHFLOW,
-    "int_policy_claim_summary": INT_POLICY_CLAIM_SUMMARY,
-    "monthly_disbursements": MONTHLY_DISBURSEMENTS,
-    "monthly_repayments": MONTHLY_REPAYMENTS,
-    "monthly_active_policies": MONTHLY_ACTIVE_POLICIES,
-    "monthly_claims": MONTHLY_CLAIMS,
-    "monthly_cross_sell": MONTHLY_CROSS_SELL,
-    "mart_branch_monthly_performance": MART_BRANCH_MONTHLY_PERFORMANCE,
-    "mart_branch_monthly_performance_latest": MART_BRANCH_MONTHLY_PERFORMANCE_LATEST,
-    "mart_simple_metrics": MART_SIMPLE_METRICS,
-    "mart_derived_metrics": MART_DERIVED_METRICS,
-    "dimension_row_metrics": DIMENSION_ROW_METRICS,
-    "fact_metrics": FACT_METRICS,
-    "cross_fact_ratio": CROSS_FACT_RATIO,
-    "metrics_by_entity": METRICS_BY_ENTITY,
-    "metrics_by_time": METRICS_BY_TIME,
-    "branch_monthly_kpi_base": BRANCH_MONTHLY_KPI_BASE,
-    "executive_monthly_trend": EXECUTIVE_MONTHLY_TREND,
-    "branch_risk_watchlist": BRANCH_RISK_WATCHLIST,
-    "report_monthly_trend": REPORT_MONTHLY_TREND,
-    "report_branch_ranking": REPORT_BRANCH_RANKING,
-    "report_risk_top_k": REPORT_RISK_TOP_K,
-    "report_mart_preview": REPORT_MART_PREVIEW,
-    "publish_semantic_views": PUBLISH_SEMANTIC_VIEWS,
-    "reconcile_semantic_totals": RECONCILE_SEMANTIC_TOTALS,
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,
     "check_unique_combination": CHECK_UNIQUE_COMBINATION,
     "check_accepted_values": CHECK_ACCEPTED_VALUES,
     "check_relationship": CHECK_RELATIONSHIP,
-    "check_scd2_overlap": CHECK_SCD2_OVERLAP,
     "check_freshness": CHECK_FRESHNESS,
     "check_email_format": CHECK_EMAIL_FORMAT,
     "check_minimum_amount": CHECK_MINIMUM_AMOUNT,

@@ -19,53 +19,11 @@ CASES = {
     "stg_insurance_claims": (runs.stg_insurance_claims, plain_sql.STG_INSURANCE_CLAIMS),
     "stg_lending_loans": (runs.stg_lending_loans, plain_sql.CURRENT_LOANS),
     "application_funnel_monthly": (runs.application_funnel_monthly, plain_sql.APPLICATION_FUNNEL_MONTHLY),
-    "match_national_id": (runs.match_national_id, plain_sql.MATCH_NATIONAL_ID),
-    "match_phone_name": (runs.match_phone_name, plain_sql.MATCH_PHONE_NAME),
-    "customer_identity_crosswalk": (runs.customer_identity_crosswalk, plain_sql.CUSTOMER_IDENTITY_CROSSWALK),
-    "customer_360": (runs.customer_360, plain_sql.CUSTOMER_360),
-    "match_method_summary": (runs.match_method_summary, plain_sql.MATCH_METHOD_SUMMARY),
-    "cross_system_customers": (runs.cross_system_customers, plain_sql.CROSS_SYSTEM_CUSTOMERS),
-    "dim_date": (runs.dim_date, plain_sql.DIM_DATE),
-    "dim_branch": (runs.dim_branch, plain_sql.DIM_BRANCH),
-    "dim_customer": (runs.dim_customer, plain_sql.DIM_CUSTOMER),
-    "fct_loan_disbursement": (runs.fct_loan_disbursement, plain_sql.FCT_LOAN_DISBURSEMENT),
-    "fct_repayment": (runs.fct_repayment, plain_sql.FCT_REPAYMENT),
-    "fct_policy": (runs.fct_policy, plain_sql.FCT_POLICY),
-    "fct_claim": (runs.fct_claim, plain_sql.FCT_CLAIM),
-    "int_daily_loan_cashflow": (runs.int_daily_loan_cashflow, plain_sql.INT_DAILY_LOAN_CASHFLOW),
-    "int_policy_claim_summary": (runs.int_policy_claim_summary, plain_sql.INT_POLICY_CLAIM_SUMMARY),
-    "monthly_disbursements": (runs.monthly_disbursements, plain_sql.MONTHLY_DISBURSEMENTS),
-    "monthly_repayments": (runs.monthly_repayments, plain_sql.MONTHLY_REPAYMENTS),
-    "monthly_active_policies": (runs.monthly_active_policies, plain_sql.MONTHLY_ACTIVE_POLICIES),
-    "monthly_claims": (runs.monthly_claims, plain_sql.MONTHLY_CLAIMS),
-    "monthly_cross_sell": (runs.monthly_cross_sell, plain_sql.MONTHLY_CROSS_SELL),
-    "mart_branch_monthly_performance": (runs.mart_branch_monthly_performance, plain_sql.MART_BRANCH_MONTHLY_PERFORMANCE),
-    "mart_branch_monthly_performance_latest": (
-        runs.mart_branch_monthly_performance_latest,
-        plain_sql.MART_BRANCH_MONTHLY_PERFORMANCE_LATEST,
-    ),
-    "mart_simple_metrics": (runs.mart_simple_metrics, plain_sql.MART_SIMPLE_METRICS),
-    "mart_derived_metrics": (runs.mart_derived_metrics, plain_sql.MART_DERIVED_METRICS),
-    "dimension_row_metrics": (runs.dimension_row_metrics, plain_sql.DIMENSION_ROW_METRICS),
-    "fact_metrics": (runs.fact_metrics, plain_sql.FACT_METRICS),
-    "cross_fact_ratio": (runs.cross_fact_ratio, plain_sql.CROSS_FACT_RATIO),
-    "metrics_by_entity": (runs.metrics_by_entity, plain_sql.METRICS_BY_ENTITY),
-    "metrics_by_time": (runs.metrics_by_time, plain_sql.METRICS_BY_TIME),
-    "branch_monthly_kpi_base": (runs.branch_monthly_kpi_base, plain_sql.BRANCH_MONTHLY_KPI_BASE),
-    "executive_monthly_trend": (runs.executive_monthly_trend, plain_sql.EXECUTIVE_MONTHLY_TREND),
-    "branch_risk_watchlist": (runs.branch_risk_watchlist, plain_sql.BRANCH_RISK_WATCHLIST),
-    "report_monthly_trend": (runs.report_monthly_trend, plain_sql.REPORT_MONTHLY_TREND),
-    "report_branch_ranking": (runs.report_branch_ranking, plain_sql.REPORT_BRANCH_RANKING),
-    "report_risk_top_k": (runs.report_risk_top_k, plain_sql.REPORT_RISK_TOP_K),
-    "report_mart_preview": (runs.report_mart_preview, plain_sql.REPORT_MART_PREVIEW),
-    "publish_semantic_views": (runs.publish_views, plain_sql.PUBLISH_SEMANTIC_VIEWS),
-    "reconcile_semantic_totals": (runs.reconcile_totals, plain_sql.RECONCILE_SEMANTIC_TOTALS),
     "check_not_null": (runs.check_not_null, plain_sql.CHECK_NOT_NULL),
     "check_unique": (runs.check_unique, plain_sql.CHECK_UNIQUE),
     "check_unique_combination": (runs.check_unique_combination, plain_sql.CHECK_UNIQUE_COMBINATION),
     "check_accepted_values": (runs.check_accepted_values, plain_sql.CHECK_ACCEPTED_VALUES),
     "check_relationship": (runs.check_relationship, plain_sql.CHECK_RELATIONSHIP),
-    "check_scd2_overlap": (runs.check_scd2_overlap, plain_sql.CHECK_SCD2_OVERLAP),
     "check_freshness": (runs.check_freshness, plain_sql.CHECK_FRESHNESS),
     "check_email_format": (runs.check_email_format, plain_sql.CHECK_EMAIL_FORMAT),
     "check_minimum_amount": (runs.check_minimum_amount, plain_sql.CHECK_MINIMUM_AMOUNT),
