@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 
 _DATE_ONLY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+_WITH_TIME = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:")
 
 
 def parse_as_of(value: str | dt.datetime | None, now: dt.datetime | None = None) -> dt.datetime:
@@ -30,6 +31,8 @@ def parse_as_of(value: str | dt.datetime | None, now: dt.datetime | None = None)
         day = dt.date.fromisoformat(text)
         return dt.datetime(day.year, day.month, day.day, 23, 59, 59, tzinfo=dt.timezone.utc)
     try:
+        if not _WITH_TIME.match(text):
+            raise ValueError(text)
         parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
     except ValueError as err:
         raise ValueError(f"as_of {value!r} is neither YYYY-MM-DD nor an ISO-8601 date-time") from err

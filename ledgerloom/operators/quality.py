@@ -20,7 +20,7 @@ from ledgerloom.operators.drill import side_by_side
 
 # Email shape local@domain.tld; Java's \s without the Unicode flag is ASCII
 # whitespace, so any surrounding space makes the value invalid.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:

@@ -236,7 +236,7 @@ def reconcile_totals(spark, landing_dir):
     mart = _wh(spark, landing_dir).mart_branch_monthly_performance
     root = scratch_root(spark, "mart")
     publish_semantic_views(spark, mart, root).collect()
-    return reconcile_semantic_totals(spark, spark.read.parquet(root), raise_on_failure=False)
+    return reconcile_semantic_totals(spark, spark.read.parquet(root))
 
 
 # checks -----------------------------------------------------------------------
