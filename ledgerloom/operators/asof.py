@@ -9,10 +9,10 @@ exact even when one source id appears under several dimension keys.
 Plan: one window (``lead``) over the dimension per lookup key, then an
 equi-join on the key with a range condition ``start <= t < next_start``.
 Every fact row matches at most one range, so the join emits one row per
-fact and needs no nested-loop join or top-1 aggregate.  Small dimensions
-are broadcast; for large ones a hot lookup key (one corporate customer with
-a large share of the facts) is split off and joined against a broadcast of
-its few versions, so its facts spread over all tasks.
+fact and needs no nested-loop join or top-1 aggregate.  Each side is read
+once.  Adaptive execution broadcasts ranges that prove small, and splits the
+partition of a hot lookup key (one corporate customer with a large share of
+the facts) over several tasks.
 """
 
 from __future__ import annotations
@@ -22,13 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.sizing import (
-    DEFAULT_BROADCAST_ROWS,
-    DEFAULT_HOT_KEY_ROWS,
-    DEFAULT_MAX_HOT_KEYS,
-    skew_aware_join,
-)
-
 
 def with_next_start(
     dim: DataFrame, key: str, start: str, tiebreak: Sequence[str] = (), next_name: str = "_next_start"
@@ -53,16 +46,11 @@ def asof_join(
     how: str = "inner",
     tiebreak: Sequence[str] = (),
     prefix: str = "_d_",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Attach ``take`` columns of the version valid at ``event_time``.
 
     ``how`` is ``inner`` (facts without a version are dropped) or ``left``
-    (kept with NULLs).  ``dim_key`` rows with a NULL key never match.  The
-    version ranges are broadcast when proven small; otherwise hot lookup
-    keys are split off (:func:`ledgerloom.operators.sizing.skew_aware_join`).
+    (kept with NULLs).  ``dim_key`` rows with a NULL key never match.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -77,18 +65,7 @@ def asof_join(
         F.col("_next_start").alias(f"{prefix}next"),
         *[F.col(c).alias(f"{prefix}{c}") for c in take],
     )
-    ev = event_time
-    joined = skew_aware_join(
-        facts.withColumn("_ev", ev),
-        ranges,
-        fact_key,
-        f"{prefix}key",
-        _range_cond(fact_key, prefix),
-        how,
-        max_broadcast_rows,
-        hot_key_rows,
-        max_hot_keys,
-    )
+    joined = facts.withColumn("_ev", event_time).join(ranges, _range_cond(fact_key, prefix), how)
     return joined.select(*facts.columns, *[F.col(f"{prefix}{c}").alias(c) for c in take])
 
 

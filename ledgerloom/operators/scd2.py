@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.keys import surrogate_key, timestamp_text
 
 
-def tracked_hash(columns: Sequence[str]):
-    """MD5 of the tracked values as text, NULL as empty, joined by ``|``.
+def tracked_values(columns: Sequence[str]):
+    """The tracked values as an array of texts, NULL as empty.
 
-    Two snapshots are "the same version" when this hash is equal, so a NULL
+    Two snapshots are "the same version" when these are equal, so a NULL
     that becomes an empty string does not start a version.
     """
-    return surrogate_key(*[F.col(c) for c in columns])
+    return F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
 
 
 def scd2_from_snapshots(
@@ -29,7 +29,7 @@ def scd2_from_snapshots(
     """Collapse snapshots of each ``key`` into validity intervals.
 
     A snapshot starts a version when it is the key's first or its tracked
-    hash differs from the key's previous snapshot (A, B, A is three
+    values differ from the key's previous snapshot (A, B, A is three
     versions).  Adds ``valid_from_ts`` (the starting snapshot's ``ts``),
     ``valid_to_ts`` (the next version's start, NULL for the last),
     ``is_current``, ``version_number`` (bigint from 1) and the surrogate
@@ -42,10 +42,10 @@ def scd2_from_snapshots(
     """
     w = Window.partitionBy(key).orderBy(ts)
     cols = [c for c in snapshots.columns if c != ts]
-    hashed = snapshots.select("*", tracked_hash(tracked).alias("_hash"))
+    valued = snapshots.select("*", tracked_values(tracked).alias("_values"))
     starts = (
-        hashed.select("*", F.lag("_hash").over(w).alias("_prev_hash"))
-        .where(F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("_hash")))
+        valued.select("*", F.lag("_values").over(w).alias("_previous"))
+        .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("_values")))
         .select(*cols, ts)
     )
     versions = starts.select(

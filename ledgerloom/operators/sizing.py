@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import configured_checkpoint_dir
@@ -36,71 +36,32 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
-# A key with at least this many rows on the large side of a join is hot.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are split out (their list is broadcast).
-DEFAULT_MAX_HOT_KEYS = 10_000
-
-
-def skew_aware_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: str,
-    small_key: str,
-    cond: Column,
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """Join a large table to a lookup table when one key may hold a large
-    share of the large side.
-
-    * Lookup proven small: broadcast it; no shuffle of the large side.
-    * Otherwise count large-side rows per key (partial counts per task, so
-      the count itself never concentrates a hot key), and split the keys
-      with at least ``hot_key_rows`` rows off: their rows join a broadcast of
-      the lookup rows of just those keys, spread over all tasks; every other
-      key goes through an ordinary shuffle join.  When the hot keys or their
-      lookup rows are not provably few, the plain join is used and adaptive
-      execution splits skewed partitions.
-
-    ``cond`` must refer to columns by name, as both branches reuse it.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
-    if is_bounded(small, max_broadcast_rows):
-        return big.join(F.broadcast(small), cond, how)
-    hot = (
-        big.where(F.col(big_key).isNotNull())
-        .groupBy(big_key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= hot_key_rows)
-        .select(big_key)
-    )
-    if not is_bounded(hot, max_hot_keys):
-        return big.join(small, cond, how)
-    hot_list = F.broadcast(hot)
-    small_hot = small.join(hot_list.withColumnRenamed(big_key, small_key), small_key, "left_semi")
-    if not is_bounded(small_hot, max_broadcast_rows):
-        return big.join(small, cond, how)
-    big_hot = big.join(hot_list, big_key, "left_semi")
-    big_cold = big.join(hot_list, big_key, "left_anti")
-    return big_hot.join(F.broadcast(small_hot), cond, how).unionByName(
-        big_cold.join(small, cond, how)
-    )
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a small input that several steps of one run read.
+#: Tables cached by :func:`keep`, with the landing folder that they come from.
+_kept: list[tuple[str, DataFrame]] = []
+
+
+def keep(df: DataFrame, folder: str) -> DataFrame:
+    """Cache a small input that several steps of a run over ``folder`` read.
 
     Lazy: the first job that needs it fills the cache, so no extra job is
     spent.  Identical plans share one cache entry; a lost block is
     recomputed from its (short) lineage.
     """
+    _kept.append((folder, df))
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def release_kept(spark: SparkSession, but: str | None = None) -> None:
+    """Free what :func:`keep` cached for other folders than ``but``.
+
+    Results that still refer to a freed table compute it again when used.
+    """
+    for entry in [e for e in _kept if e[0] != but]:
+        _kept.remove(entry)
+        if entry[1].sparkSession is spark:
+            entry[1].unpersist()
+
+
 def reuse(df: DataFrame, label: str = "table") -> DataFrame:
     """Materialise a result that several later stages read.
 

@@ -572,7 +572,7 @@ def enforce_contract(
             if not spec.nullable:
                 aggs.append((col, "not_nullable", F.count_if(F.col(col).isNull())))
             if spec.enum:
-                aggs.append((col, "enum", F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(list(spec.enum)))))
+                aggs.append((col, "enum", F.count_if(F.col(col).isNotNull() & ~F.col(col).cast("string").isin(list(spec.enum)))))
             if spec.unique:
                 uniq_specs.setdefault(table, []).append((len(uniq_meta), (col,), True))
                 uniq_meta.append((len(uniq_meta), table, col))

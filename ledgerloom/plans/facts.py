@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_of_literal, date_key, utc_date
 from ledgerloom.operators.asof import asof_join
-from ledgerloom.operators.sizing import broadcast_if_bounded, skew_aware_join
+from ledgerloom.operators.sizing import broadcast_if_bounded
 from ledgerloom.plans.dimensions import Calendar
 
 MONEY_TOTAL = "decimal(24,2)"
@@ -74,18 +74,11 @@ def fct_loan_disbursement(
 
 
 def repayments_with_loan(stg_repayments: DataFrame, stg_loans: DataFrame) -> DataFrame:
-    """Repayments of known loans with the loan's branch and customer.
-
-    One loan can carry a large share of all repayments, so the join splits
-    hot loans off when the loans table is too large to broadcast.
-    """
+    """Repayments of known loans with the loan's branch and customer."""
     loans = stg_loans.select(
         F.col("loan_id").alias("_loan"), "branch_id", "lending_customer_id"
     )
-    joined = skew_aware_join(
-        stg_repayments, loans, "loan_id", "_loan", F.col("loan_id") == F.col("_loan"), "inner"
-    )
-    return joined.drop("_loan")
+    return stg_repayments.join(loans, F.col("loan_id") == F.col("_loan")).drop("_loan")
 
 
 def fct_repayment(
@@ -157,13 +150,9 @@ def fct_policy(
 
 
 def claims_with_policy(stg_claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
-    """Claims on known policies with the policy's holder (a few policies
-    carry many claims, so hot policies are split off when needed)."""
+    """Claims on known policies with the policy's holder."""
     pols = stg_policies.select(F.col("policy_id").alias("_policy"), "policy_holder_id")
-    joined = skew_aware_join(
-        stg_claims, pols, "policy_id", "_policy", F.col("policy_id") == F.col("_policy"), "inner"
-    )
-    return joined.drop("_policy")
+    return stg_claims.join(pols, F.col("policy_id") == F.col("_policy")).drop("_policy")
 
 
 def fct_claim(

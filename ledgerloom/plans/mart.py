@@ -14,9 +14,8 @@ primary branch and are left out.  Two attributions are offered:
 Every sub-aggregate reduces its input before any join on a skewed key:
 repayments per (loan, month), claims per (holder, month), customer 360 rows
 per (holder, branch) with a multiplicity, so no task ever receives all rows
-of a hot loan, customer or branch.  Policy months cannot be reduced before
-the holder join (policies are counted distinctly), so hot holders are split
-off there instead (:func:`ledgerloom.operators.sizing.skew_aware_join`).
+of a hot loan, customer or branch.  Policies are counted distinctly and can't
+be reduced before the holder join; they are expanded to months only after it.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.operators.drill import drill_across
 from ledgerloom.operators.intervals import expand_to_months
 from ledgerloom.operators.rows import newest_rows_per_key
-from ledgerloom.operators.sizing import broadcast_if_bounded, skew_aware_join
+from ledgerloom.operators.sizing import broadcast_if_bounded
 from ledgerloom.plans.dimensions import Calendar
 
 ALL_SNAPSHOTS = "all_snapshots"
@@ -88,17 +87,6 @@ def holder_branch_weights(customer_360: DataFrame, attribution: str = ALL_SNAPSH
     )
 
 
-def active_policy_months(stg_policies: DataFrame, calendar: Calendar) -> DataFrame:
-    """``(policy_id, policy_holder_id, month_start_date)`` for each month in
-    which an ``active`` policy covers a calendar day."""
-    active = stg_policies.where(F.col("policy_status") == "active").select(
-        "policy_id", "policy_holder_id", "coverage_start_date", "coverage_end_date"
-    )
-    return expand_to_months(
-        active, "coverage_start_date", "coverage_end_date", calendar.start, calendar.end
-    ).select("policy_id", "policy_holder_id", "month_start_date")
-
-
 def monthly_disbursements(fct_loans: DataFrame) -> DataFrame:
     """Disbursed amount and loan count per branch and disbursement month."""
     return (
@@ -130,6 +118,13 @@ def monthly_repayments(stg_repayments: DataFrame, stg_loans: DataFrame) -> DataF
     )
 
 
+def active_policy_months(policies: DataFrame, calendar: Calendar) -> DataFrame:
+    """The rows of ``active`` policies, once for each month in which they
+    cover a calendar day (``month_start_date``)."""
+    active = policies.where(F.col("policy_status") == "active")
+    return expand_to_months(active, "coverage_start_date", "coverage_end_date", calendar.start, calendar.end)
+
+
 def monthly_active_policies(
     stg_policies: DataFrame,
     customer_360: DataFrame,
@@ -138,15 +133,8 @@ def monthly_active_policies(
 ) -> DataFrame:
     """Distinct active policies covering any day of the month, per branch
     found on the holder's customer 360 rows."""
-    branches = holder_branch_weights(customer_360, attribution).select(
-        F.col("policy_holder_id").alias("_holder"), "branch_id"
-    )
-    months = active_policy_months(stg_policies, calendar)
-    # one holder may hold a large share of all policies: split hot holders off
-    credited = skew_aware_join(
-        months, branches, "policy_holder_id", "_holder",
-        F.col("policy_holder_id") == F.col("_holder"), "inner",
-    )
+    branches = holder_branch_weights(customer_360, attribution).select("policy_holder_id", "branch_id")
+    credited = active_policy_months(stg_policies.join(branches, "policy_holder_id"), calendar)
     return credited.groupBy(*KEYS).agg(F.count_distinct("policy_id").alias("active_policy_count"))
 
 

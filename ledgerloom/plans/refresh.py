@@ -7,10 +7,12 @@ Steps, in order, stopping at the first that fails:
 2. ``check_history``  -- the snapshot history must be deep enough for
                           type-2 dimensions;
 3. ``build_models``   -- build and store dimensions, facts and the mart;
-4. ``publish_views``  -- publish the serving views and reconcile their totals;
-5. ``run_checks``     -- source tests, mart tests and table-level checks.
+4. ``run_checks``     -- source tests, mart tests and table-level checks;
+5. ``publish_views``  -- publish the serving views and reconcile their totals.
 
-The result is one report row per step: ``step, status, detail``.
+Every check blocks publishing: readers keep the views of the last good run
+until the data is mended.  A step that raises an error counts as failed.  The
+result is one report row per step: ``step, status, detail``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_as_of
 from ledgerloom.operators.quality import check_snapshot_history
+from ledgerloom.operators.sizing import release_kept
 from ledgerloom.plans import checks
 from ledgerloom.plans.publish import publish_semantic_views, reconcile_semantic_totals
 from ledgerloom.plans.warehouse import Warehouse
@@ -31,10 +34,8 @@ from ledgerloom.sources.reader import landing_path, read_landing
 from ledgerloom.sources.schemas import LANDING_TABLES, SNAPSHOT_TABLES, TRANSACTIONAL_TABLES
 from ledgerloom.sources.store import run_concurrently, store_tables
 
-STORED_MODELS = (
-    "dim_date",
-    "dim_branch",
-    "dim_customer",
+DIMENSIONS = ("dim_date", "dim_branch", "dim_customer")
+FACTS_AND_MART = (
     "fct_loan_disbursement",
     "fct_repayment",
     "fct_policy",
@@ -58,68 +59,58 @@ def refresh_warehouse(
     instant = parse_as_of(as_of)
     root = warehouse_root.rstrip("/")
     landing_root = f"{root}/landing"
-    report: list[tuple[str, str, str]] = []
-
-    def finish() -> DataFrame:
-        ran = {s for s, _, _ in report}
-        for step in ("land", "check_history", "build_models", "publish_views", "run_checks"):
-            if step not in ran:
-                report.append((step, "skipped", "an earlier step failed"))
-        return spark.createDataFrame(report, "step string, status string, detail string")
-
-    loads = [
-        (lambda t=t: land_snapshot(sources[t], landing_path(landing_root, t), instant))
-        for t in SNAPSHOT_TABLES
-    ] + [
-        (lambda t=t: land_full_refresh(sources[t], landing_path(landing_root, t), instant))
-        for t in TRANSACTIONAL_TABLES
-    ]
-    run_concurrently(loads)
-    report.append(("land", "passed", f"{len(LANDING_TABLES)} tables landed at {instant.isoformat()}"))
-
-    history = check_snapshot_history(
-        read_landing(spark, landing_root, "lending_customers"), "lending_customers", "customer_id"
-    ).unionByName(
-        check_snapshot_history(
-            read_landing(spark, landing_root, "lending_branches"), "lending_branches", "branch_id"
+    stored: dict[str, DataFrame] = {}
+
+    def land() -> tuple[bool, str]:
+        loads = [
+            (lambda t=t: land_snapshot(sources[t], landing_path(landing_root, t), instant))
+            for t in SNAPSHOT_TABLES
+        ] + [
+            (lambda t=t: land_full_refresh(sources[t], landing_path(landing_root, t), instant))
+            for t in TRANSACTIONAL_TABLES
+        ]
+        run_concurrently(loads)
+        return True, f"{len(LANDING_TABLES)} tables landed at {instant.isoformat()}"
+
+    def check_history() -> tuple[bool, str]:
+        keys = {"lending_customers": "customer_id", "lending_branches": "branch_id"}
+        found = [check_snapshot_history(read_landing(spark, landing_root, t), t, key).first() for t, key in keys.items()]
+        return all(r["passed"] for r in found), "; ".join(f"{r['table_name']}: {r['batch_count']} batches" for r in found)
+
+    def build_models() -> tuple[bool, str]:
+        wh = Warehouse(spark, landing_root, as_of=instant)
+        # dimensions first (facts and the mart read them), then the rest together
+        for group in (DIMENSIONS, FACTS_AND_MART):
+            stored.update(store_tables(spark, {n: getattr(wh, n) for n in group}, f"{root}/marts"))
+        release_kept(spark)
+        return True, f"{len(stored)} models stored"
+
+    def run_checks() -> tuple[bool, str]:
+        landing = {t: read_landing(spark, landing_root, t) for t in LANDING_TABLES}
+        tests = checks.run_tests(checks.SOURCE_TESTS, landing).unionByName(checks.run_tests(checks.MART_TESTS, stored))
+        totals = [F.count(F.lit(1)).alias("n"), F.count_if(~F.col("passed")).alias("failed")]
+        declared, tables = tests.agg(*totals).first(), checks.run_table_checks(landing, instant).agg(*totals).first()
+        detail = (
+            f"{declared['n']} tests, {declared['failed']} failing; "
+            f"{tables['n']} table checks, {tables['failed']} failing"
         )
-    ).collect()
-    if not all(r["passed"] for r in history):
-        report.append(("check_history", "failed", "; ".join(f"{r['table_name']}: {r['batch_count']} batches" for r in history)))
-        return finish()
-    report.append(("check_history", "passed", f"{min(r['batch_count'] for r in history)}+ batches"))
-
-    wh = Warehouse(spark, landing_root, as_of=instant)
-    marts_root = f"{root}/marts"
-    # dimensions first (facts and the mart read them), then the rest together
-    dims_first = [n for n in STORED_MODELS if n.startswith("dim_")]
-    stored = store_tables(spark, {n: getattr(wh, n) for n in dims_first}, marts_root)
-    rest = [n for n in STORED_MODELS if n not in dims_first]
-    stored.update(store_tables(spark, {n: getattr(wh, n) for n in rest}, marts_root))
-    report.append(("build_models", "passed", f"{len(STORED_MODELS)} models stored"))
-
-    mart_path = f"{marts_root}/mart_branch_monthly_performance_served"
-    publish_semantic_views(spark, stored["mart_branch_monthly_performance"], mart_path).collect()
-    recon = reconcile_semantic_totals(spark, spark.read.parquet(mart_path), raise_on_failure=False).first()
-    if not recon["passed"]:
-        report.append(("publish_views", "failed", "semantic totals do not reconcile"))
-        return finish()
-    report.append(("publish_views", "passed", "views published and reconciled"))
-
-    landing = {t: read_landing(spark, landing_root, t) for t in LANDING_TABLES}
-    suite = (
-        checks.run_tests(checks.SOURCE_TESTS, landing)
-        .unionByName(checks.run_tests(checks.MART_TESTS, stored))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("passed")).alias("failed"))
-        .first()
-    )
-    table_checks = checks.run_table_checks(landing, instant).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("passed")).alias("failed")
-    ).first()
-    failed = suite["failed"] + table_checks["failed"]
-    detail = (
-        f"{suite['n']} tests, {suite['failed']} failing; "
-        f"{table_checks['n']} table checks, {table_checks['failed']} failing"
-    )
-    report.append(("run_checks", "failed" if failed else "passed", detail))
-    return finish()
+        return not declared["failed"] + tables["failed"], detail
+
+    def publish_views() -> tuple[bool, str]:
+        mart_path = f"{root}/marts/mart_branch_monthly_performance_served"
+        publish_semantic_views(spark, stored["mart_branch_monthly_performance"], mart_path).collect()
+        reconcile_semantic_totals(spark, spark.read.parquet(mart_path))
+        return True, "views published and reconciled"
+
+    report: list[tuple[str, str, str]] = []
+    going = True
+    for step in (land, check_history, build_models, run_checks, publish_views):
+        if not going:
+            report.append((step.__name__, "skipped", "an earlier step failed"))
+            continue
+        try:
+            going, detail = step()
+        except Exception as error:
+            going, detail = False, f"{type(error).__name__}: {error}".splitlines()[0]
+        report.append((step.__name__, "passed" if going else "failed", detail))
+    return spark.createDataFrame(report, "step string, status string, detail string")

@@ -9,6 +9,7 @@ customer dimension and four mart measures; it and the customer dimension
 are cached too, or, with ``store_shared=True``, stored once per run with
 :func:`ledgerloom.operators.sizing.reuse` (a table in the session's shared
 checkpoint folder), which also cuts the lineage of everything downstream.
+A session caches the models of one landing folder at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.dates import DEFAULT_AS_OF, parse_as_of
-from ledgerloom.operators.sizing import keep, reuse
+from ledgerloom.operators.sizing import keep, release_kept, reuse
 from ledgerloom.plans import dimensions as dims
 from ledgerloom.plans import facts
 from ledgerloom.plans import identity
@@ -54,6 +55,7 @@ class Warehouse:
         store_shared: bool = False,
     ) -> None:
         require_utc(spark)
+        release_kept(spark, but=landing_root)
         self.spark = spark
         self.landing_root = landing_root
         self.as_of = parse_as_of(as_of)
@@ -62,9 +64,12 @@ class Warehouse:
         self._stg_loans = stg_loans
         self.store_shared = store_shared
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return keep(df, self.landing_root)
+
     def _share(self, df: DataFrame, label: str) -> DataFrame:
         """A result several models read: stored (lineage cut) or cached."""
-        return reuse(df, label) if self.store_shared else keep(df)
+        return reuse(df, label) if self.store_shared else self._keep(df)
 
     def landing(self, table: str) -> DataFrame:
         return read_landing(self.spark, self.landing_root, table)
@@ -77,12 +82,12 @@ class Warehouse:
     @cached_property
     def stg_lending_customers(self) -> DataFrame:
         """Cached: identity rules and enrichment read it several times."""
-        return keep(staging.stg_lending_customers(self.landing("lending_customers"), self.as_of))
+        return self._keep(staging.stg_lending_customers(self.landing("lending_customers"), self.as_of))
 
     @cached_property
     def stg_insurance_policy_holders(self) -> DataFrame:
         """Cached: identity rules and enrichment read it several times."""
-        return keep(
+        return self._keep(
             staging.stg_insurance_policy_holders(self.landing("insurance_policy_holders"), self.as_of)
         )
 
@@ -95,7 +100,7 @@ class Warehouse:
         """Current loans; a stored incremental table when one was given."""
         if self._stg_loans is not None:
             return self._stg_loans
-        return keep(staging.stg_lending_loans(self.landing("lending_loans"), self.as_of))
+        return self._keep(staging.stg_lending_loans(self.landing("lending_loans"), self.as_of))
 
     @cached_property
     def stg_lending_repayments(self) -> DataFrame:
@@ -103,7 +108,7 @@ class Warehouse:
 
     @cached_property
     def stg_insurance_policies(self) -> DataFrame:
-        return keep(staging.stg_insurance_policies(self.landing("insurance_policies"), self.as_of))
+        return self._keep(staging.stg_insurance_policies(self.landing("insurance_policies"), self.as_of))
 
     @cached_property
     def stg_insurance_claims(self) -> DataFrame:
@@ -112,13 +117,13 @@ class Warehouse:
     # identity ----------------------------------------------------------------
     @cached_property
     def match_national_id(self) -> DataFrame:
-        return keep(
+        return self._keep(
             identity.match_national_id(self.stg_lending_customers, self.stg_insurance_policy_holders)
         )
 
     @cached_property
     def match_phone_name(self) -> DataFrame:
-        return keep(
+        return self._keep(
             identity.match_phone_name(
                 self.stg_lending_customers, self.stg_insurance_policy_holders, self.match_national_id
             )
@@ -147,7 +152,7 @@ class Warehouse:
 
     @cached_property
     def dim_branch(self) -> DataFrame:
-        return keep(dims.dim_branch(self.stg_lending_branches, self.as_of))
+        return self._keep(dims.dim_branch(self.stg_lending_branches, self.as_of))
 
     @cached_property
     def dim_customer(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """Named jobs: each reads a landing folder and returns one result.
 
 Every function takes ``(spark, landing_dir)``: ``landing_dir`` holds the
-eight landing tables as ``<table>.parquet``.  Results are lazy DataFrames
-over the whole tables; the caller decides whether to collect, write or
-explain them.  The warehouse clock defaults to 2024-12-31 23:59:59 UTC.
+eight landing tables as ``<table>.parquet``.  Results are DataFrames over
+the whole tables; the caller decides whether to collect, write or explain
+them.  The mart and the suites that test it store tables first.  The warehouse clock defaults to 2024-12-31 23:59:59 UTC.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from ledgerloom.plans import applications, checks, identity, semantic
 from ledgerloom.plans.mart import LATEST
 from ledgerloom.plans.publish import publish_semantic_views, reconcile_semantic_totals
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.sources.landing import BATCH_COLUMN
+from ledgerloom.sources.reader import read_table
 from ledgerloom.sources.schemas import LANDING_TABLES
 from ledgerloom.session import use_utc
-from ledgerloom.sources.store import scratch_root, store_tables
+from ledgerloom.sources.store import scratch_root, store_tables, table_names
 
 DEFAULT_REPORT_MONTH = dt.date(2024, 6, 1)
 
@@ -155,7 +157,10 @@ def monthly_cross_sell(spark, landing_dir):
 
 
 def mart_branch_monthly_performance(spark, landing_dir):
-    return _wh(spark, landing_dir).mart_branch_monthly_performance
+    """Store the mart as a table and return the stored rows."""
+    name = "mart_branch_monthly_performance"
+    mart = _wh(spark, landing_dir).mart_branch_monthly_performance
+    return store_tables(spark, {name: mart}, scratch_root(spark, "marts"))[name]
 
 
 def mart_branch_monthly_performance_latest(spark, landing_dir):
@@ -358,4 +363,7 @@ def run_table_level_checks(spark, landing_dir, now: dt.datetime = DEFAULT_AS_OF)
 
 
 def enforce_contract(spark, landing_dir):
-    return checks.enforce_contract(spark, _landing_tables(spark, landing_dir))
+    """Check the files as they are: all tables of the folder, uncast."""
+    use_utc(spark)
+    names = table_names(spark, landing_dir)
+    return checks.enforce_contract(spark, {t: read_table(spark, landing_dir, t).drop(BATCH_COLUMN) for t in names})

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.schemas import LANDING_TABLES
+from ledgerloom.sources.store import current_path
 
 
 def landing_path(root: str, table: str) -> str:
@@ -19,13 +20,13 @@ def landing_path(root: str, table: str) -> str:
 def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one landing table, with the declared column order and types."""
     spec = LANDING_TABLES[table]
-    df = spark.read.parquet(landing_path(root, table))
+    df = read_table(spark, root, table)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read any table stored under ``root`` as it is."""
-    return spark.read.parquet(landing_path(root, table))
+    return spark.read.parquet(current_path(spark, landing_path(root, table)))
 
 
 def extract_table(

@@ -80,6 +80,20 @@ class VersionedTable:
         return version
 
 
+def current_path(spark: SparkSession, root: str) -> str:
+    """Where the rows of a table lie now: its newest committed version, or
+    ``root`` itself for a table without versions."""
+    latest = VersionedTable(spark, root).latest_version()
+    return root if latest is None else VersionedTable(spark, root).version_path(latest)
+
+
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables stored as ``<name>.parquet`` in ``folder``."""
+    fs, hpath, _ = _fs_and_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))
+
+
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for tables a job stores, on the cluster's shared storage.
 

@@ -8,12 +8,15 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.sizing import keep, release_kept
 from ledgerloom.plans import staging
 from ledgerloom.plans.publish import publish_semantic_views, validate_definitions, view_definitions
 from ledgerloom.sources import schemas
 from ledgerloom.sources.incremental import incremental_merge
 from ledgerloom.sources.landing import append_rows, land_full_refresh, land_snapshot, upsert, upsert_table
+from ledgerloom.sources.reader import read_table
 from ledgerloom.sources.store import VersionedTable
 from ledgerloom.streaming.merge import stream_merge
 
@@ -200,3 +203,23 @@ def test_materialize_view_and_table(spark, tmp_dir):
     assert stored.count() == 2 and spark.catalog.tableExists("marts.people")
     with pytest.raises(ValueError):
         materialize(df, "nowhere", "people")
+
+
+def test_failed_full_refresh_leaves_the_old_rows(spark, tmp_dir):
+    target = f"{tmp_dir}/lending_customers.parquet"
+    source = customers(spark, [(1, "a"), (2, "b")], 1).drop("loaded_at")
+    land_full_refresh(source, target, "2024-01-01")
+    broken = source.withColumn("full_name", F.when(F.col("customer_id") == 2, F.raise_error(F.lit("lost"))).otherwise("x"))
+    with pytest.raises(Exception, match="lost"):
+        land_full_refresh(broken, target, "2024-01-02")
+    assert read_table(spark, tmp_dir, "lending_customers").count() == 2
+
+
+def test_models_of_another_folder_leave_the_cache(spark, tmp_dir):
+    release_kept(spark)
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for folder in ("a", "b", "c"):
+        release_kept(spark, but=folder)
+        keep(spark.range(10).withColumn("folder", F.lit(folder)), folder).count()
+        assert spark.sparkContext._jsc.getPersistentRDDs().size() == held + 1
+    release_kept(spark)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import normalize_name, parse_as_of, surrogate_key, timestamp_text
 from ledgerloom.operators import asof_join, drill_across, expand_to_months, lowest_id_pairs, scd2_from_snapshots
 from ledgerloom.operators.rows import latest_per_key
+from ledgerloom.plans.warehouse import Warehouse
 
 UTC = dt.timezone.utc
 
@@ -187,8 +188,17 @@ def test_parse_as_of():
 # skew handling -------------------------------------------------------------------
 
 
-@pytest.mark.parametrize("hot_rows", [2, 10_000])
-def test_asof_without_broadcast_matches_brute_force(spark, hot_rows):
+@pytest.fixture()
+def no_broadcast(spark):
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name in names:
+        spark.conf.unset(name)
+
+
+def test_asof_without_broadcast_matches_brute_force(spark, no_broadcast):
     rng = random.Random(9)
     dim = list({(k, t(d)): (k, t(d), f"d{k}-{d}") for k, d in ((rng.randint(1, 4), rng.randint(1, 20)) for _ in range(30))}.values())
     # key 1 is hot: most facts use it; key None never matches
@@ -201,7 +211,20 @@ def test_asof_without_broadcast_matches_brute_force(spark, hot_rows):
         spark.createDataFrame(facts, "id long, k long, ts timestamp"),
         spark.createDataFrame(dim, "k long, start timestamp, val string"),
         "k", "k", F.col("ts"), "start", ["val"], how="left",
-        max_broadcast_rows=0, hot_key_rows=hot_rows,
     ).collect()
     assert len(got) == len(facts)
     assert {r["id"]: r["val"] for r in got} == expected
+
+
+def test_facts_read_each_landing_table_once_per_use(spark, data_dir, no_broadcast):
+    warehouse = Warehouse(spark, f"{data_dir}/sf0.001")
+    for fact, table in (("fct_repayment", "lending_repayments"), ("fct_claim", "insurance_claims")):
+        plan = getattr(warehouse, fact)._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+        column = {"lending_repayments": "repayment_id#", "insurance_claims": "claim_id#"}[table]
+        assert sum(column in leaf for leaf in plan.splitlines() if leaf.startswith("Relation")) == 1
+
+
+def test_values_that_move_across_a_bar_start_a_version(spark):
+    rows = [(1, t(1), "a|b", "c"), (1, t(2), "a", "b|c"), (1, t(3), "a", "b|c")]
+    found = scd2_from_snapshots(spark.createDataFrame(rows, "k long, loaded_at timestamp, x string, y string"), "k", ["x", "y"])
+    assert found.count() == 2

@@ -132,3 +132,21 @@ def test_contract_unique_counts_match_single_checks(spark, data_dir):
     for r in rows:
         df = runs._landing(spark, landing, r["table_name"])
         assert r["observed"] == quality.check_unique(df, r["column_name"]).count()
+
+
+def test_contract_sees_the_files_as_they_are(spark, data_dir, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerloom import runs
+    from ledgerloom.sources.reader import read_table
+
+    branches = read_table(spark, f"{data_dir}/sf0.001", "lending_branches")
+    changed = branches.withColumns({"branch_id": F.col("branch_id").cast("string"), "note": F.lit("x")}).drop("city")
+    changed.write.parquet(f"{tmp_dir}/lending_branches.parquet")
+    failed = {(r["table_name"], r["column_name"], r["check"]) for r in runs.enforce_contract(spark, tmp_dir).where("NOT passed").collect()}
+    assert {
+        ("lending_branches", "note", "extra_column"),
+        ("lending_branches", "city", "column_present"),
+        ("lending_branches", "branch_id", "physical_type:integer"),
+        ("lending_loans", "", "table_present"),
+    } <= failed
