@@ -9,16 +9,74 @@ whole definition list is validated before any view is created.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.drill import side_by_side
 from ledgerloom.plans.semantic import MART_DERIVED_METRICS, MART_SIMPLE_METRICS
+from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.sources.store import materialize, run_concurrently
 
 SEMANTIC_NAMESPACE = "semantic"
 VIEW_NAMES = ("branch_monthly_kpi_base", "executive_monthly_trend", "branch_risk_watchlist")
 
+#: Layer -> published model -> its name in the warehouse.
+MODEL_LAYERS = {
+    "staging": {
+        name: name
+        for name in (
+            "stg_lending_branches",
+            "stg_lending_customers",
+            "stg_lending_loan_applications",
+            "stg_lending_loans",
+            "stg_lending_repayments",
+            "stg_insurance_policy_holders",
+            "stg_insurance_policies",
+            "stg_insurance_claims",
+        )
+    },
+    "intermediate": {
+        "int_customer_identity_resolution": "customer_identity_crosswalk",
+        "int_customer_360": "customer_360",
+        "int_daily_loan_cashflow": "int_daily_loan_cashflow",
+        "int_policy_claim_summary": "int_policy_claim_summary",
+    },
+    "marts": {
+        name: name
+        for name in (
+            "dim_date",
+            "dim_branch",
+            "dim_customer",
+            "fct_loan_disbursement",
+            "fct_repayment",
+            "fct_policy",
+            "fct_claim",
+            "mart_branch_monthly_performance",
+        )
+    },
+}
+
+
+def publish_models(warehouse: Warehouse, root: str) -> DataFrame:
+    """Publish every model in its layer and report ``layer, model_name, kind,
+    row_count``, counted from what was published.
+
+    Marts and staged loans are tables stored under ``root``; the rest are views.
+    Models published earlier are replaced.
+    """
+    models = [(layer, name, source) for layer, names in MODEL_LAYERS.items() for name, source in names.items()]
+
+    def publish(layer: str, name: str, source: str) -> DataFrame:
+        kind = "table" if layer == "marts" or name == "stg_lending_loans" else "view"
+        found = materialize(getattr(warehouse, source), layer, name, kind, f"{root}/{layer}/{name}")
+        return found.agg(F.count("*").alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("model_name"), F.lit(kind).alias("kind"), "row_count"
+        )
+
+    return reduce(DataFrame.unionByName, run_concurrently([partial(publish, *m) for m in models]))
+
 
 def _ratio_sql(num: str, den: str) -> str:
     return (

@@ -114,30 +114,6 @@ def cross_fact_ratio(fct_repayments: DataFrame, fct_loans: DataFrame, by: Sequen
     )
 
 
-def metrics_by_entity(fct_claims: DataFrame, fct_policies: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Claim totals sliced by policy product and customer match method,
-    reached through many-to-one lookups; NULLs form their own groups.
-
-    Claims are first reduced per ``(policy_id, customer_key)`` (map-side
-    partial aggregation), so a policy or customer with many claims becomes
-    one row before the lookups, then regrouped by the looked-up attributes.
-    """
-    per_pair = fct_claims.groupBy("policy_id", "customer_key").agg(
-        F.sum("claim_amount").alias("amount"), F.count(F.lit(1)).alias("claims")
-    )
-    pol = fct_policies.select("policy_id", "product_type")
-    cust = dim_customer.select("customer_key", "match_method")
-    return (
-        per_pair.join(pol, "policy_id", "left")
-        .join(cust, "customer_key", "left")
-        .groupBy("product_type", "match_method")
-        .agg(
-            F.sum("amount").cast("decimal(24,2)").alias("fct_total_claim_amount"),
-            F.sum("claims").alias("claim_count"),
-        )
-    )
-
-
 _GRAINS = {"day": None, "week": "week", "month": "month", "quarter": "quarter", "year": "year"}
 
 
@@ -165,6 +141,14 @@ def metrics_by_time(fct_loans: DataFrame, fct_repayments: DataFrame, grain: str
     )
 
 
+def regional_quarterly_performance(mart: DataFrame, dim_branch: DataFrame) -> DataFrame:
+    """The ten mart metrics per quarter and city, by each branch's current city."""
+    quarters = mart.withColumn("quarter_start_date", time_bucket(F.col("month_start_date"), "quarter"))
+    per_branch = quarters.join(dim_branch.where("is_current").select("branch_id", "city"), "branch_id", "left")
+    totals = mart_simple_metrics(per_branch, by=("city", "quarter_start_date"))
+    return totals.select("*", *[derived(m) for m in MART_DERIVED_METRICS])
+
+
 # serving views ------------------------------------------------------------
 
 

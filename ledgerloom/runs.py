@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import DEFAULT_AS_OF
 from ledgerloom.operators import quality
-from ledgerloom.plans import applications, checks, identity, semantic
+from ledgerloom.plans import applications, checks, cohorts, identity, persons, semantic
 from ledgerloom.plans.mart import LATEST
-from ledgerloom.plans.publish import publish_semantic_views, reconcile_semantic_totals
+from ledgerloom.plans.metric_request import metric_request
+from ledgerloom.plans.publish import publish_models, publish_semantic_views, reconcile_semantic_totals
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.landing import BATCH_COLUMN
 from ledgerloom.sources.reader import read_table
@@ -98,6 +99,36 @@ def cross_system_customers(spark, landing_dir):
     ).select("customer_key", "lending_customer_id", "insurance_policy_holder_id", "match_method")
 
 
+# people and cohorts -----------------------------------------------------------
+def customer_360_latest(spark, landing_dir):
+    return persons.customer_360_latest(_wh(spark, landing_dir).customer_360)
+
+
+def policy_coverage_monthly(spark, landing_dir):
+    w = _wh(spark, landing_dir)
+    return persons.policy_coverage(w.stg_insurance_policies, persons.customer_360_latest(w.customer_360), w.calendar)
+
+
+def resolve_persons(spark, landing_dir):
+    return persons.resolve_persons(_wh(spark, landing_dir).customer_identity_crosswalk)
+
+
+def person_portfolio(spark, landing_dir):
+    w = _wh(spark, landing_dir)
+    people = persons.resolve_persons(w.customer_identity_crosswalk)
+    return persons.person_portfolio(people, w.stg_lending_loans, w.stg_lending_repayments, w.stg_insurance_policies, w.stg_insurance_claims)
+
+
+def loan_vintage_curves(spark, landing_dir):
+    w = _wh(spark, landing_dir)
+    return cohorts.loan_vintage_curves(w.stg_lending_loans, w.stg_lending_repayments)
+
+
+def claim_development_triangle(spark, landing_dir):
+    w = _wh(spark, landing_dir)
+    return cohorts.claim_development_triangle(w.stg_insurance_policies, w.stg_insurance_claims)
+
+
 # dimensions and facts -------------------------------------------------------
 def dim_date(spark, landing_dir):
     return _wh(spark, landing_dir).dim_date
@@ -192,8 +223,27 @@ def cross_fact_ratio(spark, landing_dir):
 
 
 def metrics_by_entity(spark, landing_dir):
+    """Claims by the product of their policy and their customer's match method."""
+    return metric_request(_wh(spark, landing_dir), ["fct_total_claim_amount", "claim_count"], by=["product_type", "match_method"])
+
+
+def metrics_of_matched_customers(spark, landing_dir):
+    """Totals of the four facts per quarter and primary branch, for customers
+    known to both systems."""
+    totals = [f"fct_total_{x}_amount" for x in ("loan_disbursement", "repayment", "premium", "claim")]
+    matched = {"match_method": ["national_id", "phone_and_name"]}
+    return metric_request(_wh(spark, landing_dir), totals, by=["primary_branch_id"], grain="quarter", where=matched)
+
+
+def customer_base_by_branch(spark, landing_dir):
+    """Current customer versions per primary branch and match method."""
+    groups = ["primary_branch_id", "match_method"]
+    return metric_request(_wh(spark, landing_dir), ["customer_dimension_rows"], by=groups, where={"is_current": [True]})
+
+
+def regional_quarterly_performance(spark, landing_dir):
     w = _wh(spark, landing_dir)
-    return semantic.metrics_by_entity(w.fct_claim, w.fct_policy, w.dim_customer)
+    return semantic.regional_quarterly_performance(w.mart_branch_monthly_performance, w.dim_branch)
 
 
 def metrics_by_time(spark, landing_dir):
@@ -229,6 +279,11 @@ def report_mart_preview(spark, landing_dir, k: int = 20):
     return semantic.report_mart_preview(mart_branch_monthly_performance(spark, landing_dir), k)
 
 
+def build_models(spark, landing_dir, as_of=DEFAULT_AS_OF):
+    """Publish all models in their layers and count the rows of each."""
+    return publish_models(_wh(spark, landing_dir, as_of=as_of), scratch_root(spark, "models"))
+
+
 def publish_views(spark, landing_dir):
     """Store the mart, publish the three serving views over it, and report
     each view's row count."""

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerloom import runs
 from ledgerloom.plans.identity import MATCH_METHODS
 from ledgerloom.plans.mart import LATEST
+from ledgerloom.plans.metric_request import metric_request
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.session import use_utc
 
@@ -85,3 +87,30 @@ def test_stored_shared_models_give_the_same_results(spark, data_dir):
         a = sorted(map(tuple, getattr(cached, name).collect()))
         b = sorted(map(tuple, getattr(stored, name).collect()))
         assert a == b
+
+
+def test_people_cohorts_and_requests_lose_nothing(spark, wh):
+    root = wh.landing_root
+    latest = {(r["branch_id"], r["month_start_date"]): r["active_policy_count"] for r in runs.mart_branch_monthly_performance_latest(spark, root).collect()}
+    coverage = runs.policy_coverage_monthly(spark, root).collect()
+    assert {k: n for k, n in latest.items() if n} == {(r["branch_id"], r["month_start_date"]): r["active_policy_count"] for r in coverage}
+    assert all(1 <= r["covered_customer_count"] <= r["active_policy_count"] for r in coverage)
+
+    ids = wh.stg_lending_customers.select("lending_customer_id").distinct().count() + wh.stg_insurance_policy_holders.select("policy_holder_id").distinct().count()
+    people = runs.resolve_persons(spark, root).collect()
+    assert len(people) == len({(r["source_system"], r["source_id"]) for r in people}) == runs.customer_360_latest(spark, root).count() == ids
+
+    repaid = wh.stg_lending_repayments.where("repayment_status = 'completed'").join(wh.stg_lending_loans, "loan_id", "left_semi").agg(F.sum("amount")).first()[0]
+    assert runs.loan_vintage_curves(spark, root).agg(F.sum("repaid_amount")).first()[0] == repaid
+    assert runs.person_portfolio(spark, root).agg(F.sum("repaid_amount")).first()[0] == repaid
+
+    everything = runs.fact_metrics(spark, root)
+    split = metric_request(wh, everything.columns, ["primary_branch_id", "match_method"], "month")
+    assert tuple(split.agg(*[F.sum(c) for c in everything.columns]).first()) == tuple(everything.first())
+
+
+def test_publishing_models_again_gives_the_same_report(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first, second = ({tuple(r) for r in runs.build_models(spark, root).collect()} for _ in range(2))
+    assert first == second and len(first) == 20
+    assert ("marts", "dim_date", "table", 1601) in first

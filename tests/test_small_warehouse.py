@@ -12,8 +12,10 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerloom.plans import cohorts, persons
 from ledgerloom.plans.dimensions import Calendar
 from ledgerloom.plans.mart import LATEST
+from ledgerloom.plans.metric_request import metric_request
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources import schemas
 
@@ -143,3 +145,64 @@ def test_mart_with_latest_attribution(spark, landing):
     mart = _mart(_wh(spark, landing, attribution=LATEST).mart_branch_monthly_performance)
     assert (1, "2024-02") not in mart and (1, "2024-03") not in mart
     assert mart[(2, "2024-03")][4] == 10
+
+
+def test_people_are_counted_once_across_snapshots(spark, landing):
+    wh = _wh(spark, landing)
+    latest = persons.customer_360_latest(wh.customer_360)
+    branches = {(r["source_system"], r["source_id"]): r["primary_branch_id"] for r in latest.collect()}
+    assert len(branches) == 6 and branches[("lending_core", 1)] == 2 and branches[("insurance_core", 12)] is None
+    coverage = persons.policy_coverage(wh.stg_insurance_policies, latest, CAL)
+    assert sorted(map(tuple, coverage.collect())) == [(2, dt.date(2024, 2, 1), 1, 1), (2, dt.date(2024, 3, 1), 1, 1)]
+
+    people = persons.resolve_persons(wh.customer_identity_crosswalk)
+    person = {(r["source_system"], r["source_id"]): r["person_id"] for r in people.collect()}
+    assert person[("lending_core", 1)] == person[("insurance_core", 11)] == "38b725eef0f4762d80557b88c11a2199"
+    assert len(person) == 6 and len(set(person.values())) == 4
+    held = persons.person_portfolio(people, wh.stg_lending_loans, wh.stg_lending_repayments, wh.stg_insurance_policies, wh.stg_insurance_claims)
+    portfolio = {r["person_id"]: tuple(r)[1:] for r in held.collect()}
+    assert portfolio[person[("lending_core", 1)]] == (True, 2, 3000, 600, 1, 5, 1, 10)
+    assert portfolio[person[("insurance_core", 12)]] == (False, 0, 0, 0, 1, 5, 1, 99)
+    assert portfolio[person[("lending_core", 2)]] == (False, 0, 0, 0, 0, 0, 0, 0)
+
+
+def test_chains_of_matches_are_one_person(spark):
+    rows = [("m3", 1, 11), ("m2", None, 11), ("m1", 2, None), ("m2", 2, None), ("m4", 11, None), ("m2", None, 11)]
+    crosswalk = spark.createDataFrame(rows, "master_customer_id string, lending_customer_id long, insurance_policy_holder_id long")
+    found = {tuple(r) for r in persons.resolve_persons(crosswalk).collect()}
+    assert found == {("lending_core", 1, "m1"), ("lending_core", 2, "m1"), ("insurance_core", 11, "m1"), ("lending_core", 11, "m4")}
+
+
+def test_cohorts_have_every_age_up_to_the_latest_event(spark, landing):
+    wh = _wh(spark, landing)
+    curves = cohorts.loan_vintage_curves(wh.stg_lending_loans, wh.stg_lending_repayments)
+    december, march = dt.date(2023, 12, 1), dt.date(2024, 3, 1)
+    assert sorted(map(tuple, curves.collect())) == [
+        (december, 0, 1, 1000, 100, 100, 0.1),
+        *[(december, age, 1, 1000, 0, 100, 0.1) for age in (1, 2, 3)],
+        (march, 0, 1, 2000, 500, 500, 0.25),
+    ]
+    triangle = cohorts.claim_development_triangle(wh.stg_insurance_policies, wh.stg_insurance_claims)
+    assert sorted(map(tuple, triangle.collect())) == [
+        ("life", dt.date(2023, 10, 1), 0, 5, 0, 0, 0.0),
+        ("life", dt.date(2023, 10, 1), 1, 5, 1, 99, 19.8),
+        ("motor", dt.date(2024, 1, 1), 0, 5, 1, 10, 2.0),
+    ]
+    none = cohorts.loan_vintage_curves(wh.stg_lending_loans, wh.stg_lending_repayments.where("false"))
+    assert sorted((r["cohort_month"], r["months_on_book"], r["repaid_amount"]) for r in none.collect()) == [(december, 0, 0), (march, 0, 0)]
+
+
+def test_metric_requests(spark, landing):
+    wh = _wh(spark, landing)
+    totals = [f"fct_total_{x}_amount" for x in ("loan_disbursement", "repayment", "premium", "claim")]
+    matched = {"match_method": ["national_id", "phone_and_name"]}
+    found = metric_request(wh, totals, ["primary_branch_id"], "quarter", matched)
+    assert list(map(tuple, found.collect())) == [(dt.date(2024, 1, 1), 2, 2000, 550, 5, 10)]
+    ratio = metric_request(wh, ["fct_repayment_to_disbursement_ratio"], where={"loan_status": ["active"]})
+    assert ratio.columns == ["fct_repayment_to_disbursement_ratio"] and ratio.first()[0] == 0.275
+    with pytest.raises(ValueError, match="no such metrics"):
+        metric_request(wh, ["fct_total_profit"])
+    with pytest.raises(ValueError, match="can't be split by product_type"):
+        metric_request(wh, totals, ["product_type"])
+    with pytest.raises(ValueError, match="can't be split by month"):
+        metric_request(wh, ["customer_dimension_rows"], grain="month")
