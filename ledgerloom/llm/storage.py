@@ -12,17 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.sources.store import scratch_root
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
-
-    Later steps read files instead of repeating the work, and a lost executor
-    costs only the tasks that it was running.
-    """
-    folder = scratch_root(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new folder name on shared storage, as a URI that tasks can open."""
     folder = scratch_root(spark, label)

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from ledgerloom.llm.storage import in_batches, read_files, rows, shared_folder, stored, write_file
+from ledgerloom.llm.storage import in_batches, read_files, rows, shared_folder, write_file
+from ledgerloom.sources.store import stored
 
 MAGIC = b"LLTF"
 HEADER = struct.Struct("<4sBBxxQQQQ")

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from ledgerloom.llm.storage import in_batches, read_files, rows, shared_folder, stored, write_file
+from ledgerloom.llm.storage import in_batches, read_files, rows, shared_folder, write_file
+from ledgerloom.sources.store import stored
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: An archive is closed once its compressed records reach this size.
