@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
 
@@ -100,15 +101,19 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
 
 
 def parse(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record of an archive."""
-    data, at = gzip.decompress(content), 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")[1:]
-        headers = {k.lower(): v.strip() for k, v in (x.split(":", 1) for x in lines)}
-        size = int(headers["content-length"])
-        yield headers, data[end + 4 : end + 4 + size]
-        at = end + 8 + size
+    """Headers (names in lower case) and block of each record of an archive.
+
+    Records are unpacked one after the other, so the time grows with the size of
+    the archive, however many gzip members it has.
+    """
+    with gzip.open(io.BytesIO(content)) as archive:
+        while archive.readline():  # the version
+            headers = {}
+            while (line := archive.readline()) != b"\r\n":
+                name, value = line.decode().split(":", 1)
+                headers[name.lower()] = value.strip()
+            yield headers, archive.read(int(headers["content-length"]))
+            archive.read(4)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import numpy as np
 import pytest
 
-from ledgerloom.llm import decontamination, mixing, personal_data, quality_rules, sharding, token_files
+from ledgerloom.llm import decontamination, mixing, personal_data, quality_rules, sharding, token_files, warc
 from ledgerloom.llm.pitman_yor import seat
 
 
@@ -92,3 +93,11 @@ def test_tables_never_outnumber_customers():
     counts = np.array([0, 1, 2, 50, 100_000])
     tables = seat(counts, np.full(5, 0.5), np.arange(5, dtype=np.uint64))
     assert tables[:2].tolist() == [0, 1] and (tables <= counts).all() and (tables[2:] >= 1).all()
+
+
+def test_archives_of_many_records_are_read_whole():
+    payloads = [b"", b"\r\n\r\n", b"WARC/1.1\r\n", bytes(range(256)) * 2000, *(b"page %d" % k for k in range(3000))]
+    rows = [{"id": k, "uri": "http://a.example/?q=1:2", "payload": p, "refers_to": None, "refers_uri": None} for k, p in enumerate(payloads)]
+    archive = b"".join(gzip.compress(warc._record(row, "2024-01-01T00:00:00Z")) for row in rows)
+    found = [(headers["warc-record-id"], block.split(b"\r\n\r\n", 1)[1]) for headers, block in warc.parse(archive)]
+    assert found == [(f"<urn:page:{k}>", p) for k, p in enumerate(payloads)]
