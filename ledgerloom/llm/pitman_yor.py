@@ -4,9 +4,9 @@ Each context is a Chinese restaurant whose customers are the training tokens
 that follow it; the context of a token is the ending of the word before it, in
 ``CONTEXTS`` classes.  A new table in any of them sends a customer to the
 parent that all share, which so learns in how many contexts a word occurs.  The
-parent's new tables are words never seen before.  A word's probability in a
-context thus falls back on the parent, and an unseen word has the probability
-that the next word is a new one.
+parent's new tables draw their word evenly from all known words and an unseen
+one.  A word's probability in a context thus falls back on the parent, and an
+unseen word has only its own share of the probability of a new table there.
 
 Seating is sampled by Gibbs: a round seats the customers of every word anew,
 given the tables of all other words from the round before.  Probabilities are
@@ -125,9 +125,9 @@ class Model:
 
     def parent(self, served: np.ndarray) -> np.ndarray:
         """Parent's probability of words for which contexts have opened
-        ``served`` tables; for an unseen word, that of any new word."""
-        new = STRENGTH + DISCOUNT * self.words
-        return np.where(served > 0, served - DISCOUNT, new) / (STRENGTH + self.tables.sum())
+        ``served`` tables; none for an unseen word."""
+        new = (STRENGTH + DISCOUNT * self.words) / (self.words + 1)
+        return (np.where(served > 0, served - DISCOUNT, 0.0) + new) / (STRENGTH + self.tables.sum())
 
     def seated(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """Tables of each word in each context."""

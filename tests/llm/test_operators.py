@@ -59,6 +59,13 @@ def test_model_beats_word_frequencies_on_held_out_text(docs):
     assert rows[3].score > rows[3].base_score
 
 
+def test_unseen_strings_are_less_likely_than_known_words(spark):
+    # All texts are made up for the test.
+    texts = [(1, " ".join(BASE)), (2, " ".join(BASE[::2])), (3, " ".join(BASE[1::2])), (4, " ".join(f"x{i}" for i in range(30)))]
+    rows = {r.id: r.score for r in pitman_yor.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") > 2).collect()}
+    assert rows[4] < rows[3]
+
+
 def test_archives_keep_each_payload_once(spark):
     pages = spark.createDataFrame([(3, "u3", "<p>é"), (1, None, "<p>é"), (2, "u 2", None), (4, "u4", "")], "page_id long, url string, html string")
     found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(pages).collect()}
