@@ -1,21 +1,22 @@
 """Text likelihood under a hierarchical Pitman-Yor model.
 
-Each context is a Chinese restaurant whose customers are the training tokens
-that follow it; the context of a token is the ending of the word before it, in
-``CONTEXTS`` classes.  A new table in any of them sends a customer to the
-parent that all share, which so learns in how many contexts a word occurs.  The
-parent's new tables draw their word evenly from all known words and an unseen
-one.  A word's probability in a context thus falls back on the parent, and an
-unseen word has only its own share of the probability of a new table there.
-
-Seating is sampled by Gibbs: a round seats the customers of every word anew,
-given the tables of all other words from the round before.  Probabilities are
-averaged over the rounds after ``BURN_IN``.
-
-Words are counted by chunks of documents and then over the corpus; documents are
-scored chunk by chunk with the probabilities of the chunk's own words.  Only the
-number of tables per context reaches the driver.  Chunks follow the order of
-rows, so pass a stored table.
+Each word is a context and has a Chinese restaurant of its own, whose customers
+are the training tokens that follow that word.  A new table there sends a customer
+to the parent that all contexts share, which so learns after how many words
+another one occurs.  The parent's new tables draw their word evenly from all known
+words and an unseen one.  A word's probability in a context thus falls back on the
+parent, and an unseen word has only its own share of the probability of a new
+table there.
+
+Seating is sampled by Gibbs: a round seats the customers of every context and word
+anew, given the tables that all others had in the round before.  A word that
+followed a context once has one table, so only pairs that occur again take part.
+Probabilities are averaged over the rounds after ``BURN_IN``.
+
+Documents are packed into chunks.  Pairs that a single chunk holds once are counted
+where they are; all others meet in Spark and send their seats back to each chunk
+that holds them.  Only totals over all words reach the driver.  Chunks follow the
+order of rows, so pass a stored table.  Words are told apart by 64-bit hashes.
 
 A null text is empty and consists of the end alone.  Null and repeated ids keep
 their rows.  Without training documents every word is a new one.
@@ -23,11 +24,11 @@ their rows.  Without training documents every word is a new one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
@@ -35,24 +36,18 @@ from ledgerloom.llm.text import WORDS, mix
 from ledgerloom.sources.store import stored
 
 CHUNK_BYTES = 8_000_000
-CONTEXTS = 8
 BURN_IN, ROUNDS = 2, 5
+KEPT = range(BURN_IN + 1, ROUNDS + 1)
 DISCOUNT, STRENGTH = 0.7, 1.0
 NO_ID = -(1 << 63)
 
-COUNTS = [f"n{k}" for k in range(CONTEXTS)]
-_BLOBS = ("ids", "held_out", "sizes", "tokens", "contexts")
-_PARTS = pa.schema([("chunk", pa.int64()), ("place", pa.int32()), ("word", pa.binary()), *((x, pa.int64()) for x in COUNTS), *((x, pa.binary()) for x in _BLOBS)])
-PARTS = "chunk long, place int, word binary, " + ", ".join([*(f"{x} long" for x in COUNTS), *(f"{x} binary" for x in _BLOBS)])
+_BLOBS = ("ids", "held_out", "sizes", "tokens", "words")
+_CHUNKS = pa.schema([("chunk", pa.int64()), *((x, pa.binary()) for x in _BLOBS)])
+CHUNKS = "chunk long, " + ", ".join(f"{x} binary" for x in _BLOBS)
 _SCORES = pa.schema([("id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("score", pa.float64())])
 SCORES = "id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
 
 
-def context_class(word: bytes) -> int:
-    """The class of contexts that a word makes for the next one."""
-    return (word[-1] + 3 * word[-2]) % CONTEXTS if len(word) > 1 else len(word)
-
-
 def _planes(values: np.ndarray) -> bytes:
     """Small 32-bit numbers byte plane by byte plane, which compresses better."""
     return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -62,23 +57,14 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _chunk_rows(chunk: int, words: list[bytes], docs: list[tuple], tokens: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """A row per distinct word, with its training count in each context, and one
-    row with the documents."""
-    sizes, held = np.array([len(x) for x in tokens], np.int64), np.array([x[1] for x in docs], bool)
-    joined, classes = np.concatenate(tokens), np.array([context_class(w) for w in words])
-    before = classes[np.roll(joined, 1)]  # a text follows the end of another
-    cells = (joined * CONTEXTS + before)[~np.repeat(held, sizes)]
-    counts = np.bincount(cells, minlength=len(words) * CONTEXTS).reshape(-1, CONTEXTS)
-    rows = [[chunk] * len(words), range(len(words)), words, *counts.T, *[[None] * len(words)] * len(_BLOBS)]
-    yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(rows, _PARTS, strict=True)], schema=_PARTS)
+def _packed(chunk: int, words: list[bytes], docs: list[tuple], tokens: list[np.ndarray]) -> pa.RecordBatch:
     ids = np.array([NO_ID if x[0] is None else x[0] for x in docs], np.int64)
-    blobs = [ids.tobytes(), held.tobytes(), sizes.tobytes(), _planes(joined), classes.astype(np.uint8).tobytes()]
-    row = [chunk, *[None] * (2 + CONTEXTS), *blobs]
-    yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _PARTS, strict=True)], schema=_PARTS)
+    held, sizes = np.array([x[1] for x in docs], bool), np.array([len(x) for x in tokens], np.int64)
+    row = [chunk, ids.tobytes(), held.tobytes(), sizes.tobytes(), _planes(np.concatenate(tokens)), WORDS.of(words).tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _CHUNKS, strict=True)], schema=_CHUNKS)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut documents into tokens, chunk by chunk."""
     chunk = TaskContext.get().partitionId() << 32
     index: dict[bytes, int] = {b"": 0}
@@ -91,102 +77,138 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs.append((name, held))
             size += len(text or b"")
             if size >= CHUNK_BYTES:
-                yield from _chunk_rows(chunk, list(index), docs, tokens)
+                yield _packed(chunk, list(index), docs, tokens)
                 index, docs, tokens, size, chunk = {b"": 0}, [], [], 0, chunk + 1
     if docs:
-        yield from _chunk_rows(chunk, list(index), docs, tokens)
+        yield _packed(chunk, list(index), docs, tokens)
 
 
-def seat(counts: np.ndarray, opening: np.ndarray, random: np.ndarray) -> np.ndarray:
-    """Tables that ``counts`` customers of a dish take.
+class Chunk:
+    """The tokens of a chunk and its distinct pairs of a context and a word."""
 
-    ``opening`` is the weight of a new table; ``random`` seeds each dish.  Where
-    a dish has many customers, they come in groups of up to a sixteenth of those
-    seated, with one chance each, as the chance hardly changes meanwhile.
-    """
-    tables = (counts > 0).astype(np.float64)
-    left, seated, step = np.flatnonzero(counts > 1), 1, 0
-    while len(left):
-        group = np.minimum(max(1, seated // 16), counts[left] - seated)
-        chance = opening[left] / (seated - DISCOUNT * tables[left] + opening[left])
-        draw = (mix(random[left], step) >> np.uint64(11)).astype(np.float64) / (1 << 53)
-        expected = group * chance
-        tables[left] += np.minimum(np.floor(expected + draw), group)
-        seated, step = seated + max(1, seated // 16), step + 1
-        left = left[counts[left] > seated]
-    return tables
+    def __init__(self, row: dict) -> None:
+        self.ids, self.held = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["held_out"], bool)
+        self.sizes, self.words = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["words"], np.int64)
+        self.tokens = _numbers(row["tokens"]).astype(np.int64)
+        learnt, width = ~np.repeat(self.held, self.sizes), len(self.words)
+        # A text follows the end of another.
+        pairs, self.pair = np.unique(np.roll(self.tokens, 1) * width + self.tokens, return_inverse=True)
+        self.before, self.word = np.divmod(pairs, width)
+        self.counts = np.bincount(self.pair[learnt], minlength=len(pairs))
+        self.frequency = np.bincount(self.tokens[learnt], minlength=width)
 
 
-class Model:
-    """Customers and tables per context after a round, and the seed of the next."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Chunk]]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
+            yield row["chunk"], Chunk(row)
 
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, words: int, seed: int) -> None:
-        self.customers, self.tables, self.words, self.seed = customers, tables, words, seed
 
-    def parent(self, served: np.ndarray) -> np.ndarray:
-        """Parent's probability of words for which contexts have opened
-        ``served`` tables; none for an unseen word."""
-        new = (STRENGTH + DISCOUNT * self.words) / (self.words + 1)
-        return (np.where(served > 0, served - DISCOUNT, 0.0) + new) / (STRENGTH + self.tables.sum())
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of a chunk: how often it occurs in training texts, after how many
+    words, and before how many."""
+    for chunk, x in _chunks(batches):
+        seen, width = x.counts > 0, len(x.words)
+        sides = [np.bincount(side[seen], minlength=width) for side in (x.word, x.before)]
+        columns = [np.full(width, chunk), np.arange(width), x.words, x.frequency, *sides]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["chunk", "place", "word", "n", "heads", "tails"])
 
-    def seated(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """Tables of each word in each context."""
-        random = mix(WORDS.of(words)[:, None] + np.arange(CONTEXTS, dtype=np.uint64), self.seed)
-        parent = self.parent((counts > 0).sum(axis=1))
-        opening = (STRENGTH + DISCOUNT * self.tables) * parent[:, None]
-        return seat(counts.ravel(), opening.ravel(), random.ravel()).reshape(counts.shape)
 
-    def likely(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """Probability of each word in each context."""
-        tables = self.seated(words, counts)
-        back = (STRENGTH + DISCOUNT * self.tables) * self.parent(tables.sum(axis=1))[:, None]
-        return (counts - DISCOUNT * tables + back) / (STRENGTH + self.customers)
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk, x in _chunks(batches):
+        columns = [np.full(len(x.word), chunk), np.arange(len(x.word)), x.words[x.before], x.words[x.word], x.counts]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["chunk", "place", "before", "word", "n"])
 
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.stack([batch.column(x).to_numpy() for x in COUNTS], axis=1)
+def new_word(words: int) -> float:
+    """Weight of each word, known or unseen, at the parent's new tables."""
+    return (STRENGTH + DISCOUNT * words) / (words + 1)
 
 
-def train(vocabulary: DataFrame, customers: np.ndarray, words: int) -> list[Model]:
-    """Sampled models from the counts of every word."""
-    model, kept = Model(customers, np.minimum(customers, words), words, 0), []
-    for number in range(1, ROUNDS + 1):
+def seat(counts: np.ndarray, heads: np.ndarray, tails: np.ndarray, served: np.ndarray, new: float, random: np.ndarray) -> np.ndarray:
+    """Tables that ``counts`` customers of a word take in a context.
+
+    The word has ``heads`` tables in other contexts, the context ``tails`` for other
+    words, and all contexts ``served`` besides; ``random`` seeds each pair.  Where
+    there are many customers, they come in groups of up to a sixteenth of those
+    seated, with one chance each, as the chance hardly changes meanwhile.
+    """
+    tables = (counts > 0).astype(np.float64)
+    left, seated, step = np.flatnonzero(counts > 1), 1, 0
+    while len(left):
+        own, group = tables[left], np.minimum(max(1, seated // 16), counts[left] - seated)
+        parent = (heads[left] + own - DISCOUNT + new) / (STRENGTH + served[left] + own)
+        opening = (STRENGTH + DISCOUNT * (tails[left] + own)) * parent
+        chance = opening / (seated - DISCOUNT * own + opening)
+        draw = (mix(random[left], step) >> np.uint64(11)).astype(np.float64) / (1 << 53)
+        tables[left] += np.minimum(np.floor(group * chance + draw), group)
+        seated, step = seated + max(1, seated // 16), step + 1
+        left = left[counts[left] > seated]
+    return tables
 
-        def sample(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tables = model.seated(batch.column("word").to_pylist(), _matrix(batch)).sum(axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in tables], names=COUNTS)
 
-        schema = ", ".join(f"{x} double" for x in COUNTS)
-        seated = vocabulary.mapInArrow(sample, schema).agg(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in COUNTS]).first()
-        model = Model(customers, np.array(seated), words, number)
-        if number > BURN_IN:
-            kept.append(model)
-    return kept
+def _more(tables: str) -> Column:
+    """Tables of a pair beyond those that its chunks count, one in each."""
+    return F.sum(F.col(tables) - F.col("chunks"))
 
 
-def word_scores(vocabulary: DataFrame, models: list[Model]) -> DataFrame:
-    """``word, n, log_p`` (packed, one per context), averaged over the models."""
+def _sampler(total: int, words: int, number: int) -> Callable[..., Column]:
+    """Seats pairs anew in a round, given all tables of the round before."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, counts = batch.column("word").to_pylist(), _matrix(batch)
-            likely = np.log10(sum(m.likely(words, counts) for m in models) / len(models)).astype("<f4")
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(counts.sum(axis=1)), pa.array([x.tobytes() for x in likely], pa.binary())], names=["word", "n", "log_p"])
+    def sample(before: pa.Array, word: pa.Array, n: pa.Array, own: pa.Array, heads: pa.Array, tails: pa.Array) -> pa.Array:
+        random = mix(mix(before.to_numpy().view(np.uint64), number) ^ word.to_numpy().view(np.uint64))
+        counts, last = n.to_numpy(), own.to_numpy()
+        tables = seat(counts, heads.to_numpy() - last, tails.to_numpy() - last, total - last, new_word(words), random)
+        return pa.array(tables.astype(np.int64))
 
-    return vocabulary.mapInArrow(score, "word binary, n long, log_p binary")
+    return F.arrow_udf(sample, "long")
 
 
-def _score(docs: pa.Table, words: pa.Table) -> pa.Table:
+def train(pairs: DataFrame, vocabulary: DataFrame, served: int, words: int) -> DataFrame:
+    """Add the tables of each pair after each round, ``t0`` to ``t<ROUNDS>``."""
+    heads, tails = vocabulary.select("word", "heads"), vocabulary.select(F.col("word").alias("before"), "tails")
+    seats = stored(pairs.join(heads, "word").join(tails, "before").withColumn("t0", F.lit(1).cast("long")), "seats")
+    for number in range(1, ROUNDS + 1):
+        last = f"t{number - 1}"
+        total = served + (seats.agg(_more(last)).first()[0] or 0)
+        by_word, by_context = (seats.groupBy(x).agg(_more(last).alias(f"more_{x}")) for x in ("word", "before"))
+        now = seats.join(by_word, "word").join(by_context, "before")
+        tables = _sampler(total, words, number)("before", "word", "n", last, F.col("heads") + F.col("more_word"), F.col("tails") + F.col("more_before"))
+        seats = stored(now.withColumn(f"t{number}", tables).drop("more_word", "more_before"), "seats")
+    return seats
+
+
+def word_shares(vocabulary: DataFrame, seats: DataFrame, served: int, words: int) -> DataFrame:
+    """``word, n, parent, back``: for each kept round, the parent's probability of
+    the word, and that of asking the parent in the word's own context."""
+    totals = [served + (x or 0) for x in seats.agg(*[_more(f"t{k}").alias(f"t{k}") for k in KEPT]).first()]
+    by_word, by_context = (seats.groupBy(F.col(x).alias("word")).agg(*[_more(f"t{k}").alias(f"{x}{k}") for k in KEPT]) for x in ("word", "before"))
+    parent, back = [], []
+    for k, total in zip(KEPT, totals, strict=True):
+        heads, tails = F.col("heads") + F.coalesce(f"word{k}", F.lit(0)), F.col("tails") + F.coalesce(f"before{k}", F.lit(0))
+        known = F.when(heads > 0, heads - F.lit(DISCOUNT)).otherwise(0.0)
+        parent.append(((known + F.lit(new_word(words))) / F.lit(STRENGTH + total)).cast("float"))
+        back.append(((F.lit(STRENGTH) + F.lit(DISCOUNT) * tails) / (F.lit(STRENGTH) + F.col("n"))).cast("float"))
+    joined = vocabulary.join(by_word, "word", "left").join(by_context, "word", "left")
+    return joined.select("word", "n", F.array(*parent).alias("parent"), F.array(*back).alias("back"))
+
+
+def _score(docs: pa.Table, found: pa.Table) -> pa.Table:
     """Sum up the words of each document of a chunk."""
-    row, order = docs.to_pylist()[0], np.argsort(words.column("place").to_numpy())
-    counts = words.column("n").to_numpy()[order]
-    likely = np.frombuffer(b"".join(words.column("log_p").to_pylist()), "<f4").reshape(-1, CONTEXTS)[order].astype(np.float64)
-    tokens, sizes, ids = _numbers(row["tokens"]), np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["ids"], np.int64)
-    before, starts = np.frombuffer(row["contexts"], np.uint8)[np.roll(tokens, 1)], np.cumsum(sizes) - sizes
-    each = ((counts > 0).astype(np.int64)[tokens], np.log10(counts + 1)[tokens], likely[tokens, before])
-    found = [pa.array(ids, mask=ids == NO_ID), pa.array(np.frombuffer(row["held_out"], bool)), pa.array(sizes), *(pa.array(np.add.reduceat(x, starts)) for x in each)]
-    return pa.Table.from_arrays(found, schema=_SCORES)
+    chunk, place = Chunk(docs.to_pylist()[0]), found.column("place").to_numpy()
+    own = np.where(chunk.counts > 0, 1 - DISCOUNT, 0.0)
+    seated = found.column("own").is_valid().to_numpy()
+    own[place[seated]] = found.column("own").to_numpy()[seated]
+    words = found.filter(pa.array(~seated))
+    order = np.argsort(place[~seated])
+    n = words.column("n").to_numpy()[order]
+    parent, back = (words.column(x).combine_chunks().flatten().to_numpy().reshape(-1, len(KEPT))[order].astype(np.float64) for x in ("parent", "back"))
+    likely = own / (STRENGTH + n[chunk.before]) + (back[chunk.before] * parent[chunk.word]).mean(axis=1)
+    each = ((n > 0).astype(np.int64)[chunk.tokens], np.log10(n + 1)[chunk.tokens], np.log10(likely)[chunk.pair])
+    starts = np.cumsum(chunk.sizes) - chunk.sizes
+    rows = [pa.array(chunk.ids, mask=chunk.ids == NO_ID), pa.array(chunk.held), pa.array(chunk.sizes), *(pa.array(np.add.reduceat(x, starts)) for x in each)]
+    return pa.Table.from_arrays(rows, schema=_SCORES)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,15 +219,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text:
     perplexity is ``10 ** (-score / n_tokens)``.
     """
     read = docs.select(F.col(id_col).cast("long"), F.coalesce(held_out, F.lit(False)), F.col(text).cast("binary"))
-    parts = stored(read.mapInArrow(_count, PARTS), "tokens")
-    words = parts.where("word IS NOT NULL")
-    vocabulary = stored(words.groupBy("word").agg(*[F.sum(x).alias(x) for x in COUNTS]), "vocabulary")
-    seen = F.count_if(sum((F.col(x) for x in COUNTS), F.lit(0)) > 0)
-    *customers, known_words = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in COUNTS], seen).first()
-    total = sum(customers)
-    scores = word_scores(vocabulary, train(vocabulary, np.array(customers, float), known_words))
-    known = words.select("chunk", "place", "word").join(scores, "word").select("chunk", "place", "n", "log_p")
-    whole = parts.where("word IS NULL").select(F.col("chunk").alias("own"), *_BLOBS)
-    found = whole.groupBy("own").cogroup(known.groupBy("chunk")).applyInArrow(_score, SCORES)
+    chunks = stored(read.mapInArrow(_pack, CHUNKS), "tokens")
+    words = chunks.mapInArrow(_words, "chunk long, place long, word long, n long, heads long, tails long")
+    vocabulary = stored(words.groupBy("word").agg(*[F.sum(x).alias(x) for x in ("n", "heads", "tails")]), "vocabulary")
+    total, served, known_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("heads"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+
+    same = Window.partitionBy("before", "word")
+    pairs = chunks.mapInArrow(_pairs, "chunk long, place long, before long, word long, n long")
+    met = pairs.select("chunk", "place", "before", "word", F.sum("n").over(same).alias("n"), F.count_if(F.col("n") > 0).over(same).alias("chunks"), F.count("*").over(same).alias("places"))
+    shared = stored(met.where("n > 1 OR n = 1 AND places > 1").drop("places"), "pairs")
+    seats = train(shared.where("n > 1").select("before", "word", "n", "chunks").distinct(), vocabulary, served, known_words)
+
+    shares = word_shares(vocabulary, seats, served, known_words)
+    known = words.select("chunk", "place", "word").join(shares, "word").select("chunk", "place", "n", "parent", "back", F.lit(None).cast("double").alias("own"))
+    tables = sum((F.col(f"t{k}") for k in KEPT), F.lit(0)) / len(KEPT)
+    own = seats.select("before", "word", (F.col("n") - F.lit(DISCOUNT) * tables).alias("own"))
+    seated = shared.select("chunk", "place", "before", "word").join(own, ["before", "word"], "left")
+    seated = seated.select("chunk", "place", F.coalesce("own", F.lit(1 - DISCOUNT)).alias("own"))
+    found = known.unionByName(seated, allowMissingColumns=True)
+    whole = chunks.select(F.col("chunk").alias("whole"), *_BLOBS)
+    result = whole.groupBy("whole").cogroup(found.groupBy("chunk")).applyInArrow(_score, SCORES)
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(total + known_words + 1)))
-    return found.select("id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    return result.select("id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

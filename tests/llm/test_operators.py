@@ -66,6 +66,13 @@ def test_unseen_strings_are_less_likely_than_known_words(spark):
     assert rows[4] < rows[3]
 
 
+def test_each_preceding_word_is_a_context_of_its_own(spark):
+    # All texts are made up for the test.
+    texts = [*[(k, ("northern lights", "southern winds")[k % 2]) for k in range(10)], (10, "northern lights"), (11, "northern winds")]
+    rows = {r.id: r.score for r in pitman_yor.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") > 9).collect()}
+    assert rows[10] > rows[11] + 0.3
+
+
 def test_archives_keep_each_payload_once(spark):
     pages = spark.createDataFrame([(3, "u3", "<p>é"), (1, None, "<p>é"), (2, "u 2", None), (4, "u4", "")], "page_id long, url string, html string")
     found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(pages).collect()}
