@@ -23,10 +23,10 @@ SHARDS = 16
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents that fail a hard rule, or a soft one on a host where
-    many do."""
+    """Reject documents that fail a hard rule, or a soft one clearly or on a host
+    where many do."""
     measured = docs.select(F.struct("*").alias("doc"), F.col("source").alias("host"), quality_rules.statistics().alias("counts"))
-    hosts = quality_rules.distrusted_hosts(stored(measured.select("host", "counts"), "text-counts"), "host", "counts")
+    hosts = quality_rules.host_limits(stored(measured.select("host", "counts"), "text-counts"), "host", "counts")
     return quality_rules.judge(measured, hosts, "host", "counts").where("kept").select("doc.*")
 
 

@@ -41,7 +41,7 @@ def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by its own counts and by the record of its source."""
     docs = read_table(spark, folder, "documents")
     measured = stored(docs.select("doc_id", "source", quality_rules.statistics().alias("counts")), "text-counts")
-    hosts = quality_rules.distrusted_hosts(measured, "source", "counts")
+    hosts = quality_rules.host_limits(measured, "source", "counts")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality_rules.judge(measured, hosts, "source", "counts")
     return judged.select("doc_id", *[f"counts.{c}" for c in counts], "base_failed", "kept")

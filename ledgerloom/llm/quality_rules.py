@@ -1,11 +1,14 @@
 """Quality rules judged per document and per host.
 
 A document that fails a hard rule is rejected on its own.  The other rules are
-noisy for a single text, so they act through hosts: rule failures are counted
-per host, each rate is shrunk towards the rate of all hosts with an empirical
-beta prior (a host with few documents stays near the mean), and only on hosts
-whose shrunk rate passes ``limit`` does failing the rule cost a document its
-place.  One bad page never condemns a clean one.
+noisy for a single text, so its own evidence, how many times over the limit it is,
+is weighed with the record of its host.  Rule failures are counted per host, and
+each rate is shrunk towards the rate of all hosts with an empirical beta prior (a
+host with few documents stays near the mean).  The rate gives the odds that a
+failure is a real one before the text is seen, and they grow with the power
+``EVIDENCE`` of the excess.  Clear failures thus cost a document its place on any
+host, slight ones only on hosts where they are common.  One bad page never
+condemns a clean one.
 
 A null text has no words and fails the hard rules.  A null host is one host of
 its own.  Repeated rows count as often as they occur.
@@ -30,12 +33,15 @@ HARD = {
     "few_words": lambda s: s["n_words"] < 10,
     "repetition": lambda s: 100 * s["n_repeat_words"] > 20 * s["n_words"],
 }
-#: Rules that count only on hosts where they fail often.
+#: How many times over its limit a document is; above one, the rule fails.
 SOFT = {
-    "symbols": lambda s: 10 * s["n_symbols"] > s["n_words"],
-    "copied_lines": lambda s: 10 * s["n_dup_lines"] > 3 * s["n_lines"],
-    "word_length": lambda s: (s["word_chars"] < 3 * s["n_words"]) | (s["word_chars"] > 12 * s["n_words"]),
+    "symbols": lambda s: 10 * s["n_symbols"] / F.greatest(s["n_words"], F.lit(1)),
+    "copied_lines": lambda s: 10 * s["n_dup_lines"] / F.greatest(3 * s["n_lines"], F.lit(1)),
+    "word_length": lambda s: F.greatest(s["word_chars"] / F.greatest(12 * s["n_words"], F.lit(1)), 3 * s["n_words"] / F.greatest(s["word_chars"], F.lit(1))),
 }
+EVIDENCE = 8
+#: An excess that no host's record excuses.
+CLEAR = 2.0
 
 
 def measure(text: bytes) -> tuple[int, ...]:
@@ -79,24 +85,26 @@ def hard_failure(counts: str) -> Column:
     return HARD["few_words"](F.col(counts)) | HARD["repetition"](F.col(counts))
 
 
-def distrusted_hosts(measured: DataFrame, host: str, counts: str, limit: float = 0.5) -> DataFrame:
-    """Hosts on which some soft rule fails too often: ``host`` and one boolean
-    per rule.
+def host_limits(measured: DataFrame, host: str, counts: str) -> DataFrame:
+    """``host`` and, for each soft rule, the excess from which failing it costs a
+    document its place there: from 1, any failure, to ``CLEAR``.
 
     The beta prior of a rule comes from the mean and the variance of the
     failure rates over all hosts (method of moments).  Map tasks send one row
     per host, so a host with a third of all documents is no hot group.
     """
-    fails = [F.count_if(rule(F.col(counts))).alias(name) for name, rule in SOFT.items()]
+    fails = [F.count_if(excess(F.col(counts)) > 1).alias(name) for name, excess in SOFT.items()]
     hosts = measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), *fails)
     rates = [f(F.col(x) / F.col("n")).alias(f"{x}_{y}") for x in SOFT for y, f in (("mean", F.avg), ("var", F.var_samp))]
     spread = hosts.agg(*rates).first()
-    verdict = []
+    limits = []
     for name in SOFT:
         mean, var = spread[f"{name}_mean"] or 0.0, spread[f"{name}_var"] or 0.0
         weight = max(mean * (1 - mean) / var - 1, 1.0) if var > 0 else 1e6
-        verdict.append(((F.col(name) + weight * mean) / (F.col("n") + weight) > limit).alias(name))
-    return hosts.select("host", *verdict).where(" OR ".join(SOFT))
+        real, other = F.col(name) + weight * mean, F.col("n") - F.col(name) + weight * (1 - mean)
+        excused = F.when(real > 0, F.pow(other / F.greatest(real, F.lit(1e-9)), F.lit(1 / EVIDENCE))).otherwise(CLEAR)
+        limits.append(F.least(F.greatest(excused, F.lit(1.0)), F.lit(CLEAR)).alias(name))
+    return hosts.select("host", *limits)
 
 
 def judge(measured: DataFrame, hosts: DataFrame, host: str, counts: str) -> DataFrame:
@@ -104,7 +112,8 @@ def judge(measured: DataFrame, hosts: DataFrame, host: str, counts: str) -> Data
     listed = broadcast_if_bounded(hosts.select(F.struct("*").alias("_host")))
     joined = measured.join(listed, F.col(host).eqNullSafe(F.col("_host.host")), "left")
     condemned = F.lit(False)
-    for name, rule in SOFT.items():
-        condemned |= F.coalesce(F.col(f"_host.{name}"), F.lit(False)) & rule(F.col(counts))
+    for name, excess in SOFT.items():
+        found = excess(F.col(counts))
+        condemned |= (found > 1) & (found >= F.coalesce(F.col(f"_host.{name}"), F.lit(CLEAR)))
     failed = hard_failure(counts)
     return joined.withColumns({"base_failed": failed, "kept": ~failed & ~condemned}).drop("_host")

@@ -46,6 +46,16 @@ def test_quality_statistics_of_odd_rows(docs):
     assert counts[5] == counts[6] == 0 and counts[None] == 30_000
 
 
+def test_clear_failures_cost_a_place_on_any_host_and_slight_ones_on_bad_hosts(spark):
+    # Counts are made up for the test: 100 words, of which some are symbols.
+    symbols = {"clean": [0] * 98 + [11, 40], "bad": [12] * 98 + [0, 11]}
+    rows = [(host, k, (100, 500, n, 0, 0, 5)) for host, found in symbols.items() for k, n in enumerate(found)]
+    measured = spark.createDataFrame(rows, "host string, k int, counts struct<" + ", ".join(f"{x}: long" for x in quality_rules.FIELDS) + ">")
+    judged = quality_rules.judge(measured, quality_rules.host_limits(measured, "host", "counts"), "host", "counts")
+    kept = {(r.host, r.k): r.kept for r in judged.where("k > 97").collect()}
+    assert kept == {("clean", 98): True, ("clean", 99): False, ("bad", 98): True, ("bad", 99): False}
+
+
 def test_contamination(spark, docs):
     benchmark = spark.createDataFrame([(1, " ".join(BASE[40:55])), (2, None), (None, "two words")], "item_id long, text string")
     found = docs.select("doc_id", decontamination.contamination(docs, benchmark).alias("f")).select("doc_id", decontamination.hit_words("f").alias("n"), "f.items")
