@@ -91,7 +91,7 @@ def test_passages_are_found_at_the_guaranteed_length():
 
 def test_tables_never_outnumber_customers():
     counts = np.array([0, 1, 2, 50, 100_000])
-    tables = seat(counts, np.full(5, 0.5), np.arange(5, dtype=np.uint64))
+    tables = seat(counts, np.full(5, 5), np.full(5, 50), np.full(5, 500), 0.7, np.arange(5, dtype=np.uint64))
     assert tables[:2].tolist() == [0, 1] and (tables <= counts).all() and (tables[2:] >= 1).all()
 
 
@@ -101,3 +101,8 @@ def test_archives_of_many_records_are_read_whole():
     archive = b"".join(gzip.compress(warc._record(row, "2024-01-01T00:00:00Z")) for row in rows)
     found = [(headers["warc-record-id"], block.split(b"\r\n\r\n", 1)[1]) for headers, block in warc.parse(archive)]
     assert found == [(f"<urn:page:{k}>", p) for k, p in enumerate(payloads)]
+
+
+def test_customers_open_more_tables_for_words_with_tables_in_other_contexts():
+    rare, common = (seat(np.array([1000]), np.array([n]), np.array([500]), np.array([10_000]), 0.7, np.array([1], np.uint64)) for n in (0, 5000))
+    assert 1 <= rare[0] < common[0] <= 1000
