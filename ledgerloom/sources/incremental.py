@@ -7,9 +7,8 @@ key.  Target rows never vanish.  The first run, or a full refresh, takes
 every source row.  Because the mark is strict, replaying a consumed load is
 a no-op, and any split of the loads into runs gives the same table.
 
-The merged state is committed as a new version of a
-:class:`~ledgerloom.sources.store.VersionedTable`, so the table is never
-overwritten while being read.
+Only the buckets of a :class:`~ledgerloom.sources.keyed.KeyedTable` that the taken
+rows fall into are read and written, so a run costs what its loads bring.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.rows import distinct_rows, latest_per_key
-from ledgerloom.sources.store import VersionedTable
+from ledgerloom.sources.keyed import KeyedTable
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -43,9 +42,8 @@ def merge_newest(target: DataFrame | None, rows: DataFrame, keys: Sequence[str],
 
 
 def incremental_merge(
-    table: VersionedTable,
+    table: KeyedTable,
     source: DataFrame,
-    keys: Sequence[str] = ("loan_id",),
     ts: str = "loaded_at",
     full_refresh: bool = False,
 ) -> DataFrame:
@@ -53,10 +51,7 @@ def incremental_merge(
     target = None if full_refresh else table.read()
     mark = high_water_mark(target, ts)
     batch = source if mark is None else source.where(F.col(ts) > F.lit(mark))
-    if target is not None and batch.isEmpty():
-        return target
-    table.commit(merge_newest(target, batch, keys, ts))
-    return table.read()
+    return table.merge(batch, lambda stored, rows: merge_newest(stored, rows, table.keys, ts), replace=full_refresh)
 
 
 def merge_newer_than_stored(

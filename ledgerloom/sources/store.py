@@ -87,11 +87,15 @@ def current_path(spark: SparkSession, root: str) -> str:
     return root if latest is None else VersionedTable(spark, root).version_path(latest)
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``."""
+    fs, hpath, _ = _fs_and_path(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
 def table_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the tables stored as ``<name>.parquet`` in ``folder``."""
-    fs, hpath, _ = _fs_and_path(spark, folder)
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))
+    return [n.removesuffix(".parquet") for n in folder_names(spark, folder) if n.endswith(".parquet")]
 
 
 def scratch_root(spark: SparkSession, purpose: str) -> str:

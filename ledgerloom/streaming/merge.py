@@ -1,13 +1,13 @@
-"""Structured Streaming merge of landing files into a keyed table.
-
-Landing files are read as a file stream with a declared schema.  Each
-micro-batch is merged into a :class:`~ledgerloom.sources.store.VersionedTable`
-with a per-key comparison of ``loaded_at`` (a load split across micro-batches
-is therefore not skipped).  The merge keeps stored rows on ties, so a batch
-replayed after a failure changes nothing, whichever versions the table already
-has and whoever wrote them; the stream checkpoint records which files were consumed, so a
-restart neither loses nor doubles rows.  ``trigger(availableNow=True)``
-drains the files present and stops.
+"""Structured Streaming merges into keyed tables.
+
+Each micro-batch is merged into a :class:`~ledgerloom.sources.keyed.KeyedTable` and
+writes only the buckets of its keys.  The stream's checkpoint records what was
+consumed, so a restart loses nothing; a batch that is replayed after a failure must
+change nothing, which is up to the merge.  ``trigger(availableNow=True)`` drains what
+has arrived and stops.
+
+:func:`stream_merge` does so for landing files.  It compares ``loaded_at`` per key, so a
+load split across micro-batches is not skipped, and keeps stored rows on ties.
 """
 
 from __future__ import annotations
@@ -18,22 +18,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.incremental import merge_newer_than_stored
-from ledgerloom.sources.store import VersionedTable
+from ledgerloom.sources.keyed import Combine, KeyedTable
 
 
-def merge_batch_into(
-    table: VersionedTable,
-    keys: Sequence[str],
-    ts: str,
-    stage: Callable[[DataFrame], DataFrame] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each micro-batch into ``table``."""
+def read_files(spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``source_dir``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(source_dir)
+
+
+def drain(stream: DataFrame, table: KeyedTable, combine: Combine, checkpoint: str, output_mode: str = "append", timeout_seconds: float | None = None) -> DataFrame:
+    """Merge all that ``stream`` has into ``table`` and return the table's rows.
+
+    Starting again with the same ``checkpoint`` resumes after the last micro-batch.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = stage(batch) if stage is not None else batch
-        table.commit(merge_newer_than_stored(table.read(), rows, keys, ts))
+        batch.persist()
+        table.merge(batch, combine)
+        batch.unpersist()
 
-    return merge
+    writer = stream.writeStream.foreachBatch(merge).outputMode(output_mode)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination(timeout_seconds)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError("the stream did not end in time")
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return table.read()
 
 
 def stream_merge(
@@ -48,24 +63,10 @@ def stream_merge(
     max_files_per_trigger: int | None = None,
     timeout_seconds: float | None = None,
 ) -> DataFrame:
-    """Drain the Parquet files in ``source_dir`` into the table and return
-    its state.  Restarting with the same ``checkpoint_location`` resumes
-    after the last committed micro-batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
-    table = VersionedTable(spark, table_root)
-    query = (
-        stream.writeStream.foreachBatch(merge_batch_into(table, keys, ts, stage))
-        .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("stream did not drain its files in time")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return table.read()
+    """Drain the Parquet files in ``source_dir`` into the table and return its rows."""
+
+    def combine(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return merge_newer_than_stored(stored, stage(rows) if stage is not None else rows, keys, ts)
+
+    stream = read_files(spark, source_dir, schema, max_files_per_trigger)
+    return drain(stream, KeyedTable(spark, table_root, keys), combine, checkpoint_location, timeout_seconds=timeout_seconds)

@@ -15,6 +15,7 @@ from ledgerloom.plans import staging
 from ledgerloom.plans.publish import publish_semantic_views, validate_definitions, view_definitions
 from ledgerloom.sources import schemas
 from ledgerloom.sources.incremental import incremental_merge
+from ledgerloom.sources.keyed import KeyedTable
 from ledgerloom.sources.landing import append_rows, land_full_refresh, land_snapshot, upsert, upsert_table
 from ledgerloom.sources.reader import read_table
 from ledgerloom.sources.store import VersionedTable
@@ -49,13 +50,13 @@ LOG = [(1, "active", 1), (2, "active", 1), (1, "closed", 3), (3, "active", 3), (
 
 def test_incremental_merge_mark_and_reruns(spark, tmp_dir):
     rows = staged(spark, LOG)
-    table = VersionedTable(spark, f"{tmp_dir}/loans")
-    incremental_merge(table, rows.where(f"loaded_at <= '{load(1)}'"), ["loan_id"])
-    mid = incremental_merge(table, rows.where(f"loaded_at <= '{load(3)}'"), ["loan_id"])
+    table = KeyedTable(spark, f"{tmp_dir}/loans", ["loan_id"])
+    incremental_merge(table, rows.where(f"loaded_at <= '{load(1)}'"))
+    mid = incremental_merge(table, rows.where(f"loaded_at <= '{load(3)}'"))
     assert state(mid) == [(1, "closed", load(3)), (2, "active", load(1)), (3, "active", load(3))]
-    final = incremental_merge(table, rows, ["loan_id"])
+    final = incremental_merge(table, rows)
     versions = table.latest_version()
-    again = incremental_merge(table, rows, ["loan_id"])
+    again = incremental_merge(table, rows)
     assert table.latest_version() == versions
     assert state(again) == state(final) == [
         (1, "closed", load(3)),
@@ -64,8 +65,8 @@ def test_incremental_merge_mark_and_reruns(spark, tmp_dir):
     ]
     # a row at the mark is skipped, as is a late row below it; nothing is deleted
     late = staged(spark, [(2, "active", 5), (4, "active", 2)])
-    assert state(incremental_merge(table, late, ["loan_id"])) == state(final)
-    rebuilt = incremental_merge(table, rows, ["loan_id"], full_refresh=True)
+    assert state(incremental_merge(table, late)) == state(final)
+    rebuilt = incremental_merge(table, rows, full_refresh=True)
     assert state(rebuilt) == state(final)
 
 
@@ -74,9 +75,9 @@ def test_any_split_into_runs_gives_same_table(spark, tmp_dir):
     days = [1, 3, 5]
     results = set()
     for cut in itertools.combinations(days, 2):
-        table = VersionedTable(spark, f"{tmp_dir}/split-{'-'.join(map(str, cut))}")
+        table = KeyedTable(spark, f"{tmp_dir}/split-{'-'.join(map(str, cut))}", ["loan_id"])
         for d in (*cut, 5):
-            out = incremental_merge(table, rows.where(f"loaded_at <= '{load(d)}'"), ["loan_id"])
+            out = incremental_merge(table, rows.where(f"loaded_at <= '{load(d)}'"))
         results.add(tuple(state(out)))
     assert len(results) == 1
 
@@ -104,13 +105,13 @@ def test_stream_merge_restarts_and_file_order(spark, tmp_dir):
 
 def test_stream_into_a_table_with_earlier_versions(spark, tmp_dir):
     """No row of a stream is lost when the table has versions of its own."""
-    table = VersionedTable(spark, f"{tmp_dir}/table")
+    table = KeyedTable(spark, f"{tmp_dir}/table", ["loan_id"])
 
     def stage(batch):
         return staging.stage_loan_rows(batch, dt.datetime(2024, 2, 1, tzinfo=UTC))
 
     for day in (1, 3):
-        incremental_merge(table, stage(spark.createDataFrame(loan_rows([r for r in LOG if r[2] <= day]), schemas.LENDING_LOANS)), ["loan_id"])
+        incremental_merge(table, stage(spark.createDataFrame(loan_rows([r for r in LOG if r[2] <= day]), schemas.LENDING_LOANS)))
     spark.createDataFrame(loan_rows([r for r in LOG if r[2] == 5]), schemas.LENDING_LOANS).write.parquet(f"{tmp_dir}/in/f")
     for checkpoint in ("first", "second"):
         args = (f"{tmp_dir}/in/*/*.parquet", schemas.LENDING_LOANS, f"{tmp_dir}/table", f"{tmp_dir}/{checkpoint}", ["loan_id"])
