@@ -30,7 +30,6 @@ from ledgerloom.functions.keys import surrogate_key
 from ledgerloom.operators.drill import drill_across
 from ledgerloom.operators.intervals import expand_to_months
 from ledgerloom.operators.rows import newest_rows_per_key
-from ledgerloom.operators.sizing import broadcast_if_bounded
 from ledgerloom.plans.dimensions import Calendar
 
 ALL_SNAPSHOTS = "all_snapshots"
@@ -110,9 +109,8 @@ def monthly_repayments(stg_repayments: DataFrame, stg_loans: DataFrame) -> DataF
             "completed"
         )
     )
-    loans = broadcast_if_bounded(stg_loans.select("loan_id", "branch_id"))
     return (
-        per_loan.join(loans, "loan_id", "inner")
+        per_loan.join(stg_loans.select("loan_id", "branch_id"), "loan_id", "inner")
         .groupBy(*KEYS)
         .agg(F.sum("completed").cast(MONEY_TOTAL).alias("repayment_amount"))
     )
@@ -125,6 +123,15 @@ def active_policy_months(policies: DataFrame, calendar: Calendar) -> DataFrame:
     return expand_to_months(active, "coverage_start_date", "coverage_end_date", calendar.start, calendar.end)
 
 
+def credited_policy_months(
+    stg_policies: DataFrame, customer_360: DataFrame, calendar: Calendar, attribution: str = ALL_SNAPSHOTS
+) -> DataFrame:
+    """``active_policy_months`` in every branch found on the holder's customer
+    360 rows."""
+    branches = holder_branch_weights(customer_360, attribution).select("policy_holder_id", "branch_id")
+    return active_policy_months(stg_policies.join(branches, "policy_holder_id"), calendar)
+
+
 def monthly_active_policies(
     stg_policies: DataFrame,
     customer_360: DataFrame,
@@ -133,8 +140,7 @@ def monthly_active_policies(
 ) -> DataFrame:
     """Distinct active policies covering any day of the month, per branch
     found on the holder's customer 360 rows."""
-    branches = holder_branch_weights(customer_360, attribution).select("policy_holder_id", "branch_id")
-    credited = active_policy_months(stg_policies.join(branches, "policy_holder_id"), calendar)
+    credited = credited_policy_months(stg_policies, customer_360, calendar, attribution)
     return credited.groupBy(*KEYS).agg(F.count_distinct("policy_id").alias("active_policy_count"))
 
 
@@ -149,11 +155,10 @@ def monthly_claims(
     Each claim adds its amount once per usable customer 360 row of its
     holder; the weight carries that multiplicity through one aggregated row.
     """
-    pols = broadcast_if_bounded(stg_policies.select("policy_id", "policy_holder_id"))
     per_holder = (
         stg_claims.groupBy("policy_id", month_start(utc_date("filed_at")).alias("month_start_date"))
         .agg(F.sum("claim_amount").alias("amount"))
-        .join(pols, "policy_id", "inner")
+        .join(stg_policies.select("policy_id", "policy_holder_id"), "policy_id", "inner")
         .groupBy("policy_holder_id", "month_start_date")
         .agg(F.sum("amount").alias("amount"))
     )
@@ -165,15 +170,15 @@ def monthly_claims(
     )
 
 
-def monthly_cross_sell(
+def cross_sell_customers(
     stg_loans: DataFrame,
     stg_policies: DataFrame,
     customer_360: DataFrame,
     calendar: Calendar,
     attribution: str = ALL_SNAPSHOTS,
 ) -> DataFrame:
-    """Distinct masters with a loan disbursed at a branch in a month and an
-    active policy credited to the same branch in the same month."""
+    """Masters with a loan disbursed at a branch in a month and an active policy
+    credited to the same branch in the same month, each once."""
     loan_side = stg_loans.select(
         "lending_customer_id", "branch_id", month_start("disbursement_date").alias("month_start_date")
     ).distinct()
@@ -201,11 +206,19 @@ def monthly_cross_sell(
         *KEYS, "master_customer_id"
     ).distinct()
 
-    return (
-        loan_masters.join(policy_masters, [*KEYS, "master_customer_id"], "inner")
-        .groupBy(*KEYS)
-        .agg(F.count(F.lit(1)).alias("cross_sell_customer_count"))
-    )
+    return loan_masters.join(policy_masters, [*KEYS, "master_customer_id"], "inner")
+
+
+def monthly_cross_sell(
+    stg_loans: DataFrame,
+    stg_policies: DataFrame,
+    customer_360: DataFrame,
+    calendar: Calendar,
+    attribution: str = ALL_SNAPSHOTS,
+) -> DataFrame:
+    """How many ``cross_sell_customers`` each branch has in a month."""
+    found = cross_sell_customers(stg_loans, stg_policies, customer_360, calendar, attribution)
+    return found.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("cross_sell_customer_count"))
 
 
 def mart_branch_monthly_performance(

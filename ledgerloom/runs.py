@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import DEFAULT_AS_OF
 from ledgerloom.operators import quality
-from ledgerloom.plans import applications, checks, cohorts, identity, persons, semantic
+from ledgerloom.plans import applications, checks, cohorts, drilldown, identity, persons, review, semantic
 from ledgerloom.plans.mart import LATEST
 from ledgerloom.plans.metric_request import metric_request
 from ledgerloom.plans.publish import publish_models, publish_semantic_views, reconcile_semantic_totals
@@ -92,6 +92,10 @@ def match_method_summary(spark, landing_dir):
     return identity.match_method_summary(_wh(spark, landing_dir).customer_identity_crosswalk)
 
 
+def identity_review_candidates(spark, landing_dir):
+    return review.identity_review_candidates(_wh(spark, landing_dir).customer_identity_crosswalk)
+
+
 def cross_system_customers(spark, landing_dir):
     dim = _wh(spark, landing_dir).dim_customer
     return dim.where(
@@ -199,6 +203,10 @@ def mart_branch_monthly_performance_latest(spark, landing_dir):
 
 
 # metrics and views ------------------------------------------------------------
+def mart_measure_drilldown(spark, landing_dir):
+    return drilldown.mart_measure_drilldown(_wh(spark, landing_dir))
+
+
 def mart_simple_metrics(spark, landing_dir):
     return semantic.mart_simple_metrics(_wh(spark, landing_dir).mart_branch_monthly_performance)
 
