@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, lexical_search, merge_automaton, mixing, ngram_join, periodic_runs, personal_data, pitman_yor, preference_ranking, quality_rules, sharding, token_files, warc
+from ledgerloom.llm.storage import in_small_batches
 from ledgerloom.sources.reader import read_table
 from ledgerloom.sources.store import stored
 
@@ -89,7 +90,7 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     The tokenizer file is looked up in the folder named by ``TOKENIZER_DIR``.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return token_files.encode_corpus(read_table(spark, folder, "documents"), path)
+    return token_files.encode_corpus(in_small_batches(read_table(spark, folder, "documents")), path)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +106,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_of_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that best match the words of each benchmark item."""
-    index = stored(lexical_search.build_index(read_table(spark, folder, "documents")), "posting-lists")
+    index = stored(lexical_search.build_index(in_small_batches(read_table(spark, folder, "documents"))), "posting-lists")
     return lexical_search.search(index, read_table(spark, folder, "benchmark"))
 
 
@@ -116,7 +117,7 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     The tokenizer file is looked up in the folder named by ``TOKENIZER_DIR``.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
-    found = read_table(spark, folder, "documents").select("doc_id", merge_automaton.tokenized("text", path).alias("found"))
+    found = in_small_batches(read_table(spark, folder, "documents")).select("doc_id", merge_automaton.tokenized("text", path).alias("found"))
     ids = F.array_join(F.col("found.ids").cast("array<string>"), " ")
     return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
@@ -124,7 +125,7 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_phrases(docs: DataFrame) -> DataFrame:
     """Per document: how many runs of a repeated phrase it has, the one with most
     repeats, and digests of all runs and of the text with each phrase said once."""
-    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("found"))
+    found = in_small_batches(docs).select("doc_id", periodic_runs.periodic_runs("text").alias("found"))
     most = F.array_max(F.transform("found.runs", lambda x: F.struct(x["length"] / x["period"], -x["start"], -x["period"], x["length"].alias("length"))))
     listed = F.array_join(F.transform("found.runs", lambda x: F.format_string("%d,%d,%d\n", x["start"], x["length"], x["period"])), "")
     return found.select("doc_id", F.size("found.runs").cast("long").alias("n_runs"), most.alias("most"), listed.alias("listed"), "found.collapsed").select(

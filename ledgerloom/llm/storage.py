@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.store import scratch_root
 
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts`` as they are; from now on the session sends rows to Python a few
+    megabytes at a time, so that workers hold few long texts at once."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return texts
+
 
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new folder name on shared storage, as a URI that tasks can open."""

@@ -108,8 +108,8 @@ class Encoder:
     The tokenizer never merges across a space or line feed that something
     visible follows, nor a letter with a full stop or comma, so a text can be
     cut there; the pieces give the ids of the whole text.  Only texts with three
-    or more white-space characters in a row are encoded at once.  Texts name no
-    special tokens: their strings are ordinary text.
+    or more white-space characters in a row are encoded at once, and those with the
+    string of an added token, which stands for that token.
     """
 
     LIMIT = 1_000_000  # pieces remembered; the memory is then emptied
@@ -118,7 +118,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.at_once = re.compile("|".join([_LONG_SPACE, *map(re.escape, added)]))
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
@@ -135,11 +136,10 @@ class Encoder:
         end = np.array([end_id], self.kind).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, x)) + end, self.kind) for x in cut]
 
-    @staticmethod
-    def pieces(text: str) -> list[str]:
+    def pieces(self, text: str) -> list[str]:
         """Words without the space before them, a line feed before them kept.
         What no space precedes is marked by a carriage return at its end."""
-        if _LONG_SPACE.search(text):
+        if self.at_once.search(text):
             return [f"{text}\r"]
         first, *rest = text.replace("\n", " \n").split(" ")
         return [f"{first}\r", *rest]
@@ -152,7 +152,7 @@ class Encoder:
         return piece if piece.startswith("\n") else f" {piece}"
 
 
-_LONG_SPACE = re.compile(r"\s\s\s|\r|\s\s\Z")
+_LONG_SPACE = r"\s\s\s|\r|\s\s\Z"
 _encoders: dict[str, Encoder] = {}
 
 

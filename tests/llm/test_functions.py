@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from ledgerloom.llm import decontamination, mixing, personal_data, quality_rules, sharding, token_files, warc
 from ledgerloom.llm.pitman_yor import seat
@@ -27,9 +28,9 @@ def test_token_file_round_trip():
 
 @pytest.mark.parametrize("text", ["", " ", "a b", "Foo.\nBar,  baz", "a \n\n\n b", "it's, ok.\n\n", "x\r\ny", "é, <|endoftext|>"])
 def test_pieces_give_the_ids_of_the_whole_text(text):
-    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert encoder.encode([text], 0)[0].tolist() == [*whole, 0]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert token_files.Encoder(path).encode([text], 0)[0].tolist() == [*whole, 0]
 
 
 def test_every_source_stays_within_a_block_of_its_share():
