@@ -45,12 +45,16 @@ MODELS = {
     MART: Model(("branch_id",), time="month_start_date"),
 }
 
+#: Stands for the day of a fact's own time, by which it refers to the calendar.
+DAY = "calendar_day"
+
 #: Key -> the model that it refers to, and the attributes found there.
 REFERENCES = {
     "loan_id": ("fct_loan_disbursement", ("loan_status",)),
     "policy_id": ("fct_policy", ("product_type", "policy_status")),
     "customer_key": ("dim_customer", ("primary_branch_id", "match_method")),
     "branch_key": ("dim_branch", ("branch_name", "city")),
+    DAY: ("dim_date", ("year_number", "month_number", "month_name", "year_month_label", "iso_day_of_week", "is_weekend")),
 }
 
 #: Metric -> its model and the column that it adds up (None counts rows).
@@ -78,7 +82,8 @@ def _references(model: str, attributes: Sequence[str], grain: str | None) -> dic
     found: dict[str, list[str]] = {}
     for name in attributes:
         if name not in MODELS[model].attributes:
-            key = next((k for k in MODELS[model].keys if name in REFERENCES[k][1]), None)
+            days = (DAY,) if model.startswith("fct_") else ()
+            key = next((k for k in (*MODELS[model].keys, *days) if name in REFERENCES[k][1]), None)
             if key is None:
                 raise ValueError(f"metrics of {model} can't be split by {name}")
             found.setdefault(key, []).append(name)
@@ -100,6 +105,8 @@ def _totals(
     rows = getattr(warehouse, model)
     if grain:
         rows = rows.withColumn(bucket, time_bucket(utc_date(MODELS[model].time), grain))
+    if DAY in references:
+        rows = rows.withColumn(DAY, utc_date(MODELS[model].time))
     kept = [a for a in attributes if a in MODELS[model].attributes] + ([bucket] if grain else [])
     for name in set(where) & set(kept):
         rows = rows.where(F.col(name).isin(*where[name]))
@@ -110,7 +117,8 @@ def _totals(
     while keys:
         key = keys.pop(0)
         target, names = REFERENCES[key][0], references[key]
-        rows = rows.join(getattr(warehouse, target).select(key, *names), key, "left")
+        lookup = getattr(warehouse, target).withColumnRenamed("date_day", DAY) if key == DAY else getattr(warehouse, target)
+        rows = rows.join(lookup.select(key, *names), key, "left")
         for name in set(where) & set(names):
             rows = rows.where(F.col(name).isin(*where[name]))
         kept += names

@@ -148,20 +148,23 @@ LAYERS = ("staging", "intermediate", "marts")
 
 def materialize(df: DataFrame, layer: str, name: str, kind: str = "table", path: str | None = None) -> DataFrame:
     """Publish a model in a layer namespace (``staging``, ``intermediate``
-    or ``marts``) as a ``view`` (a temporary view named ``<layer>__<name>``,
-    recomputed per use) or a ``table`` (stored as Parquet, at ``path`` when
-    given, in the catalog database named after the layer, created if
-    missing).  Returns the published relation."""
+    or ``marts``), a catalog database that is created if missing.
+
+    A ``table`` is stored as Parquet, at ``path`` when given.  A ``view`` reads the
+    model's rows of this run from a folder of their own, so that it outlasts the
+    session; a later run replaces the view.  Returns the published relation.
+    """
     if layer not in LAYERS:
         raise ValueError(f"layer must be one of {LAYERS}")
     spark = df.sparkSession
-    if kind == "view":
-        view = f"{layer}__{name}"
-        df.createOrReplaceTempView(view)
-        return spark.table(view)
-    if kind != "table":
+    if kind not in ("view", "table"):
         raise ValueError("kind must be 'view' or 'table'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    if kind == "view":
+        folder = f"{path or scratch_root(spark, name)}/run-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{folder}`")
+        return spark.table(f"{layer}.{name}")
     writer = df.write.mode("overwrite").format("parquet")
     if path is not None:
         writer = writer.option("path", path)

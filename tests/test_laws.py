@@ -114,3 +114,21 @@ def test_publishing_models_again_gives_the_same_report(spark, data_dir):
     first, second = ({tuple(r) for r in runs.build_models(spark, root).collect()} for _ in range(2))
     assert first == second and len(first) == 20
     assert ("marts", "dim_date", "table", 1601) in first
+
+
+def test_fact_metrics_by_attributes_of_days(spark, data_dir):
+    wh = Warehouse(use_utc(spark), f"{data_dir}/sf0.001")
+    metrics = ["fct_total_repayment_amount", "fct_total_claim_amount"]
+    found = {r.is_weekend: (r[1], r[2]) for r in metric_request(wh, metrics, ["is_weekend"]).collect()}
+    for k, (fact, day, amount) in enumerate((("fct_repayment", "paid_at", "repayment_amount"), ("fct_claim", "filed_at", "claim_amount"))):
+        rows = getattr(wh, fact).groupBy((F.weekday(day) > 4).alias("off")).agg(F.sum(amount)).collect()
+        assert {off: total for off, total in rows} == {off: totals[k] for off, totals in found.items()}
+    by_day = metric_request(wh, metrics, ["month_number"], "day", {"is_weekend": [True]})
+    assert by_day.where(F.weekday("date_day") < 5).isEmpty() and not by_day.isEmpty()
+
+
+def test_published_models_can_be_read_by_other_sessions(spark, data_dir):
+    runs.build_models(spark, f"{data_dir}/sf0.001").collect()
+    other = spark.newSession()
+    for name in ("staging.stg_lending_branches", "intermediate.int_customer_360", "marts.dim_branch"):
+        assert not other.table(name).isEmpty()
