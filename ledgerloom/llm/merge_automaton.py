@@ -32,6 +32,10 @@ RESULT = "ids array<int>, decoded string"
 _RESULT = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
+#: The last Latin letter that is never composed of, nor changed by, its neighbours.
+LATIN = "\u024f"
+
+
 class Arcs(dict):
     """Whether a state has an arc, looked up in the merges once while remembered."""
 
@@ -40,10 +44,11 @@ class Arcs(dict):
     def __init__(self, automaton: Automaton) -> None:
         self.automaton = automaton
 
-    def __missing__(self, arc: tuple[tuple[int, int], int]) -> bool:
+    def __missing__(self, arc: int) -> bool:
+        """``arc``: a state times the number of tokens, plus a token."""
         if len(self) >= self.LIMIT:
             self.clear()
-        found = self[arc] = self.automaton.allows(*arc)
+        found = self[arc] = self.automaton.allows(*divmod(arc, self.automaton.tokens))
         return found
 
 
@@ -53,12 +58,13 @@ class Automaton:
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str = "") -> None:
         self.vocabulary, self.end = vocabulary, end
         self.longest = max(map(len, vocabulary), default=0)
-        size = max(vocabulary.values(), default=-1) + 1
+        self.tokens = size = max(vocabulary.values(), default=-1) + 1
+        self.steps = len(merges) + 1
         #: Of each token: the state its arcs lead to, its left part, the merge that made it.
-        self.after, self.left, self.made = [(0, 0)] * size, [-1] * size, [0] * size
-        #: A state is a line of copies and the last merge that it has seen.  Of each line:
-        #: the state first copied, and the arcs taken with their merges.
-        self.origin, self.taken = [(0, 0)], [{}]
+        self.after, self.left, self.made = [0] * size, [-1] * size, [0] * size
+        #: A state is a line of copies, times ``steps``, plus the last merge that it has
+        #: seen.  Of each line: the state first copied, and the arcs taken with their merges.
+        self.origin, self.taken = [0], [{}]
         self.line: dict[int, int] = {}
         for step, (u, v) in enumerate(merges, 1):
             self._add_gadget(step, vocabulary[u], vocabulary[v], vocabulary[u + v])
@@ -72,19 +78,19 @@ class Automaton:
             self.origin.append(self.after[u])
             self.taken.append({})
         self.taken[self.line[u]][v] = step
-        self.after[u] = (self.line[u], step)
+        self.after[u] = self.line[u] * self.steps + step
 
-    def allows(self, state: tuple[int, int], token: int) -> bool:
+    def allows(self, state: int, token: int) -> bool:
         """Whether ``state`` has an arc ``token``."""
-        line, seen = state
-        while line:
+        while state:
+            line, seen = divmod(state, self.steps)
             taken, part, until = self.taken[line], token, seen
             while part >= 0:
                 if taken.get(part, until + 1) <= until:
                     return False
                 until = min(until, self.made[part])
                 part = self.left[part]
-            line, seen = self.origin[line]
+            state = self.origin[line]
         return True
 
     def encode(self, word: str) -> list[int]:
@@ -93,14 +99,14 @@ class Automaton:
         Longer arcs are tried first.  No place is reached twice, as the beginning of
         a word has one encoding too, so the search takes linear time.
         """
-        find, arcs, longest, size = self.vocabulary.get, self.arcs, self.longest, len(word)
+        find, arcs, tokens, longest, size = self.vocabulary.get, self.arcs, self.tokens, self.longest, len(word)
         path: list[int] = []
         starts: list[int] = []
-        at, state, to = 0, (0, 0), min(size, longest)
+        at, state, to = 0, 0, min(size, longest)
         while at < size:
             while to > at:
                 token = find(word[at:to] if to < size else word[at:] + self.end)
-                if token is not None and arcs[state, token]:
+                if token is not None and arcs[state * tokens + token]:
                     break
                 to -= 1
             if to > at:
@@ -111,7 +117,7 @@ class Automaton:
             elif path:
                 path.pop()
                 at, to = starts.pop(), at - 1
-                state = self.after[path[-1]] if path else (0, 0)
+                state = self.after[path[-1]] if path else 0
             else:
                 raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
         return path
@@ -123,7 +129,7 @@ class Encoder:
     What lies between white space is encoded once and remembered.
     """
 
-    LIMIT = 200_000  # pieces remembered; the memory is then emptied
+    LIMIT = 600_000  # pieces remembered; the memory is then emptied
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -136,12 +142,16 @@ class Encoder:
         self.automaton = Automaton(model["vocab"], [tuple(x) for x in model["merges"]], model["end_of_word_suffix"] or "")
         self.labels = {number: label for label, number in (model["vocab"] | added).items()}
         self.added = added
+        #: Letters as the tokenizer writes their bytes.
+        self.letters = {ord(x): self.split(x)[0][0] for x in map(chr, range(128, ord(LATIN) + 1)) if x.isalpha()}
         self.cuts = re.compile("|".join(f"({re.escape(x)})" for x in sorted(added, key=len, reverse=True)) or "(?!)")
         self.known: dict[str, list[int]] = {}
 
     def _piece(self, piece: str) -> list[int]:
-        if piece.isascii() and piece.isalpha():
-            return self.automaton.encode(piece.lower())
+        small = piece.lower()
+        if small.isalpha() and max(small) <= LATIN:  # one word, which no rule changes further
+            known = self.known.get(small) if small != piece else None
+            return known or self.automaton.encode(small if small.isascii() else small.translate(self.letters))
         if piece[-1:] in (".", ",") and piece[-2:-1].lower().isalpha():  # always a word of its own
             return [*(self.known.get(piece[:-1]) or self._piece(piece[:-1])), *self.automaton.encode(piece[-1])]
         return [x for word, _ in self.split(self.normalize(piece)) for x in self.automaton.encode(word)]
@@ -155,7 +165,7 @@ class Encoder:
         return list(chain.from_iterable(map(known.__getitem__, pieces)))
 
     def encode(self, text: str) -> list[int]:
-        if not self.cuts.search(text):
+        if not any(x in text for x in self.added):
             return self._plain(text)
         parts = (x for x in self.cuts.split(text) if x)
         return [y for x in parts for y in ([self.added[x]] if x in self.added else self._plain(x))]
