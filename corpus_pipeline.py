@@ -35,15 +35,23 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``row, text, doc``: each document and a number of its own."""
-    place = docs.select(F.struct("*").alias("doc"), "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    """``row, text, doc``: each document and a number of its own.
+
+    That is its id, or, where the id is null or shared, a number below all ids that
+    comes from the document's place in the files.
+    """
+    place = docs.select(F.struct("*").alias("doc"), "text", F.col("doc_id").alias("id"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     files = docs.select(F.col("_metadata.file_path").alias("file")).distinct()
     listed = stored(files.select("file", F.row_number().over(Window.orderBy("file")).cast("long").alias("number")), "files")
-    return place.join(broadcast_if_bounded(listed), "file").select((F.shiftleft("number", 32) + F.col("place")).alias("row"), "text", "doc")
+    shared = stored(docs.groupBy(F.col("doc_id").alias("shared")).count().where("count > 1 AND shared IS NOT NULL").select("shared"), "shared-ids")
+    lowest = min(docs.agg(F.min("doc_id")).first()[0] or 0, 0)
+    found = place.join(broadcast_if_bounded(listed), "file").join(broadcast_if_bounded(shared), F.col("id") == F.col("shared"), "left")
+    own = F.when(F.col("shared").isNull() & F.col("id").isNotNull(), F.col("id"))
+    return found.select(F.coalesce(own, F.lit(lowest) - F.shiftleft("number", 32) - F.col("place")).alias("row"), "text", "doc")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the lowest number of each group of near copies."""
     rows = numbered(in_small_batches(docs))
     groups = ngram_join.near_duplicates(rows, "row")
     copies = stored(groups.where("id <> component_id").select(F.col("id").alias("row")), "copies")
