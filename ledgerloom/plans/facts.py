@@ -5,10 +5,9 @@ Calendar lookups: the calendar is a contiguous day range and its
 arithmetic key instead of a join; facts dated outside the calendar are
 dropped exactly as an inner join to the calendar would drop them.
 
-Dimension lookups use :func:`ledgerloom.operators.asof.asof_join`.  Every
-lookup side (branch and customer versions, loans, policies) is broadcast
-only after a bounded row count; otherwise hot keys are split off and joined
-against a broadcast of their own few lookup rows, and the rest is shuffled.
+Dimension lookups use :func:`ledgerloom.operators.asof.asof_join`.  All
+lookups are plain joins: adaptive execution broadcasts a side that proves small
+and splits the partition of a hot key.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_of_literal, date_key, utc_date
 from ledgerloom.operators.asof import asof_join
-from ledgerloom.operators.sizing import broadcast_if_bounded
 from ledgerloom.plans.dimensions import Calendar
 
 MONEY_TOTAL = "decimal(24,2)"
@@ -205,7 +203,7 @@ def int_daily_loan_cashflow(stg_repayments: DataFrame, stg_loans: DataFrame) ->
             F.count(F.lit(1)).alias("repayment_event_count"),
         )
     )
-    loans = broadcast_if_bounded(stg_loans.select("loan_id", "lending_customer_id", "branch_id"))
+    loans = stg_loans.select("loan_id", "lending_customer_id", "branch_id")
     return daily.join(loans, "loan_id", "inner").select(
         "loan_id",
         "lending_customer_id",
