@@ -451,7 +451,8 @@ def _cc(kind: str, nullable: bool = False, unique: bool = False, enum: Sequence[
 
 
 # Declared contracts of the eight landing tables (type, nullability,
-# uniqueness and enums per column), version 1.0.0.
+# uniqueness and enums per column).
+CONTRACT_VERSION = "1.0.0"
 LANDING_CONTRACTS: dict[str, dict[str, ColumnContract]] = {
     "lending_branches": {
         "branch_id": _cc("integer"),

@@ -8,6 +8,8 @@ everybody, and all they hold, once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,19 @@ def customer_360_latest(customer_360: DataFrame) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
-def policy_coverage(stg_policies: DataFrame, latest: DataFrame, calendar: Calendar) -> DataFrame:
-    """Active policies and the people whom they cover, per branch and month,
-    credited through the holder's newest record only."""
+def covered_people(stg_policies: DataFrame, latest: DataFrame, calendar: Calendar) -> DataFrame:
+    """Active policies with their person, per branch and month, credited through the
+    holder's newest record only."""
     holders = latest.where((F.col("source_system") == "insurance_core") & F.col("primary_branch_id").isNotNull()).select(
         F.col("source_id").alias("policy_holder_id"), F.col("primary_branch_id").alias("branch_id"), "master_customer_id"
     )
     months = active_policy_months(stg_policies.join(holders, "policy_holder_id"), calendar)
-    return months.groupBy(*KEYS).agg(
+    return months.select(*KEYS, "policy_id", "master_customer_id")
+
+
+def policy_coverage(stg_policies: DataFrame, latest: DataFrame, calendar: Calendar) -> DataFrame:
+    """How many active policies and people each branch covers in a month."""
+    return covered_people(stg_policies, latest, calendar).groupBy(*KEYS).agg(
         F.count("policy_id").alias("active_policy_count"),
         F.count_distinct("master_customer_id").alias("covered_customer_count"),
     )
@@ -85,3 +92,36 @@ def person_portfolio(
     measures = ("loan_count", "principal_amount", "repaid_amount", "policy_count", "premium_amount", "claim_count", "claim_amount")
     both = (F.min("source_system") < F.max("source_system")).alias("in_both_systems")
     return held.groupBy("person_id").agg(both, *map(total, measures))
+
+
+def cross_sell_prospects(
+    persons: DataFrame, stg_customers: DataFrame, stg_loans: DataFrame, stg_policies: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Current customers with an active loan and no active policy on ``as_of``, under
+    any of their ids, for the branch of their latest active loan.
+
+    Loans and policies are reduced per source id before people are put together.
+    """
+    newest = stg_customers.where(F.col("loaded_at") == stg_customers.agg(F.max("loaded_at")).scalar())
+    current = newest.select(F.col("lending_customer_id").alias("source_id"), F.lit(True).alias("is_customer")).distinct()
+    latest = F.max(F.struct("disbursement_date", "loan_id", "branch_id")).alias("latest_loan")
+    loans = stg_loans.where(F.col("loan_status") == "active").groupBy(F.col("lending_customer_id").alias("source_id")).agg(
+        F.count("*").alias("loan_count"), F.sum("principal_amount").alias("principal_amount"), latest
+    )
+    runs_on = (F.col("policy_status") == "active") & (F.col("coverage_end_date") >= F.lit(as_of))
+    policies = stg_policies.groupBy(F.col("policy_holder_id").alias("source_id")).agg(
+        F.max("coverage_end_date").alias("last_coverage_end_date"), F.max(runs_on).alias("is_covered")
+    )
+    lending = current.join(loans, "source_id", "full").withColumn("source_system", F.lit("lending_core"))
+    held = lending.unionByName(policies.withColumn("source_system", F.lit("insurance_core")), allowMissingColumns=True)
+    people = persons.join(held, ["source_system", "source_id"]).groupBy("person_id").agg(
+        F.max("latest_loan").alias("latest_loan"),
+        F.sum("loan_count").alias("loan_count"),
+        F.sum("principal_amount").cast(MONEY_TOTAL).alias("principal_amount"),
+        F.max("last_coverage_end_date").alias("last_coverage_end_date"),
+        F.max("is_customer").alias("is_customer"),
+        F.coalesce(F.max("is_covered"), F.lit(False)).alias("is_covered"),
+    )
+    return people.where("is_customer AND loan_count > 0 AND NOT is_covered").select(
+        "person_id", "latest_loan.branch_id", "loan_count", "principal_amount", "last_coverage_end_date"
+    )

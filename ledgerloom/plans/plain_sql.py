@@ -193,6 +193,44 @@ LAND_SNAPSHOT = (
     "TIMESTAMPTZ '2025-01-31 23:59:59+00' FROM d WHERE loaded_at = (SELECT max(loaded_at) FROM d)"
 )
 
+#: Every month end against every loan version and payment before it.
+LOAN_BOOK_MONTHLY = f"""
+WITH months AS (
+  SELECT CAST(m + INTERVAL 1 MONTH AS DATE) AS after_end
+  FROM generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) AS s(m)),
+known AS (
+  SELECT after_end, l.* FROM months JOIN (SELECT DISTINCT * FROM lending_loans) l ON {_utc_date("loaded_at")} < after_end
+  QUALIFY row_number() OVER (PARTITION BY after_end, loan_id ORDER BY loaded_at DESC) = 1),
+book AS (SELECT * FROM known WHERE disbursement_date < after_end AND status <> 'closed'),
+paid AS (
+  SELECT b.after_end, b.loan_id, sum(r.amount) AS paid, max({_utc_date("r.paid_at")}) FILTER (r.amount > 0) AS last_paid
+  FROM book b JOIN (SELECT DISTINCT * FROM lending_repayments WHERE status = 'completed') r
+    ON r.loan_id = b.loan_id AND {_utc_date("r.paid_at")} < b.after_end
+  GROUP BY ALL),
+owed AS (
+  SELECT branch_id, after_end - 1 AS month_end_date, greatest(principal_amount - coalesce(paid, 0), 0) AS owed,
+    status = 'defaulted' OR (after_end - 1 - disbursement_date > 90 AND coalesce(after_end - 1 - last_paid > 90, true)) AS at_risk
+  FROM book LEFT JOIN paid USING (after_end, loan_id))
+SELECT branch_id, CAST(month_end_date AS DATE) AS month_end_date, count(*) AS loan_count, sum(owed) AS outstanding_amount,
+  coalesce(sum(owed) FILTER (at_risk), 0) AS at_risk_amount,
+  CAST(coalesce(sum(owed) FILTER (at_risk), 0) AS DOUBLE) / nullif(CAST(sum(owed) AS DOUBLE), 0) AS at_risk_ratio
+FROM owed GROUP BY branch_id, month_end_date"""
+
+#: Every policy on every day of its coverage.
+EARNED_PREMIUM_MONTHLY = f"""
+WITH policies AS (SELECT DISTINCT ON (policy_id) *, greatest(coverage_end_date, coverage_start_date) AS last_day FROM insurance_policies),
+days AS (
+  SELECT product_type, premium_amount::DOUBLE / (last_day - coverage_start_date + 1) AS part,
+    unnest(generate_series(coverage_start_date::TIMESTAMP, last_day::TIMESTAMP, INTERVAL 1 DAY)) AS day
+  FROM policies),
+earned AS (SELECT product_type, date_trunc('month', day)::DATE AS month_start_date, sum(part) AS earned FROM days GROUP BY ALL),
+claimed AS (
+  SELECT product_type, date_trunc('month', {_utc_date("filed_at")})::DATE AS month_start_date, sum(claim_amount) AS claimed
+  FROM (SELECT DISTINCT * FROM insurance_claims) JOIN policies USING (policy_id) GROUP BY ALL)
+SELECT product_type, month_start_date, round(coalesce(earned, 0), 2) AS earned_premium, coalesce(claimed, 0) AS claim_amount,
+  round(claimed_or_zero / nullif(earned, 0), 4) AS loss_ratio
+FROM (SELECT *, coalesce(claimed, 0)::DOUBLE AS claimed_or_zero FROM earned FULL JOIN claimed USING (product_type, month_start_date))"""
+
 ORACLE_SQL: dict[str, str] = {
     "stg_lending_branches": STG_LENDING_BRANCHES,
     "stg_lending_customers": STG_LENDING_CUSTOMERS,
@@ -205,6 +243,7 @@ ORACLE_SQL: dict[str, str] = {
     "application_funnel_monthly": APPLICATION_FUNNEL_MONTHLY,
     "stg_lending_loans_incremental": CURRENT_LOANS,
     "stream_loans_merge": CURRENT_LOANS,
+    "loan_book_monthly": LOAN_BOOK_MONTHLY,
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,
     "check_unique_combination": CHECK_UNIQUE_COMBINATION,

@@ -15,9 +15,10 @@ A session caches the models of one landing folder at a time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerloom.functions.dates import DEFAULT_AS_OF, parse_as_of
 from ledgerloom.operators.sizing import keep, release_kept, reuse
@@ -40,7 +41,9 @@ class Warehouse:
     calendar range; ``stg_loans`` substitutes a stored incremental loans
     table for the one-pass rebuild.  ``store_shared`` stores customer 360 and
     the customer dimension as tables in the shared checkpoint folder instead
-    of caching them (use it for long runs on large clusters).
+    of caching them (use it for long runs on large clusters).  ``only`` gives the
+    condition that rows of a landing table must meet, to build the warehouse as it was
+    before some loads.
     """
 
     def __init__(
@@ -53,6 +56,7 @@ class Warehouse:
         stg_loans: DataFrame | None = None,
         calendar: dims.Calendar | None = None,
         store_shared: bool = False,
+        only: Callable[[str], Column] | None = None,
     ) -> None:
         require_utc(spark)
         release_kept(spark, but=landing_root)
@@ -63,6 +67,7 @@ class Warehouse:
         self.attribution = attribution
         self._stg_loans = stg_loans
         self.store_shared = store_shared
+        self.only = only
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return keep(df, self.landing_root)
@@ -72,7 +77,8 @@ class Warehouse:
         return reuse(df, label) if self.store_shared else self._keep(df)
 
     def landing(self, table: str) -> DataFrame:
-        return read_landing(self.spark, self.landing_root, table)
+        rows = read_landing(self.spark, self.landing_root, table)
+        return rows if self.only is None else rows.where(self.only(table))
 
     # staging -----------------------------------------------------------------
     @cached_property

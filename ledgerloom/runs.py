@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import DEFAULT_AS_OF
 from ledgerloom.operators import quality
-from ledgerloom.plans import applications, checks, cohorts, drilldown, identity, persons, review, semantic
+from ledgerloom.plans import applications, checks, cohorts, drilldown, identity, persons, reach, review, semantic, staging
+from ledgerloom.plans.contract_versions import compare_contracts, contract_kept_by
+from ledgerloom.plans.loan_book import loan_book_monthly as book_of_loans
 from ledgerloom.plans.mart import LATEST
 from ledgerloom.plans.metric_request import metric_request
+from ledgerloom.plans.monitoring import monitor_landing_loads as watch_loads
+from ledgerloom.plans.premium import earned_premium_monthly as premium_by_month
 from ledgerloom.plans.publish import publish_models, publish_semantic_views, reconcile_semantic_totals
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.landing import BATCH_COLUMN
 from ledgerloom.sources.reader import read_table
 from ledgerloom.sources.schemas import LANDING_TABLES
 from ledgerloom.session import use_utc
-from ledgerloom.sources.store import scratch_root, store_tables, table_names
+from ledgerloom.sources.store import scratch_root, store_tables, stored, table_names
 
 DEFAULT_REPORT_MONTH = dt.date(2024, 6, 1)
 
@@ -123,6 +127,29 @@ def person_portfolio(spark, landing_dir):
     return persons.person_portfolio(people, w.stg_lending_loans, w.stg_lending_repayments, w.stg_insurance_policies, w.stg_insurance_claims)
 
 
+def distinct_policy_reach(spark, landing_dir):
+    """Store the sets of covered policies and people, and count them per period."""
+    w = _wh(spark, landing_dir)
+    covered = persons.covered_people(w.stg_insurance_policies, persons.customer_360_latest(w.customer_360), w.calendar)
+    return reach.distinct_reach(stored(reach.reach_sets(covered), "policy-reach"), w.dim_branch)
+
+
+def cross_sell_prospects(spark, landing_dir, as_of=DEFAULT_AS_OF):
+    w = _wh(spark, landing_dir, as_of=as_of)
+    people = persons.resolve_persons(w.customer_identity_crosswalk)
+    return persons.cross_sell_prospects(people, w.stg_lending_customers, w.stg_lending_loans, w.stg_insurance_policies, w.as_of.date())
+
+
+def loan_book_monthly(spark, landing_dir, as_of=DEFAULT_AS_OF):
+    w = _wh(spark, landing_dir, as_of=as_of)
+    return book_of_loans(staging.stage_loan_rows(w.landing("lending_loans"), w.as_of), w.stg_lending_repayments, w.as_of.date())
+
+
+def earned_premium_monthly(spark, landing_dir):
+    w = _wh(spark, landing_dir)
+    return premium_by_month(w.stg_insurance_policies, w.stg_insurance_claims)
+
+
 def loan_vintage_curves(spark, landing_dir):
     w = _wh(spark, landing_dir)
     return cohorts.loan_vintage_curves(w.stg_lending_loans, w.stg_lending_repayments)
@@ -430,3 +457,15 @@ def enforce_contract(spark, landing_dir):
     use_utc(spark)
     names = table_names(spark, landing_dir)
     return checks.enforce_contract(spark, {t: read_table(spark, landing_dir, t).drop(BATCH_COLUMN) for t in names})
+
+
+def contract_version_changes(spark, landing_dir, new_version="1.1.0"):
+    """Compare the declared contracts with those that the files keep today."""
+    use_utc(spark)
+    tables = {t: read_table(spark, landing_dir, t).drop(BATCH_COLUMN) for t in LANDING_TABLES}
+    kept = contract_kept_by(spark, tables, checks.LANDING_CONTRACTS)
+    return compare_contracts(spark, checks.LANDING_CONTRACTS, kept, checks.CONTRACT_VERSION, new_version)
+
+
+def monitor_landing_loads(spark, landing_dir):
+    return watch_loads(_landing_tables(spark, landing_dir))

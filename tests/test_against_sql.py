@@ -4,11 +4,19 @@ the dirty copy (NULLs, repeated rows, repeated keys)."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom import runs
 from ledgerloom.plans import plain_sql
 from tests.compare import assert_same, duckdb_over
 
+def _rounded_premium(spark, landing):
+    """Days are added up in another order in SQL, so the last digits differ."""
+    return runs.earned_premium_monthly(spark, landing).withColumns(
+        {"earned_premium": F.round("earned_premium", 2), "loss_ratio": F.round("loss_ratio", 4)}
+    )
+
+
 CASES = {
     "stg_lending_branches": (runs.stg_lending_branches, plain_sql.STG_LENDING_BRANCHES),
     "stg_lending_customers": (runs.stg_lending_customers, plain_sql.STG_LENDING_CUSTOMERS),
@@ -19,6 +27,8 @@ CASES = {
     "stg_insurance_claims": (runs.stg_insurance_claims, plain_sql.STG_INSURANCE_CLAIMS),
     "stg_lending_loans": (runs.stg_lending_loans, plain_sql.CURRENT_LOANS),
     "application_funnel_monthly": (runs.application_funnel_monthly, plain_sql.APPLICATION_FUNNEL_MONTHLY),
+    "loan_book_monthly": (runs.loan_book_monthly, plain_sql.LOAN_BOOK_MONTHLY),
+    "earned_premium_monthly": (_rounded_premium, plain_sql.EARNED_PREMIUM_MONTHLY),
     "check_not_null": (runs.check_not_null, plain_sql.CHECK_NOT_NULL),
     "check_unique": (runs.check_unique, plain_sql.CHECK_UNIQUE),
     "check_unique_combination": (runs.check_unique_combination, plain_sql.CHECK_UNIQUE_COMBINATION),

@@ -8,11 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom import runs
+from ledgerloom.plans import persons, reach
 from ledgerloom.plans.identity import MATCH_METHODS
 from ledgerloom.plans.mart import LATEST
 from ledgerloom.plans.metric_request import metric_request
+from ledgerloom.plans.monitoring import monitor_landing_loads
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.session import use_utc
+from ledgerloom.sources.schemas import LANDING_TABLES
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -132,3 +135,29 @@ def test_published_models_can_be_read_by_other_sessions(spark, data_dir):
     other = spark.newSession()
     for name in ("staging.stg_lending_branches", "intermediate.int_customer_360", "marts.dim_branch"):
         assert not other.table(name).isEmpty()
+
+
+def test_sets_count_policies_and_people_like_the_rows_behind_them(wh):
+    covered = persons.covered_people(wh.stg_insurance_policies, persons.customer_360_latest(wh.customer_360), wh.calendar)
+    found = reach.distinct_reach(reach.reach_sets(covered), wh.dim_branch).collect()
+    rows = covered.join(wh.dim_branch.where("is_current").select("branch_id", "city"), "branch_id", "left").collect()
+    expected: dict[tuple, tuple[set, set]] = {}
+    for r in rows:
+        month = r["month_start_date"]
+        starts = {"month": month, "quarter": month.replace(month=(month.month - 1) // 3 * 3 + 1), "year": month.replace(month=1)}
+        for period, start in starts.items():
+            for group in ((period, start, False, r["city"]), (period, start, True, None)):
+                policies, people = expected.setdefault(group, (set(), set()))
+                policies.add(r["policy_id"])
+                people.add(r["master_customer_id"])
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in found} == {k: (len(a), len(b)) for k, (a, b) in expected.items()}
+    assert len(found) == len(expected)
+
+
+def test_loads_add_up_to_the_stored_rows(wh):
+    tables = {t: wh.landing(t) for t in LANDING_TABLES}
+    found = monitor_landing_loads(tables)
+    totals = {r[0]: r[1] for r in found.groupBy("table_name").agg(F.sum("row_count")).collect()}
+    assert totals == {t: rows.count() for t, rows in tables.items()}
+    first = found.groupBy("table_name").agg(F.min_by("row_count_dropped", "load_date")).collect()
+    assert not any(r[1] for r in first)
