@@ -57,7 +57,7 @@ def monitor_landing_loads(tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("last_load", F.max(F.when(loaded, F.col("load_date"))).over(in_order))
         .withColumn("gap", F.when(loaded, F.date_diff("load_date", F.max(F.when(loaded, F.col("load_date"))).over(earlier))))
     )
-    usual, known, longest = F.median("row_count").over(earlier), F.count("row_count").over(earlier), F.max("gap").over(earlier)
+    usual, known, longest = F.percentile_approx("row_count", 0.5).over(earlier), F.count("row_count").over(earlier), F.max("gap").over(earlier)
     since = F.date_diff("load_date", "last_load")
     low = (known >= KNOWN_LOADS) & (F.col("row_count") < F.least(usual / 2, usual - 3 * F.sqrt(usual)))
     dropped = F.when(loaded, low).otherwise(since > 1.5 * longest)

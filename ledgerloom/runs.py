@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import DEFAULT_AS_OF
 from ledgerloom.operators import quality
-from ledgerloom.plans import applications, checks, cohorts, drilldown, identity, persons, reach, review, semantic, staging
+from ledgerloom.plans import applications, checks, cohorts, drilldown, identity, persons, reach, restatements, review, semantic, staging
 from ledgerloom.plans.contract_versions import compare_contracts, contract_kept_by
 from ledgerloom.plans.loan_book import loan_book_monthly as book_of_loans
-from ledgerloom.plans.mart import LATEST
+from ledgerloom.plans.mart import KEYS, LATEST
 from ledgerloom.plans.metric_request import metric_request
 from ledgerloom.plans.monitoring import monitor_landing_loads as watch_loads
 from ledgerloom.plans.premium import earned_premium_monthly as premium_by_month
 from ledgerloom.plans.publish import publish_models, publish_semantic_views, reconcile_semantic_totals
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.sources.keyed import KeyedTable
 from ledgerloom.sources.landing import BATCH_COLUMN
 from ledgerloom.sources.reader import read_table
 from ledgerloom.sources.schemas import LANDING_TABLES
@@ -229,6 +230,15 @@ def mart_branch_monthly_performance_latest(spark, landing_dir):
     return _wh(spark, landing_dir, attribution=LATEST).mart_branch_monthly_performance
 
 
+def mart_restatements(spark, landing_dir):
+    """Keep a stored mart up to date quarter by quarter; return what each changed."""
+    changes = stored(restatements.mart_restatements(_wh(spark, landing_dir)), "mart-changes")
+    mart = KeyedTable(spark, scratch_root(spark, "kept-mart"), KEYS, buckets=16)
+    for row in changes.select("load_quarter").distinct().orderBy("load_quarter").collect():
+        restatements.add_changes(mart, changes.where(F.col("load_quarter") == row[0]))
+    return changes
+
+
 # metrics and views ------------------------------------------------------------
 def mart_measure_drilldown(spark, landing_dir):
     return drilldown.mart_measure_drilldown(_wh(spark, landing_dir))
