@@ -166,6 +166,14 @@ def test_people_are_counted_once_across_snapshots(spark, landing):
     assert portfolio[person[("lending_core", 2)]] == (False, 0, 0, 0, 0, 0, 0, 0)
 
 
+def test_prospects_have_a_loan_and_no_cover(spark, landing):
+    wh = _wh(spark, landing)
+    people = persons.resolve_persons(wh.customer_identity_crosswalk)
+    found = lambda day: list(map(tuple, persons.cross_sell_prospects(people, wh.stg_lending_customers, wh.stg_lending_loans, wh.stg_insurance_policies, day).collect()))
+    assert found(dt.date(2024, 3, 1)) == []
+    assert found(dt.date(2024, 3, 2)) == [("38b725eef0f4762d80557b88c11a2199", 2, 2, 3000, dt.date(2024, 3, 1))]
+
+
 def test_chains_of_matches_are_one_person(spark):
     rows = [("m3", 1, 11), ("m2", None, 11), ("m1", 2, None), ("m2", 2, None), ("m4", 11, None), ("m2", None, 11)]
     crosswalk = spark.createDataFrame(rows, "master_customer_id string, lending_customer_id long, insurance_policy_holder_id long")
