@@ -17,6 +17,7 @@ from ledgerloom.operators.graph import components
 from ledgerloom.operators.rows import latest_per_key
 from ledgerloom.plans.dimensions import Calendar
 from ledgerloom.plans.mart import KEYS, MONEY_TOTAL, active_policy_months
+from ledgerloom.sources.store import stored
 
 #: Source system -> its id column in customer 360.
 SOURCE_IDS = {"lending_core": "lending_customer_id", "insurance_core": "insurance_policy_holder_id"}
@@ -56,17 +57,23 @@ def resolve_persons(crosswalk: DataFrame) -> DataFrame:
     together, directly or through others, are one person, named by the smallest
     master id.
 
-    Nodes are texts: ``0`` and a master id, or a source system and its id.  The
-    digit sorts before the letters, so a component is named by a master.
+    Only ids that share a master id are linked, each with the first of them; the many
+    that stand alone take no part in the search for components.
     """
-    master = F.concat(F.lit("0"), "master_customer_id").alias("b")
-    ties = [
-        crosswalk.where(F.col(source_id).isNotNull()).select(F.concat_ws(":", F.lit(system), source_id).alias("a"), master)
+    sides = [
+        crosswalk.where(F.col(source_id).isNotNull()).select(F.concat_ws(":", F.lit(system), source_id).alias("source"), F.col("master_customer_id").alias("master"))
         for system, source_id in SOURCE_IDS.items()
     ]
-    found = components(ties[0].union(ties[1])).where(~F.col("id").startswith("0"))
-    name = F.split("id", ":")
-    return found.select(name[0].alias("source_system"), name[1].cast("long").alias("source_id"), F.substring("component", 2, 64).alias("person_id"))
+    ties = stored(sides[0].union(sides[1]).distinct(), "ties")
+    first = ties.groupBy("master").agg(F.min("source").alias("first"), F.max("source").alias("last")).where("first < last")
+    links = ties.join(first, "master").where("source > first").select(F.col("source").alias("a"), F.col("first").alias("b"))
+    found = components(links).withColumnRenamed("id", "source")
+    sources = ties.groupBy("source").agg(F.min("master").alias("master")).join(found, "source", "left")
+    alone = F.col("component").isNull()
+    groups = sources.where(~alone).groupBy("component").agg(F.min("master").alias("person_id"))
+    people = sources.where(~alone).join(groups, "component").select("source", "person_id").union(sources.where(alone).select("source", "master"))
+    name = F.split("source", ":")
+    return people.select(name[0].alias("source_system"), name[1].cast("long").alias("source_id"), "person_id")
 
 
 def person_portfolio(
