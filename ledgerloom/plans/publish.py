@@ -66,11 +66,11 @@ def publish_models(warehouse: Warehouse, root: str) -> DataFrame:
     Marts and staged loans are tables stored under ``root``; the rest are views.
     Models published earlier are replaced.
     """
-    models = [(layer, name, source) for layer, names in MODEL_LAYERS.items() for name, source in names.items()]
+    models = [(layer, name, getattr(warehouse, source)) for layer, names in MODEL_LAYERS.items() for name, source in names.items()]
 
-    def publish(layer: str, name: str, source: str) -> DataFrame:
+    def publish(layer: str, name: str, model: DataFrame) -> DataFrame:
         kind = "table" if layer == "marts" or name == "stg_lending_loans" else "view"
-        found = materialize(getattr(warehouse, source), layer, name, kind, f"{root}/{layer}/{name}")
+        found = materialize(model, layer, name, kind, f"{root}/{layer}/{name}")
         return found.agg(F.count("*").alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("model_name"), F.lit(kind).alias("kind"), "row_count"
         )

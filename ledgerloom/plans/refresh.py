@@ -78,7 +78,7 @@ def refresh_warehouse(
         return all(r["passed"] for r in found), "; ".join(f"{r['table_name']}: {r['batch_count']} batches" for r in found)
 
     def build_models() -> tuple[bool, str]:
-        wh = Warehouse(spark, landing_root, as_of=instant)
+        wh = Warehouse(spark, landing_root, as_of=instant, store_shared=True)
         # dimensions first (facts and the mart read them), then the rest together
         for group in (DIMENSIONS, FACTS_AND_MART):
             stored.update(store_tables(spark, {n: getattr(wh, n) for n in group}, f"{root}/marts"))
