@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerloom import runs
+from ledgerloom.plans import identity
+from ledgerloom.plans.warehouse import Warehouse
 
 
 def plan_text(df) -> str:
@@ -39,3 +41,19 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
         schema = scan[scan.index("ReadSchema:"):]
         assert "loan_id" in schema and "amount" in schema
         assert "loaded_at" not in schema
+
+
+def test_people_are_read_once_to_match_them(spark, data_dir):
+    """The pairs and the unmatched rows share one shuffle of each side's wide rows."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        w = Warehouse(spark, f"{data_dir}/sf0.001", store_shared=True)
+        plan = plan_text(identity.resolve_customers(w.stg_lending_customers, w.stg_insurance_policy_holders))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "email" in line and "IsNull(" not in line]
+    assert len(scans) == 2
