@@ -67,7 +67,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, folder, "labels").where(~held_out)
-    scored = docs.select("doc_id", held_out.alias("held_out"), preference_ranking.score(docs, labels).alias("score"))
+    measured = stored(docs.select("doc_id", preference_ranking.measured().alias("features")), "text-features")
+    scored = measured.select("doc_id", held_out.alias("held_out"), preference_ranking.score(measured, labels).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= preference_ranking.CUT).cast("int"))
 
 

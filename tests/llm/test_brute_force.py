@@ -13,9 +13,10 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from ledgerloom.llm import jobs
+from ledgerloom.llm import jobs, preference_ranking
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ITEM_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -159,3 +160,21 @@ def test_quality_scores_of_documents_held_out(spark, scratch):
     tested = [r for r in found if r["held_out"]]
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 4 == 2) for r in found)
     assert sum(r["predicted"] == label[r["doc_id"]] for r in tested) >= 0.95 * len(tested) > 50
+
+
+def test_quality_weights_come_from_all_pairs(spark):
+    """Newton's method over the listed pairs of every good and every bad text."""
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(300, preference_ranking.WIDTH))
+    good = x[:, 0] + x[:, 1] / 2 + draw.normal(size=300) > -0.5
+    rows = spark.createDataFrame([(a.tolist(), bool(b)) for a, b in zip(x, good, strict=True)], "features array<double>, good boolean").coalesce(1)
+    found = preference_ranking.fit(rows)
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    gap = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    weights = np.zeros(x.shape[1])
+    for _ in range(20):
+        lost = 1 / (1 + np.exp(gap @ weights))
+        bend = (gap.T * (lost * (1 - lost))) @ gap / len(gap) + 1e-3 * np.eye(len(weights))
+        weights += np.linalg.solve(bend, gap.T @ lost / len(gap) - 1e-3 * weights)
+    assert np.allclose(found["weights"], weights, atol=0.01)
+    assert (x @ found["weights"] < found["cut"]).sum() == (~good).sum()
