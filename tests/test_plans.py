@@ -57,3 +57,34 @@ def test_people_are_read_once_to_match_them(spark, data_dir):
             spark.conf.set(key, value)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "email" in line and "IsNull(" not in line]
     assert len(scans) == 2
+
+
+def test_joining_people_needs_no_second_shuffle(spark, data_dir):
+    """Removing copies deals people by id and load time, as joins on both need them."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in conf}
+    keys = spark.range(3).selectExpr("id AS lending_customer_id", "timestamp_seconds(id) AS loaded_at")
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        people = Warehouse(spark, f"{data_dir}/sf0.001", store_shared=True).stg_lending_customers
+        plan = plan_text(people.join(keys, ["lending_customer_id", "loaded_at"]))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("Exchange hashpartitioning(") == 2
+
+
+def test_versions_are_found_without_shuffling_values_twice(spark, data_dir):
+    """Tracked values travel as columns only, not once more as an array."""
+    w = Warehouse(spark, f"{data_dir}/sf0.001", store_shared=True)
+    plan = plan_text(w.customer_versions)
+    below = plan[plan.index("Exchange hashpartitioning(master_customer_id"):]
+    assert "array(" not in below
+
+
+def test_stored_models_are_read_by_later_ones(spark, data_dir, tmp_dir):
+    w = Warehouse(spark, f"{data_dir}/sf0.001", store_shared=True)
+    found = w.store_marts(tmp_dir)
+    assert found["mart_branch_monthly_performance"].count() > 0
+    assert f"{tmp_dir}/fct_loan_disbursement" in w.monthly_disbursements.inputFiles()[0]
