@@ -60,11 +60,9 @@ def resolve_persons(crosswalk: DataFrame) -> DataFrame:
     Only ids that share a master id are linked, each with the first of them; the many
     that stand alone take no part in the search for components.
     """
-    sides = [
-        crosswalk.where(F.col(source_id).isNotNull()).select(F.concat_ws(":", F.lit(system), source_id).alias("source"), F.col("master_customer_id").alias("master"))
-        for system, source_id in SOURCE_IDS.items()
-    ]
-    ties = stored(sides[0].union(sides[1]).distinct(), "ties")
+    sources = F.array(*[F.when(F.col(source_id).isNotNull(), F.concat_ws(":", F.lit(system), source_id)) for system, source_id in SOURCE_IDS.items()])
+    tied = crosswalk.select(F.explode(sources).alias("source"), F.col("master_customer_id").alias("master"))
+    ties = stored(tied.where("source IS NOT NULL").distinct(), "ties")
     first = ties.groupBy("master").agg(F.min("source").alias("first"), F.max("source").alias("last")).where("first < last")
     links = ties.join(first, "master").where("source > first").select(F.col("source").alias("a"), F.col("first").alias("b"))
     found = components(links).withColumnRenamed("id", "source")
