@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.drill import side_by_side
 from ledgerloom.plans.semantic import MART_DERIVED_METRICS, MART_SIMPLE_METRICS
-from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.plans.warehouse import STORED_MODELS, Warehouse
 from ledgerloom.sources.store import materialize, run_concurrently
 
 SEMANTIC_NAMESPACE = "semantic"
@@ -65,17 +65,34 @@ def publish_models(warehouse: Warehouse, root: str) -> DataFrame:
 
     Marts and staged loans are tables stored under ``root``; the rest are views.
     Models published earlier are replaced.
-    """
-    models = [(layer, name, getattr(warehouse, source)) for layer, names in MODEL_LAYERS.items() for name, source in names.items()]
 
-    def publish(layer: str, name: str, model: DataFrame) -> DataFrame:
-        kind = "table" if layer == "marts" or name == "stg_lending_loans" else "view"
-        found = materialize(model, layer, name, kind, f"{root}/{layer}/{name}")
-        return found.agg(F.count("*").alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("model_name"), F.lit(kind).alias("kind"), "row_count"
+    Each group of models reads those published before it, so nothing is built twice.
+    """
+    layer_of = {name: layer for layer, names in MODEL_LAYERS.items() for name in names}
+    source_of = {name: source for names in MODEL_LAYERS.values() for name, source in names.items()}
+    kind_of = {name: "table" if layer == "marts" or name == "stg_lending_loans" else "view" for name, layer in layer_of.items()}
+    plan_of = {"int_customer_360": "resolved_customers", "dim_customer": "customer_versions"}
+
+    def publish(name: str, model: DataFrame) -> tuple[str, DataFrame]:
+        layer = layer_of[name]
+        return source_of[name], materialize(model, layer, name, kind_of[name], f"{root}/{layer}/{name}")
+
+    dimensions, *later = STORED_MODELS
+    first = (*MODEL_LAYERS["staging"], "int_customer_360")
+    second = (*[n for n in MODEL_LAYERS["intermediate"] if n not in first], *dimensions)
+    found: dict[str, DataFrame] = {}
+    for group in (first, second, *later):
+        models = [(n, getattr(warehouse, plan_of.get(n, source_of[n]))) for n in group]
+        published = dict(run_concurrently([partial(publish, *m) for m in models]))
+        warehouse.take(published)
+        found.update(published)
+    counts = [
+        found[source_of[name]].agg(F.count("*").alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("model_name"), F.lit(kind_of[name]).alias("kind"), "row_count"
         )
-
-    return reduce(DataFrame.unionByName, run_concurrently([partial(publish, *m) for m in models]))
+        for name, layer in layer_of.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _ratio_sql(num: str, den: str) -> str:

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerloom import runs
 from ledgerloom.plans import identity
+from ledgerloom.plans.publish import publish_models
 from ledgerloom.plans.warehouse import Warehouse
 
 
@@ -88,3 +89,10 @@ def test_stored_models_are_read_by_later_ones(spark, data_dir, tmp_dir):
     found = w.store_marts(tmp_dir)
     assert found["mart_branch_monthly_performance"].count() > 0
     assert f"{tmp_dir}/fct_loan_disbursement" in w.monthly_disbursements.inputFiles()[0]
+
+
+def test_published_models_are_read_by_later_ones(spark, data_dir, tmp_dir):
+    w = Warehouse(spark, f"{data_dir}/sf0.001", store_shared=True)
+    publish_models(w, tmp_dir)
+    for model, source in ((w.fct_policy, "marts/fct_policy"), (w.customer_identity_crosswalk, "intermediate/int_customer_identity_resolution")):
+        assert all(f"{tmp_dir}/{source}" in file for file in model.inputFiles())
