@@ -32,16 +32,7 @@ from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.landing import land_full_refresh, land_snapshot
 from ledgerloom.sources.reader import landing_path, read_landing
 from ledgerloom.sources.schemas import LANDING_TABLES, SNAPSHOT_TABLES, TRANSACTIONAL_TABLES
-from ledgerloom.sources.store import run_concurrently, store_tables
-
-DIMENSIONS = ("dim_date", "dim_branch", "dim_customer")
-FACTS_AND_MART = (
-    "fct_loan_disbursement",
-    "fct_repayment",
-    "fct_policy",
-    "fct_claim",
-    "mart_branch_monthly_performance",
-)
+from ledgerloom.sources.store import run_concurrently
 
 
 def refresh_warehouse(
@@ -79,9 +70,7 @@ def refresh_warehouse(
 
     def build_models() -> tuple[bool, str]:
         wh = Warehouse(spark, landing_root, as_of=instant, store_shared=True)
-        # dimensions first (facts and the mart read them), then the rest together
-        for group in (DIMENSIONS, FACTS_AND_MART):
-            stored.update(store_tables(spark, {n: getattr(wh, n) for n in group}, f"{root}/marts"))
+        stored.update(wh.store_marts(f"{root}/marts"))
         release_kept(spark)
         return True, f"{len(stored)} models stored"
 
