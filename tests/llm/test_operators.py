@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,26 @@ def test_each_preceding_word_is_a_context_of_its_own(spark):
     assert rows[10] > rows[11] + 0.3
 
 
+def test_pairs_take_few_bytes_and_any_number_of_blocks(spark, monkeypatch):
+    # The words are made up for the test.
+    words = [f"w{k}" for k in random.Random(1).choices(range(300), k=60_000)]
+    docs = spark.createDataFrame([(k, " ".join(words[k * 600 : k * 600 + 600])) for k in range(100)], "doc_id long, text string").coalesce(2)
+    written, store = [], pitman_yor.stored
+
+    def keep_size(df, label):
+        found = store(df, label)
+        files = found.select("_metadata.file_path", "_metadata.file_size").distinct()
+        written.append(files.agg(F.sum("file_size")).first()[0] or 0)
+        return found
+
+    monkeypatch.setattr(pitman_yor, "stored", keep_size)
+    scores = {r.id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") % 7 == 2).collect()}
+    assert sum(written) < 6 * len(words)
+    monkeypatch.setattr(pitman_yor, "stored", store)
+    monkeypatch.setattr(pitman_yor, "BLOCK_TOKENS", 8_000)
+    assert scores == {r.id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") % 7 == 2).collect()}
+
+
 def test_archives_keep_each_payload_once(spark):
     pages = spark.createDataFrame([(3, "u3", "<p>é"), (1, None, "<p>é"), (2, "u 2", None), (4, "u4", "")], "page_id long, url string, html string")
     found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(pages).collect()}
