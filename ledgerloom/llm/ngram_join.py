@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
+from ledgerloom.llm.packing import numbers, sorted_numbers, squeeze, squeeze_sorted
 from ledgerloom.llm.text import WORDS, mix, windows
 from ledgerloom.operators.graph import components
 from ledgerloom.sources.store import stored
@@ -65,17 +66,6 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(windows(words, min(WORDS_PER_SHINGLE, len(words))) >> np.uint64(16)) if len(words) else words
 
 
-def _planes(hashes: np.ndarray) -> bytes:
-    """Sorted hashes byte plane by byte plane, which compresses better."""
-    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
-
-
-def _hashes(planes: bytes) -> np.ndarray:
-    found = np.zeros((len(planes) // 6, 8), np.uint8)
-    found[:, :6] = np.frombuffer(planes, np.uint8).reshape(6, -1).T
-    return found.view(np.uint64).ravel()
-
-
 def _pack(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), _PACKED, strict=True)], schema=_PACKED)
 
@@ -115,12 +105,12 @@ def _send(buckets: int):
             distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             several = np.repeat(counts > 1, counts)
             own = np.array([NO_ID if x is None else x for x in ids], np.int64)
-            yield _pack([(-1 - chunk, chunk, _planes(hashes[several]), docs[several].tobytes(), None, None, own.tobytes(), sizes.tobytes())])
+            yield _pack([(-1 - chunk, chunk, squeeze_sorted(hashes[several]), squeeze(docs[several]), None, None, own.tobytes(), sizes.tobytes())])
             holder = np.where(counts > 1, SEVERAL, docs[first]).astype(np.uint32)
             marks = np.array([_mark(x) for x in sets], np.uint16)[docs[first]]
             edges = np.searchsorted(distinct >> np.uint64(16), (np.arange(1, buckets, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets))
             parts = [np.split(x, edges) for x in (distinct, holder, counts.astype(np.uint32), marks)]
-            sent = [(k, chunk, _planes(h), d.tobytes(), c.tobytes(), m.tobytes(), None, None) for k, (h, d, c, m) in enumerate(zip(*parts, strict=True)) if len(h)]
+            sent = [(k, chunk, squeeze_sorted(h), squeeze(d), squeeze(c), squeeze(m, 2), None, None) for k, (h, d, c, m) in enumerate(zip(*parts, strict=True)) if len(h)]
             if sent:
                 yield _pack(sent)
 
@@ -135,19 +125,19 @@ def _answer(table: pa.Table) -> pa.Table:
     if table.column("key")[0].as_py() < 0:
         return table
     rows = table.select(["chunk", "hashes", "docs", "counts", "marks"]).to_pylist()
-    hashes = np.concatenate([_hashes(r["hashes"]) for r in rows])
-    counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows])
-    marks = np.concatenate([np.frombuffer(r["marks"], np.uint16) for r in rows])
+    hashes = np.concatenate([sorted_numbers(r["hashes"]) for r in rows])
+    counts = np.concatenate([numbers(r["counts"]) for r in rows])
+    marks = np.concatenate([numbers(r["marks"], 2) for r in rows])
     _, place = np.unique(hashes, return_inverse=True)
     total = np.bincount(place, weights=counts)[place]
     common = np.bincount(np.unique(place << 16 | marks) >> 16).astype(np.uint32)[place]
     out, at = [], 0
     for r in rows:
-        docs = np.frombuffer(r["docs"], np.uint32)
+        docs = numbers(r["docs"])
         own = slice(at, at := at + len(docs))
         shared = total[own] > 1
         if shared.any():
-            out.append((0, r["chunk"], _planes(hashes[own][shared]), docs[shared].tobytes(), common[own][shared].tobytes(), None, None, None))
+            out.append((0, r["chunk"], squeeze_sorted(hashes[own][shared]), squeeze(docs[shared]), squeeze(common[own][shared]), None, None, None))
     return pa.Table.from_batches([_pack(out)] if out else [], schema=_PACKED)
 
 
@@ -157,12 +147,11 @@ def _sets(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     known = next(r for r in rows if r["ids"] is not None)
     ids, sizes = np.frombuffer(known["ids"], np.int64), np.frombuffer(known["sizes"], np.int64)
-    none = (0, 0, b"", b"", b"")
-    told = [(_hashes(r["hashes"]), np.frombuffer(r["docs"], np.uint32), np.frombuffer(r["counts"], np.uint32)) for r in rows if r["ids"] is None]
-    told = [np.concatenate(x) for x in zip(*told, strict=True)] if told else [_hashes(none[2]), np.zeros(0, np.uint32), np.zeros(0, np.uint32)]
+    told = [(sorted_numbers(r["hashes"]), numbers(r["docs"]), numbers(r["counts"])) for r in rows if r["ids"] is None]
+    told = [np.concatenate(x) for x in zip(*told, strict=True)] if told else [np.zeros(0, np.int64)] * 3
     several = told[1] == SEVERAL
     names, order = told[0][several], np.argsort(told[0][several])
-    hashes, docs = _hashes(known["hashes"]), np.frombuffer(known["docs"], np.uint32)
+    hashes, docs = sorted_numbers(known["hashes"]), numbers(known["docs"])
     counts = told[2][several][order][np.searchsorted(names[order], hashes)] if len(hashes) else told[2][:0]
     hashes, docs, counts = (np.concatenate([a, b[~several]]) for a, b in zip((hashes, docs, counts), told, strict=True))
     order = np.lexsort((hashes, docs))
@@ -175,8 +164,8 @@ def _sets(table: pa.Table) -> pa.Table:
         if n and 100 * len(own) >= PERCENT * n:
             prefix = n - -(-PERCENT * n // 100) + 1 - (n - len(own))
             rare = own[np.lexsort((own, rarity))[:prefix]]
-            others = (np.sort(mix(own, seed))[:prefix].astype(np.uint32).view(np.int32) for seed in (1, 2))
-            row = [own.view(np.int64).tolist(), rare.view(np.int64).tolist(), *(x.tolist() for x in others)]
+            others = (np.sort(mix(own.view(np.uint64), seed))[:prefix].astype(np.uint32).view(np.int32) for seed in (1, 2))
+            row = [own.tolist(), rare.tolist(), *(x.tolist() for x in others)]
         for column, value in zip(out, (name, n, *row), strict=True):
             column.append(value)
     return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(out, _SETS, strict=True)], schema=_SETS)

@@ -105,6 +105,14 @@ def test_pairs_take_few_bytes_and_any_number_of_blocks(spark, monkeypatch):
     assert scores == {r.id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") % 7 == 2).collect()}
 
 
+def test_shingles_travel_in_few_bytes(spark):
+    # The words are made up for the test.
+    texts = [(k, " ".join(f"w{k * 300 + i}" for i in range(300))) for k in range(100)]
+    sent = spark.createDataFrame(texts, "id long, text string").select("id", F.col("text").cast("binary")).coalesce(1).mapInArrow(ngram_join._send(4), ngram_join.PACKED)
+    size = sum((F.coalesce(F.length(x), F.lit(0)) for x in ("hashes", "docs", "counts", "marks")), F.lit(0))
+    assert sent.agg(F.sum(size)).first()[0] < 10 * 100 * 296
+
+
 def test_archives_keep_each_payload_once(spark):
     pages = spark.createDataFrame([(3, "u3", "<p>é"), (1, None, "<p>é"), (2, "u 2", None), (4, "u4", "")], "page_id long, url string, html string")
     found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(pages).collect()}
